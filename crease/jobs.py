@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crease.operators import approximate, innings_progress, player_records, quality, team_records
 from crease.plans.models import ScorecardModels
 
 
@@ -80,3 +81,237 @@ def dim_player(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_odi_performance(spark: SparkSession, folder: str) -> DataFrame:
     return _models(spark, folder).fact_odi_performance
+
+
+# Team and match records -------------------------------------------------------
+
+def head_to_head_records(spark: SparkSession, folder: str) -> DataFrame:
+    return team_records.head_to_head_records(_models(spark, folder).int_team_innings_performance)
+
+
+def team_season_records(spark: SparkSession, folder: str) -> DataFrame:
+    return team_records.team_season_records(_models(spark, folder).int_team_innings_performance)
+
+
+def series_results(spark: SparkSession, folder: str) -> DataFrame:
+    return team_records.series_results(_models(spark, folder).int_match_summary)
+
+
+def venue_toss_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return team_records.venue_toss_effect(_models(spark, folder).int_match_summary)
+
+
+def toss_decision_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return team_records.toss_decision_trends(_models(spark, folder).int_match_summary)
+
+
+def home_advantage(spark: SparkSession, folder: str) -> DataFrame:
+    return team_records.home_advantage(_models(spark, folder).int_team_innings_performance)
+
+
+def chase_success_by_target(spark: SparkSession, folder: str) -> DataFrame:
+    return team_records.chase_success_by_target(_models(spark, folder).int_match_summary)
+
+
+def venue_innings_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return team_records.venue_innings_profile(_models(spark, folder).int_match_summary)
+
+
+def captain_records(spark: SparkSession, folder: str) -> DataFrame:
+    return team_records.captain_records(_models(spark, folder).stg_odi_matches_data)
+
+
+def umpire_appearances(spark: SparkSession, folder: str) -> DataFrame:
+    return team_records.umpire_appearances(_models(spark, folder).stg_odi_matches_data)
+
+
+def team_identity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return team_records.team_identity_conflicts(_models(spark, folder).int_team_innings_performance)
+
+
+def team_win_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return team_records.team_win_streaks(_models(spark, folder).int_team_innings_performance)
+
+
+# Player records ---------------------------------------------------------------
+
+def player_season_batting(spark: SparkSession, folder: str) -> DataFrame:
+    return player_records.player_season_batting(_models(spark, folder).int_batting_performance)
+
+
+def player_season_bowling(spark: SparkSession, folder: str) -> DataFrame:
+    return player_records.player_season_bowling(_models(spark, folder).int_bowling_performance)
+
+
+def batter_vs_opposition(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return player_records.batter_vs_opposition(m.stg_odi_batting_card, m.stg_odi_matches_data)
+
+
+def bowler_dismissal_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return player_records.bowler_dismissal_pairs(_models(spark, folder).stg_odi_batting_card)
+
+
+def fielding_dismissals(spark: SparkSession, folder: str) -> DataFrame:
+    return player_records.fielding_dismissals(_models(spark, folder).stg_odi_batting_card)
+
+
+def dismissal_type_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return player_records.dismissal_type_distribution(
+        _models(spark, folder).int_batting_performance)
+
+
+def top_run_scorers(spark: SparkSession, folder: str) -> DataFrame:
+    return player_records.top_run_scorers(_models(spark, folder).dim_player)
+
+
+def top_wicket_takers(spark: SparkSession, folder: str) -> DataFrame:
+    return player_records.top_wicket_takers(_models(spark, folder).dim_player)
+
+
+def highest_individual_scores(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return player_records.highest_individual_scores(m.stg_odi_batting_card, m.stg_odi_matches_data)
+
+
+def best_bowling_figures(spark: SparkSession, folder: str) -> DataFrame:
+    return player_records.best_bowling_figures(_models(spark, folder).stg_odi_bowling_card)
+
+
+def same_match_all_round(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return player_records.same_match_all_round(m.stg_odi_batting_card, m.stg_odi_bowling_card)
+
+
+def series_top_performers(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return player_records.series_top_performers(m.int_batting_performance,
+                                                m.int_bowling_performance)
+
+
+def batting_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return player_records.batting_consistency(_models(spark, folder).stg_odi_batting_card)
+
+
+def player_career_span(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return player_records.player_career_span(m.stg_odi_batting_card, m.stg_odi_bowling_card,
+                                             m.stg_odi_matches_data)
+
+
+def player_team_moves(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return player_records.player_team_moves(m.stg_odi_batting_card, m.stg_odi_bowling_card)
+
+
+def player_profile_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return player_records.player_profile_enriched(m.dim_player, m.stg_players_info)
+
+
+def player_age_at_debut(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return player_records.player_age_at_debut(m.stg_odi_batting_card, m.stg_odi_bowling_card,
+                                              m.stg_odi_matches_data, m.stg_players_info)
+
+
+def player_of_match_awards(spark: SparkSession, folder: str) -> DataFrame:
+    return player_records.player_of_match_awards(_models(spark, folder).stg_odi_matches_data)
+
+
+def debut_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return player_records.debut_counts(_models(spark, folder).stg_odi_matches_data)
+
+
+def playing_xi_appearances(spark: SparkSession, folder: str) -> DataFrame:
+    return player_records.playing_xi_appearances(_models(spark, folder).stg_odi_matches_data)
+
+
+def player_rolling_form(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return player_records.player_rolling_form(m.stg_odi_batting_card, m.stg_odi_matches_data)
+
+
+def boundary_share_by_team_year(spark: SparkSession, folder: str) -> DataFrame:
+    return player_records.boundary_share_by_team_year(
+        _models(spark, folder).int_batting_performance)
+
+
+def extras_discipline_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    return player_records.extras_discipline_by_team(_models(spark, folder).stg_odi_bowling_card)
+
+
+# Partnerships and falls of wicket --------------------------------------------
+
+def partnership_records(spark: SparkSession, folder: str) -> DataFrame:
+    return innings_progress.partnership_records(_models(spark, folder).stg_odi_partnership_card)
+
+
+def partnership_by_wicket(spark: SparkSession, folder: str) -> DataFrame:
+    return innings_progress.partnership_by_wicket(_models(spark, folder).stg_odi_partnership_card)
+
+
+def collapse_detection(spark: SparkSession, folder: str) -> DataFrame:
+    return innings_progress.collapse_detection(_models(spark, folder).stg_odi_fow_card)
+
+
+def wicket_score_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return innings_progress.wicket_score_profile(_models(spark, folder).stg_odi_fow_card)
+
+
+# Data quality -------------------------------------------------------------------
+
+def validate_raw_casts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_raw_casts(_models(spark, folder).raw)
+
+
+def scorecard_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return quality.scorecard_reconciliation(m.stg_odi_batting_card, m.int_team_innings_performance)
+
+
+def bowling_figures_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.bowling_figures_consistency(_models(spark, folder).stg_odi_bowling_card)
+
+
+def duplicate_match_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_match_report(_models(spark, folder).stg_odi_matches_data)
+
+
+def orphan_card_rows(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    cards = {"batting": m.stg_odi_batting_card, "bowling": m.stg_odi_bowling_card,
+             "fow": m.stg_odi_fow_card, "partnership": m.stg_odi_partnership_card}
+    return quality.orphan_card_rows(cards, m.stg_odi_matches_data)
+
+
+def player_identity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.player_identity_conflicts(_models(spark, folder).stg_players_info)
+
+
+def star_schema_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    dims = {"match_key": (m.dim_match, "match_key"),
+            "team_key_by_name": (m.dim_team, "team_key_by_name"),
+            "player_key": (m.dim_player, "player_key"),
+            "venue_key_hash": (m.dim_venue, "venue_key_hash")}
+    return quality.star_schema_key_check(m.fact_odi_performance, dims)
+
+
+def result_margin_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.result_margin_parse(_models(spark, folder).stg_odi_matches_data)
+
+
+# Approximate aggregates ---------------------------------------------------------
+
+def approx_distinct_batters(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_distinct_batters(_models(spark, folder).stg_odi_batting_card)
+
+
+def approx_strike_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_strike_rate_quantiles(_models(spark, folder).stg_odi_batting_card)
+
+
+def approx_venue_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_venue_score_quantiles(
+        _models(spark, folder).int_team_innings_performance)
