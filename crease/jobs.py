@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import approximate, innings_progress, player_records, quality, team_records
+from crease.plans import refresh
 from crease.plans.models import ScorecardModels
+from crease.sources import landing
+from crease.sources.raw import read_table
 
 
 def _models(spark: SparkSession, folder: str) -> ScorecardModels:
@@ -315,3 +318,32 @@ def approx_strike_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_venue_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.approx_venue_score_quantiles(
         _models(spark, folder).int_team_innings_performance)
+
+
+# Ingestion and publishing -----------------------------------------------------
+
+def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "landing_files")
+
+
+def load_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every landed CSV file into a raw table; report each file's outcome."""
+    return landing.load_csv_folders(spark, _landing(spark, folder),
+                                    refresh.warehouse_root(spark, "landing"))
+
+
+def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.csv_schema_inference(_landing(spark, folder))
+
+
+def upsert_landed_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.upsert_landed_matches(spark, _landing(spark, folder),
+                                         refresh.warehouse_root(spark, "landing"))
+
+
+def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.refresh_star_schema(spark, folder, refresh.warehouse_root(spark))
+
+
+def resume_interrupted_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.resume_interrupted_refresh(spark, folder, refresh.warehouse_root(spark))

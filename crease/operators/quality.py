@@ -15,9 +15,10 @@ UNSTAGED_COLUMNS = {"players_info": ("image_url", "image_metadata")}
 def raw_cast_profile(raw: DataFrame, table: str, spec) -> DataFrame:
     """Per raw column: rows, NULLs before staging, and values staging turns into NULL."""
     aggs = [F.count(F.lit(1)).alias("__rows")]
+    types = {f.name.lower(): (f.name, f.dataType) for f in raw.schema.fields}
     for out, src, kind in spec:
         raw_col = F.col(f"`{src}`")
-        staged = staged_column(raw, src, kind, out)
+        staged = staged_column(raw, src, kind, out, types)
         aggs.append(F.count_if(raw_col.isNull()).alias(f"n__{src}"))
         aggs.append(F.count_if(raw_col.isNotNull() & staged.isNull()).alias(f"l__{src}"))
     one = raw.agg(*aggs)

@@ -145,9 +145,10 @@ def _raw_types(raw: DataFrame) -> dict[str, object]:
     return {f.name.lower(): (f.name, f.dataType) for f in raw.schema.fields}
 
 
-def staged_column(raw: DataFrame, raw_name: str, kind: str, out: str) -> Column:
+def staged_column(raw: DataFrame, raw_name: str, kind: str, out: str,
+                  types: dict[str, object] | None = None) -> Column:
     """The staged expression for one raw column, chosen by the raw type."""
-    types = _raw_types(raw)
+    types = types if types is not None else _raw_types(raw)
     if raw_name.lower() not in types:
         raise KeyError(f"raw column {raw_name!r} is missing")
     actual, dtype = types[raw_name.lower()]
@@ -172,7 +173,8 @@ def staged_column(raw: DataFrame, raw_name: str, kind: str, out: str) -> Column:
 
 
 def stage(raw: DataFrame, spec) -> DataFrame:
-    return raw.select(*[staged_column(raw, src, kind, out) for out, src, kind in spec])
+    types = _raw_types(raw)  # one schema lookup per table, not per column
+    return raw.select(*[staged_column(raw, src, kind, out, types) for out, src, kind in spec])
 
 
 def stg_odi_matches_data(raw: DataFrame) -> DataFrame:

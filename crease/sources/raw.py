@@ -28,9 +28,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+class RawTables(dict):
+    """The raw tables of one folder, each opened on first use."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__()
+        self.spark, self.folder = spark, folder
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in RAW_TABLES:
+            raise KeyError(name)
+        df = read_table(self.spark, self.folder, name)
+        self[name] = df
+        return df
+
+
 def read_raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """All six raw tables of ``folder`` keyed by name."""
-    return {name: read_table(spark, folder, name) for name in RAW_TABLES}
+    """The six raw tables of ``folder`` keyed by name, opened lazily."""
+    return RawTables(spark, folder)
 
 
 def read_catalog_table(spark: SparkSession, qualified_name: str) -> DataFrame:
