@@ -13,6 +13,7 @@ from crease.operators import approximate, innings_progress, player_records, qual
 from crease.plans import refresh
 from crease.plans.models import ScorecardModels
 from crease.sources import landing
+from crease.streaming import scorecards
 from crease.sources.raw import read_table
 
 
@@ -347,3 +348,48 @@ def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_interrupted_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.resume_interrupted_refresh(spark, folder, refresh.warehouse_root(spark))
+
+
+# Streams ----------------------------------------------------------------------
+# Each stream keeps its checkpoint under the session's checkpoint folder and its
+# output in the warehouse, both per source folder; running a job again resumes
+# from its checkpoint and only reads files that arrived since.
+
+def _stream_paths(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
+    checkpoints = f"{landing.ensure_checkpoint_dir(spark).rstrip('/')}/streams"
+    return (scorecards.stream_location(checkpoints, name, folder),
+            scorecards.stream_location(refresh.warehouse_root(spark, "streams"), name, folder))
+
+
+def stream_batting_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint, sink = _stream_paths(spark, "stream_batting_ingest", folder)
+    staged = scorecards.staged_batting_stream(
+        scorecards.table_stream(spark, folder, "odi_batting_card"))
+    scorecards.append_stream(staged, sink, checkpoint).awaitTermination()
+    return spark.read.schema(staged.schema).parquet(sink)
+
+
+def stream_match_summary(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint, sink = _stream_paths(spark, "stream_match_summary", folder)
+    summary = scorecards.match_summary_stream(
+        scorecards.table_stream(spark, folder, "odi_matches_data"))
+    scorecards.append_stream(summary, sink, checkpoint).awaitTermination()
+    return spark.read.schema(summary.schema).parquet(sink)
+
+
+def stream_team_innings_totals(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint, root = _stream_paths(spark, "stream_team_innings_totals", folder)
+    totals = scorecards.innings_totals_stream(
+        scorecards.table_stream(spark, folder, "odi_batting_card"))
+    scorecards.publish_each_batch(totals, root, "streams", "innings_totals",
+                                  checkpoint).awaitTermination()
+    return scorecards.latest_table(spark, root, "streams", "innings_totals", totals.schema)
+
+
+def stream_team_standings(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint, root = _stream_paths(spark, "stream_team_standings", folder)
+    standings = scorecards.standings_stream(
+        scorecards.table_stream(spark, folder, "odi_matches_data"))
+    scorecards.publish_each_batch(standings, root, "streams", "team_standings",
+                                  checkpoint).awaitTermination()
+    return scorecards.latest_table(spark, root, "streams", "team_standings", standings.schema)
