@@ -9,7 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import approximate, innings_progress, player_records, quality, team_records
+from crease.operators import (
+    approximate,
+    innings_progress,
+    player_records,
+    prediction,
+    quality,
+    ratings,
+    team_records,
+)
 from crease.plans import refresh
 from crease.plans.models import ScorecardModels
 from crease.sources import landing
@@ -350,6 +358,21 @@ def resume_interrupted_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.resume_interrupted_refresh(spark, folder, refresh.warehouse_root(spark))
 
 
+# Ratings and models -----------------------------------------------------------
+
+def team_strength_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.team_strength_fit(_models(spark, folder).int_match_summary)
+
+
+def match_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
+    return prediction.match_outcome_model(_models(spark, folder).int_match_summary)
+
+
+def innings_total_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return prediction.innings_total_forecast(m.stg_odi_fow_card, m.int_match_summary)
+
+
 # Streams ----------------------------------------------------------------------
 # Each stream keeps its checkpoint under the session's checkpoint folder and its
 # output in the warehouse, both per source folder; running a job again resumes

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch (5% bound = 5 sigma).
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch: fine enough that two of
+# a few dozen values rarely share a register, so small counts stay exact.
+DISTINCT_RSD = 0.002
 # Rank accuracy of the quantile sketch: rank error at most 1/QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
