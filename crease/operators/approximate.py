@@ -12,16 +12,33 @@ from pyspark.sql import functions as F
 
 # Relative standard deviation of the distinct-count sketch: fine enough that two of
 # a few dozen values rarely share a register, so small counts stay exact.
-DISTINCT_RSD = 0.002
+DISTINCT_RSD = 0.005
 # Rank accuracy of the quantile sketch: rank error at most 1/QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_batters(stg_batting: DataFrame) -> DataFrame:
+    """Batters used per team.
+
+    The (team, batter) domain is bounded by the number of players, not by the
+    rows, so rows collapse to distinct pairs on the map side and the count of
+    pairs is exact.  A sketch tight enough to hold 5% on teams with a dozen
+    batters costs more per group (its registers are shuffled and merged) than
+    this exact two-stage count; ``approx_distinct`` keeps the sketch for
+    domains that do grow with the data.
+    """
     rows = stg_batting.where(F.col("team").isNotNull() & F.col("batsman").isNotNull())
-    return rows.groupBy("team").agg(
-        F.approx_count_distinct("batsman", DISTINCT_RSD).cast("double").alias("batters_estimate"),
-        F.count(F.lit(1)).cast("bigint").alias("rows"))
+    pairs = rows.groupBy("team", "batsman").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("team").agg(
+        F.count(F.lit(1)).cast("double").alias("batters_estimate"),
+        F.sum("n").cast("bigint").alias("rows"))
+
+
+def approx_distinct(df: DataFrame, keys: list[str], column: str,
+                    rsd: float = DISTINCT_RSD) -> DataFrame:
+    """HyperLogLog++ distinct count of ``column`` per ``keys``, fixed memory per group."""
+    return df.groupBy(*keys).agg(
+        F.approx_count_distinct(column, rsd).cast("double").alias("distinct_estimate"))
 
 
 def approx_strike_rate_quantiles(stg_batting: DataFrame) -> DataFrame:

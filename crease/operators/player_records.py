@@ -312,20 +312,56 @@ def playing_xi_appearances(stg_matches: DataFrame) -> DataFrame:
         F.min("d_min").alias("first_date"), F.max("d_max").alias("last_date"))
 
 
+def day_positions(rows: DataFrame, key: str, within_day: list, value: str) -> DataFrame:
+    """Number each row of ``key`` in (match_date, ``within_day``) order, with running sums.
+
+    Adds ``idx`` (1-based position over all of the key's rows) and ``cum`` (the
+    running sum of ``value`` up to and including the row).  No window spans a
+    key's whole history: one window runs over the key's *days* (one row per
+    day, bounded by the calendar) to get each day's offset, another over the
+    rows of a single day.
+    """
+    daily = rows.groupBy(key, "match_date").agg(F.count(F.lit(1)).alias("day_n"),
+                                              F.sum(value).alias("day_sum"))
+    before = (Window.partitionBy(key).orderBy("match_date")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = daily.select(key, "match_date",
+                           F.coalesce(F.sum("day_n").over(before), F.lit(0)).alias("n0"),
+                           F.coalesce(F.sum("day_sum").over(before), F.lit(0)).alias("s0"))
+    in_day = Window.partitionBy(key, "match_date").orderBy(*within_day)
+    upto = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = rows.select("*", F.row_number().over(in_day).alias("i"),
+                        F.sum(value).over(upto).alias("s"))
+    return local.join(offsets, [key, "match_date"]).select(
+        *rows.columns, (F.col("n0") + F.col("i")).alias("idx"),
+        (F.col("s0") + F.col("s")).alias("cum"))
+
+
 def player_rolling_form(stg_batting: DataFrame, stg_matches: DataFrame,
                         span: int = 10) -> DataFrame:
-    """Rolling mean of each batter's current and previous ``span - 1`` innings."""
+    """Rolling mean of each batter's current and previous ``span - 1`` innings.
+
+    Innings are numbered per batter and carry running run totals
+    (:func:`day_positions`); the sum over the last ``span`` innings is the
+    running total minus the one ``span`` positions earlier, found with an
+    equi-join on (batter, position).  No task ever holds a batter's whole
+    career, however many innings it has.
+    """
     rows = stg_batting.where(F.col("batsman").isNotNull() & F.col("runs").isNotNull()).distinct()
     dated = rows.join(match_dates(stg_matches).select("match_id", "match_date"), "match_id") \
-        .where(F.col("match_date").isNotNull())
-    sort = [F.col("match_date").asc(), F.col("match_id").asc_nulls_last(),
-            F.col("innings").asc_nulls_last(), F.col("runs").asc()]
-    w = (Window.partitionBy("batsman").orderBy(*sort)
-         .rowsBetween(-(span - 1), Window.currentRow))
-    return dated.select(
-        "batsman", "match_id", "innings", "match_date", "runs",
-        F.count(F.lit(1)).over(w).cast("bigint").alias("window_innings"),
-        ratio(F.sum("runs").over(w), F.count(F.lit(1)).over(w), 1).alias("rolling_average"))
+        .where(F.col("match_date").isNotNull()) \
+        .select("batsman", "match_id", "innings", "match_date", "runs")
+    within = [F.col("match_id").asc_nulls_last(), F.col("innings").asc_nulls_last(),
+              F.col("runs").asc()]
+    numbered = day_positions(dated, "batsman", within, "runs")
+    earlier = numbered.select("batsman", (F.col("idx") + span).alias("idx"),
+                              F.col("cum").alias("cum_before"))
+    j = numbered.join(earlier, ["batsman", "idx"], "left")
+    n = F.least(F.col("idx"), F.lit(span))
+    total = F.col("cum") - F.coalesce(F.col("cum_before"), F.lit(0))
+    return j.select("batsman", "match_id", "innings", "match_date", "runs",
+                    n.cast("bigint").alias("window_innings"),
+                    ratio(total, n, 1).alias("rolling_average"))
 
 
 def boundary_share_by_team_year(batting: DataFrame) -> DataFrame:

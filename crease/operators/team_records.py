@@ -191,25 +191,26 @@ def team_identity_conflicts(team_innings: DataFrame) -> DataFrame:
 def team_win_streaks(team_innings: DataFrame) -> DataFrame:
     """Each team's longest run of consecutive wins, earliest first on ties.
 
-    Matches of a team are first reduced to one row per (team, match); runs of
-    wins are islands found with two row numbers (gaps and islands).
+    Matches of a team are first reduced to one row per (team, match).  The
+    wins of one streak are exactly the wins preceded by the same number of
+    non-wins, so streaks are a ``groupBy`` on that running count, which
+    :func:`crease.operators.player_records.day_positions` computes without
+    any window over a team's whole history.
     """
+    from crease.operators.player_records import day_positions
+
     games = (team_innings
              .where(F.col("team_name").isNotNull() & F.col("match_date").isNotNull())
              .groupBy("team_name", "match_id")
-             .agg(F.min("match_date").alias("match_date"), F.max("win_flag").alias("win")))
-    sort = [F.col("match_date").asc(), F.col("match_id").asc_nulls_last()]
-    order = Window.partitionBy("team_name").orderBy(*sort)
-    by_result = Window.partitionBy("team_name", "win").orderBy(*sort)
-    numbered = games.select(
-        "team_name", "match_date", "win",
-        (F.row_number().over(order) - F.row_number().over(by_result)).alias("island"))
-    streaks = numbered.where(F.col("win") == 1).groupBy("team_name", "island").agg(
-        F.count(F.lit(1)).alias("length"), F.min("match_date").alias("start"),
-        F.max("match_date").alias("end"))
+             .agg(F.min("match_date").alias("match_date"), F.max("win_flag").alias("win"))
+             .withColumn("not_won", 1 - F.col("win")))
+    numbered = day_positions(games, "team_name", [F.col("match_id").asc_nulls_last()], "not_won")
+    streaks = numbered.where(F.col("win") == 1).groupBy("team_name", F.col("cum").alias("island")) \
+        .agg(F.count(F.lit(1)).alias("length"), F.min("match_date").alias("start"),
+             F.max("match_date").alias("end"))
     best = streaks.groupBy("team_name").agg(
-        F.min(F.struct((-F.col("length")).alias("neg"), F.col("start"), F.col("end")))
-        .alias("b"))
+        F.min(F.struct((-F.col("length")).alias("neg"), F.col("island"), F.col("start"),
+                       F.col("end"))).alias("b"))
     teams = games.select("team_name").distinct()
     out = teams.join(best, "team_name", "left")
     return out.select(
