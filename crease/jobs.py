@@ -374,14 +374,13 @@ def innings_total_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Streams ----------------------------------------------------------------------
-# Each stream keeps its checkpoint under the session's checkpoint folder and its
-# output in the warehouse, both per source folder; running a job again resumes
-# from its checkpoint and only reads files that arrived since.
+# Each stream keeps its output and, beside it, its checkpoint in the warehouse,
+# per source folder, so the two always move together; running a job again
+# resumes from the checkpoint and only reads files that arrived since.
 
 def _stream_paths(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
-    checkpoints = f"{landing.ensure_checkpoint_dir(spark).rstrip('/')}/streams"
-    return (scorecards.stream_location(checkpoints, name, folder),
-            scorecards.stream_location(refresh.warehouse_root(spark, "streams"), name, folder))
+    base = scorecards.stream_location(refresh.warehouse_root(spark, "streams"), name, folder)
+    return f"{base}/_checkpoint", f"{base}/data"
 
 
 def stream_batting_ingest(spark: SparkSession, folder: str) -> DataFrame:
