@@ -93,103 +93,125 @@ def year_of(c: Column | str) -> Column:
 
 # ---------------------------------------------------------------------------
 # Cleaning and casting raw values (staging)
+#
+# These rules are written as Spark SQL text and turned into one Column each
+# (``F.expr``): a staging projection has dozens of them, and building the same
+# trees call by call from Python costs more than the query plan itself.
 # ---------------------------------------------------------------------------
 
-def _fail(message: str) -> Column:
-    return F.raise_error(F.lit(message))
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _whole_double_text(c: Column) -> Column:
-    """Print a double as text, whole values without a decimal part."""
-    whole = (c == F.floor(c)) & (F.abs(c) < F.lit(9.2e18))
-    return F.when(whole, F.floor(c).cast("bigint").cast("string")).otherwise(c.cast("string"))
+def _fail_sql(message: str, dtype: str) -> str:
+    return f"cast(raise_error('{message}') as {dtype})"
 
 
-def clean_text(c: Column | str, dtype: T.DataType) -> Column:
+def _trimmed_sql(c: str) -> str:
+    """Text trimmed of plain spaces (no-break spaces and tabs stay), empty as NULL."""
+    return f"nullif(trim(cast({c} as string)), '')"
+
+
+def clean_text_sql(name: str, dtype: T.DataType) -> str:
+    c = quoted(name)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        d = f"cast({c} as double)"
+        text = (f"CASE WHEN {d} = floor({d}) AND abs({d}) < 9.2E18 "
+                f"THEN cast(cast(floor({d}) as bigint) as string) ELSE cast({d} as string) END")
+        return f"nullif(trim({text}), '')"
+    return _trimmed_sql(c)
+
+
+def to_bigint_sql(name: str, dtype: T.DataType) -> str:
+    c = quoted(name)
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.BooleanType)):
+        return f"cast({c} as bigint)"
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        d = f"cast({c} as double)"
+        return (f"CASE WHEN isnan({d}) OR abs({d}) >= 9.2E18 "
+                f"THEN {_fail_sql(f'cannot cast a non-finite number in {name} to bigint', 'bigint')} "
+                f"ELSE cast(round({d}, 0) as bigint) END")
+    if isinstance(dtype, T.DecimalType):
+        return f"cast(round({c}, 0) as bigint)"
+    t = _trimmed_sql(c)
+    parsed = f"try_cast({t} as decimal(38,0))"
+    return (f"CASE WHEN {t} IS NOT NULL AND {parsed} IS NULL "
+            f"THEN {_fail_sql(f'value in {name} is not a number', 'bigint')} "
+            f"ELSE cast({parsed} as bigint) END")
+
+
+def to_double_sql(name: str, dtype: T.DataType) -> str:
+    c = quoted(name)
+    if isinstance(dtype, (T.NumericType, T.BooleanType)):
+        return f"cast({c} as double)"
+    t = _trimmed_sql(c)
+    return (f"CASE WHEN {t} IS NOT NULL AND try_cast({t} as double) IS NULL "
+            f"THEN {_fail_sql(f'value in {name} is not a number', 'double')} "
+            f"ELSE try_cast({t} as double) END")
+
+
+def to_boolean_sql(name: str, dtype: T.DataType) -> str:
+    c = quoted(name)
+    if isinstance(dtype, T.BooleanType):
+        return c
+    if isinstance(dtype, T.NumericType):
+        return f"cast({c} as boolean)"
+    t = _trimmed_sql(c)
+    return (f"CASE WHEN {t} IS NOT NULL AND try_cast({t} as boolean) IS NULL "
+            f"THEN {_fail_sql(f'value in {name} is not a boolean', 'boolean')} "
+            f"ELSE try_cast({t} as boolean) END")
+
+
+# Date layouts accepted in text, tried in order; a time part is removed first.
+DATE_LAYOUTS = ("yyyy-M-d", "d-MMM-yyyy", "M/d/yyyy")
+_TIME_PART = "[ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?$"
+
+
+def parse_date_sql(name: str, dtype: T.DataType) -> str:
+    c = quoted(name)
+    if isinstance(dtype, T.DateType):
+        return c
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return f"to_date({c})"
+    s = f"regexp_replace(trim(cast({c} as string)), '{_TIME_PART}', '')"
+    return "coalesce(" + ", ".join(f"try_to_date({s}, '{fmt}')" for fmt in DATE_LAYOUTS) + ")"
+
+
+def clean_text(name: str, dtype: T.DataType) -> Column:
     """Value as text, trimmed of plain spaces only, an empty result NULL.
 
     Whole-valued doubles print as integers (``1900036.0`` gives ``'1900036'``),
     so numeric IDs that arrived as doubles still join and hash as text.
     """
-    c = col(c)
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        text = _whole_double_text(c.cast("double"))
-    elif isinstance(dtype, T.StringType):
-        text = c
-    else:
-        text = c.cast("string")
-    return F.nullif(F.trim(text, F.lit(" ")), F.lit(""))
+    return F.expr(clean_text_sql(name, dtype))
 
 
-def to_bigint(c: Column | str, dtype: T.DataType, name: str = "value") -> Column:
+def to_bigint(name: str, dtype: T.DataType) -> Column:
     """Strict cast to bigint, doubles rounded half away from zero.
 
     A value that is present but not a number raises an error whatever the
     session's ANSI setting is; blank text becomes NULL.
     """
-    c = col(c)
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        return c.cast("bigint")
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        d = c.cast("double")
-        bad = F.isnan(d) | (F.abs(d) >= F.lit(9.2e18))
-        return F.when(bad, _fail(f"cannot cast a non-finite number in {name} to bigint").cast("bigint")) \
-            .otherwise(F.round(d, 0).cast("bigint"))
-    if isinstance(dtype, T.DecimalType):
-        return F.round(c, 0).cast("bigint")
-    if isinstance(dtype, T.BooleanType):
-        return c.cast("bigint")
-    text = F.nullif(F.trim(c.cast("string"), F.lit(" ")), F.lit(""))
-    parsed = text.try_cast("decimal(38,0)")
-    return F.when(text.isNotNull() & parsed.isNull(),
-                  _fail(f"value in {name} is not a number").cast("bigint")) \
-        .otherwise(parsed.cast("bigint"))
+    return F.expr(to_bigint_sql(name, dtype))
 
 
-def to_double(c: Column | str, dtype: T.DataType, name: str = "value") -> Column:
+def to_double(name: str, dtype: T.DataType) -> Column:
     """Strict cast to double; text that is not a number raises."""
-    c = col(c)
-    if isinstance(dtype, T.NumericType):
-        return c.cast("double")
-    if isinstance(dtype, T.BooleanType):
-        return c.cast("double")
-    text = F.nullif(F.trim(c.cast("string"), F.lit(" ")), F.lit(""))
-    parsed = text.try_cast("double")
-    return F.when(text.isNotNull() & parsed.isNull(),
-                  _fail(f"value in {name} is not a number").cast("double")).otherwise(parsed)
+    return F.expr(to_double_sql(name, dtype))
 
 
-def to_boolean(c: Column | str, dtype: T.DataType, name: str = "value") -> Column:
+def to_boolean(name: str, dtype: T.DataType) -> Column:
     """Strict cast to boolean; text other than a boolean spelling raises."""
-    c = col(c)
-    if isinstance(dtype, T.BooleanType):
-        return c
-    if isinstance(dtype, T.NumericType):
-        return c.cast("boolean")
-    text = F.nullif(F.trim(c.cast("string"), F.lit(" ")), F.lit(""))
-    parsed = text.try_cast("boolean")
-    return F.when(text.isNotNull() & parsed.isNull(),
-                  _fail(f"value in {name} is not a boolean").cast("boolean")).otherwise(parsed)
-
+    return F.expr(to_boolean_sql(name, dtype))
 
-# Date layouts accepted in text, tried in order; a time part is removed first.
-DATE_LAYOUTS = ("yyyy-M-d", "d-MMM-yyyy", "M/d/yyyy")
 
-
-def parse_date(c: Column | str, dtype: T.DataType) -> Column:
+def parse_date(name: str, dtype: T.DataType) -> Column:
     """Parse a date from text in one of ``DATE_LAYOUTS``; anything else is NULL.
 
     A bare year, an impossible date and placeholder text such as ``tbc``
     become NULL rather than an error.
     """
-    c = col(c)
-    if isinstance(dtype, T.DateType):
-        return c
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.to_date(c)
-    text = F.trim(c.cast("string"), F.lit(" "))
-    no_time = F.regexp_replace(text, r"[ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?$", "")
-    return F.coalesce(*[F.try_to_date(no_time, fmt) for fmt in DATE_LAYOUTS])
+    return F.expr(parse_date_sql(name, dtype))
 
 
 def list_items(c: Column | str) -> Column:

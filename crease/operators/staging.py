@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from crease.functions import sqltext as q
 from crease.functions.columns import (
-    clean_text,
-    parse_date,
-    to_bigint,
-    to_boolean,
-    to_double,
+    clean_text_sql,
+    parse_date_sql,
+    quoted,
+    to_bigint_sql,
+    to_boolean_sql,
+    to_double_sql,
 )
 
 # (output column, raw column, kind); kinds: text, upper, lower, bigint, double, boolean, date
@@ -145,36 +146,40 @@ def _raw_types(raw: DataFrame) -> dict[str, object]:
     return {f.name.lower(): (f.name, f.dataType) for f in raw.schema.fields}
 
 
-def staged_column(raw: DataFrame, raw_name: str, kind: str, out: str,
-                  types: dict[str, object] | None = None) -> Column:
-    """The staged expression for one raw column, chosen by the raw type."""
-    types = types if types is not None else _raw_types(raw)
+def staged_sql(raw_name: str, kind: str, types: dict[str, object]) -> str:
+    """The staged expression for one raw column as SQL text, chosen by the raw type."""
     if raw_name.lower() not in types:
         raise KeyError(f"raw column {raw_name!r} is missing")
     actual, dtype = types[raw_name.lower()]
-    c = F.col(f"`{actual}`")
     if kind == "text":
-        e = clean_text(c, dtype)
-    elif kind == "upper":
-        e = F.upper(clean_text(c, dtype))
-    elif kind == "lower":
-        e = F.lower(clean_text(c, dtype))
-    elif kind == "bigint":
-        e = to_bigint(c, dtype, raw_name)
-    elif kind == "double":
-        e = to_double(c, dtype, raw_name)
-    elif kind == "boolean":
-        e = to_boolean(c, dtype, raw_name)
-    elif kind == "date":
-        e = parse_date(c, dtype)
-    else:
-        raise ValueError(kind)
-    return e.alias(out)
+        return clean_text_sql(actual, dtype)
+    if kind == "upper":
+        return f"upper({clean_text_sql(actual, dtype)})"
+    if kind == "lower":
+        return f"lower({clean_text_sql(actual, dtype)})"
+    if kind == "bigint":
+        return to_bigint_sql(actual, dtype)
+    if kind == "double":
+        return to_double_sql(actual, dtype)
+    if kind == "boolean":
+        return to_boolean_sql(actual, dtype)
+    if kind == "date":
+        return parse_date_sql(actual, dtype)
+    raise ValueError(kind)
+
+
+def staged_column(raw: DataFrame, raw_name: str, kind: str, out: str,
+                  types: dict[str, object] | None = None) -> Column:
+    """The staged expression for one raw column, chosen by the raw type."""
+    types = types if types is not None else _raw_types(raw)
+    return F.expr(staged_sql(raw_name, kind, types)).alias(out)
 
 
 def stage(raw: DataFrame, spec) -> DataFrame:
+    """One projection, handed to Spark as SQL text in a single call."""
     types = _raw_types(raw)  # one schema lookup per table, not per column
-    return raw.select(*[staged_column(raw, src, kind, out, types) for out, src, kind in spec])
+    return raw.selectExpr(*[f"{staged_sql(src, kind, types)} AS {quoted(out)}"
+                            for out, src, kind in spec])
 
 
 def stg_odi_matches_data(raw: DataFrame) -> DataFrame:

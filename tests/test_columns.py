@@ -25,21 +25,21 @@ def one(spark, value, ddl, expr):
 
 
 def test_clean_text_keeps_no_break_space_and_prints_whole_doubles(spark):
-    assert one(spark, "  Aldoria ", "string", lambda t: clean_text(F.col("v"), t)) == "Aldoria"
-    assert one(spark, "\u00a0x ", "string", lambda t: clean_text(F.col("v"), t)) == "\u00a0x"
-    assert one(spark, "   ", "string", lambda t: clean_text(F.col("v"), t)) is None
-    assert one(spark, 1900036.0, "double", lambda t: clean_text(F.col("v"), t)) == "1900036"
-    assert one(spark, 2.5, "double", lambda t: clean_text(F.col("v"), t)) == "2.5"
-    assert one(spark, 12345678.0, "double", lambda t: clean_text(F.col("v"), t)) == "12345678"
+    assert one(spark, "  Aldoria ", "string", lambda t: clean_text("v", t)) == "Aldoria"
+    assert one(spark, "\u00a0x ", "string", lambda t: clean_text("v", t)) == "\u00a0x"
+    assert one(spark, "   ", "string", lambda t: clean_text("v", t)) is None
+    assert one(spark, 1900036.0, "double", lambda t: clean_text("v", t)) == "1900036"
+    assert one(spark, 2.5, "double", lambda t: clean_text("v", t)) == "2.5"
+    assert one(spark, 12345678.0, "double", lambda t: clean_text("v", t)) == "12345678"
 
 
 def test_bigint_casts_round_half_away_and_reject_junk(spark):
-    assert one(spark, 2.5, "double", lambda t: to_bigint(F.col("v"), t)) == 3
-    assert one(spark, -2.5, "double", lambda t: to_bigint(F.col("v"), t)) == -3
-    assert one(spark, "12.0", "string", lambda t: to_bigint(F.col("v"), t)) == 12
-    assert one(spark, " ", "string", lambda t: to_bigint(F.col("v"), t)) is None
+    assert one(spark, 2.5, "double", lambda t: to_bigint("v", t)) == 3
+    assert one(spark, -2.5, "double", lambda t: to_bigint("v", t)) == -3
+    assert one(spark, "12.0", "string", lambda t: to_bigint("v", t)) == 12
+    assert one(spark, " ", "string", lambda t: to_bigint("v", t)) is None
     with pytest.raises(Exception):
-        one(spark, "abc", "string", lambda t: to_bigint(F.col("v"), t))
+        one(spark, "abc", "string", lambda t: to_bigint("v", t))
 
 
 @pytest.mark.parametrize("text,expected", [
@@ -55,7 +55,7 @@ def test_bigint_casts_round_half_away_and_reject_junk(spark):
     ("", None),
 ])
 def test_date_layouts(spark, text, expected):
-    assert one(spark, text, "string", lambda t: parse_date(F.col("v"), t)) == expected
+    assert one(spark, text, "string", lambda t: parse_date("v", t)) == expected
 
 
 @pytest.mark.parametrize("n,d,k,expected", [
