@@ -27,8 +27,7 @@ _FEATURES = [
 
 def match_facts(summary: DataFrame) -> DataFrame:
     """One row per match ID: date, sides, toss, venue country and result."""
-    rows = summary.where(F.col("match_id").isNotNull() & F.col("match_date").isNotNull()
-                         & F.col("team1_name").isNotNull() & F.col("team2_name").isNotNull())
+    rows = summary.where(F.col("match_id").isNotNull() & F.col("match_date").isNotNull())
     # Repeated or corrected copies of a match keep their latest-looking row.
     best = rows.groupBy("match_id").agg(F.max(F.struct(
         "match_date", "team1_name", "team2_name", "toss_winner", "toss_decision_group",
@@ -43,7 +42,8 @@ def prior_records(facts: DataFrame) -> DataFrame:
                  .alias("won")),
         F.struct(F.col("team2_name").alias("team"), (F.col("winning_team") == F.col("team2_name"))
                  .alias("won")))).alias("s"), "winning_team")
-    daily = sides.groupBy(F.col("s.team").alias("team"), "match_date").agg(
+    daily = sides.where(F.col("s.team").isNotNull()).groupBy(
+        F.col("s.team").alias("team"), "match_date").agg(
         F.count_if(F.col("winning_team").isNotNull()).alias("played"),
         F.count_if(F.coalesce(F.col("s.won"), F.lit(False))).alias("won"))
     before = (Window.partitionBy("team").orderBy("match_date")
@@ -84,9 +84,12 @@ def match_features(summary: DataFrame) -> DataFrame:
     t2 = _as_of(records, facts, "team2")
     h2h = head_to_head_prior(facts)
     pair = F.array_sort(F.array("team1_name", "team2_name"))
+    # Left joins: a match with an unnamed side still gets features (no history).
     f = (facts.withColumn("a", pair[0]).withColumn("b", pair[1])
-         .join(t1, "match_id").join(t2, "match_id")
-         .join(h2h, ["a", "b", "match_date"]))
+         .join(t1, "match_id", "left").join(t2, "match_id", "left")
+         .join(h2h, ["a", "b", "match_date"], "left"))
+    for c in ("team1_won", "team1_played", "team2_won", "team2_played"):
+        f = f.withColumn(c, F.coalesce(F.col(c), F.lit(0)))
     # Laplace-smoothed rates: a side with no history starts at one half.
     t1_rate = (F.col("team1_won") + 1) / (F.col("team1_played") + 2)
     t2_rate = (F.col("team2_won") + 1) / (F.col("team2_played") + 2)
@@ -117,7 +120,8 @@ def match_outcome_model(summary: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     feats = match_features(summary)
     train = feats.where((F.col("match_date") < F.lit(cutoff).cast("date"))
                         & F.col("winning_team").isNotNull()).withColumn(
-        "label", (F.col("winning_team") == F.col("team1_name")).cast("double"))
+        "label", F.coalesce(F.col("winning_team") == F.col("team1_name"), F.lit(False))
+        .cast("double"))
     test = feats.where(F.col("match_date") >= F.lit(cutoff).cast("date"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=_FEATURES, outputCol="features"),
