@@ -91,6 +91,35 @@ def year_of(c: Column | str) -> Column:
     return F.year(col(c)).cast("bigint")
 
 
+# SQL-text forms of the same rules, for projections built in one call.
+
+def sql_z(c: str) -> str:
+    return f"coalesce({c}, 0)"
+
+
+def sql_flag(cond: str) -> str:
+    """1 when the condition holds, else 0; a NULL condition gives 0."""
+    return f"cast(CASE WHEN {cond} THEN 1 ELSE 0 END AS bigint)"
+
+
+def sql_ladder(rules: Sequence[tuple[str, str]], default: str | None) -> str:
+    """A searched CASE over SQL conditions: the first match wins."""
+    body = " ".join(f"WHEN {cond} THEN '{label}'" for cond, label in rules)
+    tail = "NULL" if default is None else f"'{default}'"
+    return f"CASE {body} ELSE {tail} END"
+
+
+def sql_ratio(n: str, d: str, k: int = 1) -> str:
+    """``n * k / d`` on exact decimals, rounded half up to two places."""
+    return (f"cast(round(try_divide(cast({n} AS {_EXACT}) * cast({k} AS {_EXACT}), "
+            f"cast({d} AS {_EXACT})), 2) AS double)")
+
+
+def sql_ilike(c: str, word: str) -> str:
+    """Case-insensitive ``contains``."""
+    return f"{c} ILIKE '%{word}%'"
+
+
 # ---------------------------------------------------------------------------
 # Cleaning and casting raw values (staging)
 #

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions import sqltext as q
-from crease.functions.columns import concat_or_null, flag, ilike_any, ladder, ratio, z
+from crease.functions.columns import sql_flag, sql_ilike, sql_ladder, sql_ratio, sql_z
 from crease.operators.matches import INT_MATCH_SUMMARY_CTE
 from crease.operators.staging import STG_ODI_BATTING_CARD_CTE, STG_ODI_MATCHES_DATA_CTE
 
@@ -38,82 +38,76 @@ def join_match_context(card: DataFrame, summary: DataFrame) -> DataFrame:
     return card.join(context, on="match_id", how="left")
 
 
-def batting_keys():
-    return [
-        concat_or_null("match_id", F.lit("_"), "batsman").alias("batsman_match_key"),
-        concat_or_null("team", F.lit("_"), "batsman").alias("team_batsman_key"),
-    ]
-
-
-def batting_boundary_breakdown():
-    fours, sixes = z("fours"), z("sixes")
-    boundary_runs = 4 * fours + 6 * sixes
-    return [
-        (4 * fours).cast("bigint").alias("runs_from_fours"),
-        (6 * sixes).cast("bigint").alias("runs_from_sixes"),
-        (fours + sixes).cast("bigint").alias("total_boundaries"),
-        boundary_runs.cast("bigint").alias("boundary_runs"),
-        (z("runs") - boundary_runs).cast("bigint").alias("non_boundary_runs"),
-    ]
+def runs_bucket_sql(runs: str = "runs") -> str:
+    return sql_ladder([
+        (f"{runs} >= 100", "100+"), (f"{runs} >= 50", "50-99"), (f"{runs} >= 30", "30-49"),
+        (f"{runs} >= 10", "10-29"), (f"{runs} > 0", "1-9"), (f"{runs} = 0", "Duck"),
+    ], "Unknown")
 
 
-def batting_boundary_percentage():
-    pct = ratio(z("fours") + z("sixes"), "balls", 100)
-    return F.when(F.col("balls") > 0, pct).otherwise(F.lit(0.0)).alias("boundary_ball_percentage")
+def runs_bucket(runs: str = "runs") -> Column:
+    """Score band of an innings; NULL runs are 'Unknown'."""
+    return F.expr(runs_bucket_sql(runs))
 
 
-def batting_milestones():
-    r = F.col("runs")
-    return [
-        flag(r >= 100).alias("hundred_flag"),
-        flag((r >= 50) & (r < 100)).alias("fifty_flag"),
-        flag(r == 0).alias("duck_flag"),
-    ]
+def strike_rate_bucket_sql(rate: str = "strike_rate") -> str:
+    return sql_ladder([
+        (f"{rate} >= 150", "Explosive"), (f"{rate} >= 100", "Fast"), (f"{rate} >= 70", "Moderate"),
+        (f"{rate} > 0", "Slow"),
+    ], "No Score")
 
 
-def runs_bucket(runs="runs"):
-    r = F.col(runs) if isinstance(runs, str) else runs
-    return ladder([
-        (r >= 100, "100+"), (r >= 50, "50-99"), (r >= 30, "30-49"), (r >= 10, "10-29"),
-        (r > 0, "1-9"), (r == 0, "Duck"),
-    ], "Unknown")
+def strike_rate_bucket(rate: str = "strike_rate") -> Column:
+    """Strike-rate band; zero and NULL are 'No Score'."""
+    return F.expr(strike_rate_bucket_sql(rate))
 
 
-def strike_rate_bucket():
-    s = F.col("strike_rate")
-    return ladder([
-        (s >= 150, "Explosive"), (s >= 100, "Fast"), (s >= 70, "Moderate"), (s > 0, "Slow"),
-    ], "No Score")
+def dismissal_group_sql(is_out: str = "is_out", wicket_type: str = "wicket_type") -> str:
+    return sql_ladder([
+        (f"NOT {is_out}", "Not Out"),
+        (sql_ilike(wicket_type, "caught"), "Caught"),
+        (sql_ilike(wicket_type, "bowled"), "Bowled"),
+        (sql_ilike(wicket_type, "lbw"), "LBW"),
+        (sql_ilike(wicket_type, "run out"), "Run Out"),
+        (sql_ilike(wicket_type, "stumped"), "Stumped"),
+        (f"{wicket_type} IS NULL", "Unknown"),
+    ], "Other")
 
 
-def dismissal_group(is_out="is_out", wicket_type="wicket_type"):
+def dismissal_group(is_out: str = "is_out", wicket_type: str = "wicket_type") -> Column:
     """'Not Out' for a batter not out; otherwise the dismissal read from the text."""
-    wt = F.col(wicket_type)
-    return ladder([
-        (~F.col(is_out), "Not Out"),
-        (ilike_any(wt, "caught"), "Caught"),
-        (ilike_any(wt, "bowled"), "Bowled"),
-        (ilike_any(wt, "lbw"), "LBW"),
-        (ilike_any(wt, "run out"), "Run Out"),
-        (ilike_any(wt, "stumped"), "Stumped"),
-        (wt.isNull(), "Unknown"),
-    ], "Other")
+    return F.expr(dismissal_group_sql(is_out, wicket_type))
+
+
+_BOUNDARY_RUNS = f"4 * {sql_z('fours')} + 6 * {sql_z('sixes')}"
+
+# Keys, boundaries, milestones and buckets of a batting row, in output order.
+BATTING_DERIVED = [
+    "match_id || '_' || batsman AS batsman_match_key",
+    "team || '_' || batsman AS team_batsman_key",
+    f"cast(4 * {sql_z('fours')} AS bigint) AS runs_from_fours",
+    f"cast(6 * {sql_z('sixes')} AS bigint) AS runs_from_sixes",
+    f"cast({sql_z('fours')} + {sql_z('sixes')} AS bigint) AS total_boundaries",
+    f"cast({_BOUNDARY_RUNS} AS bigint) AS boundary_runs",
+    # Not clamped: NULL runs with boundaries give a negative remainder.
+    f"cast({sql_z('runs')} - ({_BOUNDARY_RUNS}) AS bigint) AS non_boundary_runs",
+    f"CASE WHEN balls > 0 THEN {sql_ratio(sql_z('fours') + ' + ' + sql_z('sixes'), 'balls', 100)}"
+    " ELSE cast(0 AS double) END AS boundary_ball_percentage",
+    f"{sql_flag('runs >= 100')} AS hundred_flag",
+    f"{sql_flag('runs >= 50 AND runs < 100')} AS fifty_flag",
+    # A nought counts as a duck whether or not the batter was out.
+    f"{sql_flag('runs = 0')} AS duck_flag",
+    f"{runs_bucket_sql()} AS runs_bucket",
+    f"{strike_rate_bucket_sql()} AS strike_rate_bucket",
+    f"{dismissal_group_sql()} AS dismissal_group",
+    f"{sql_flag('team = match_winner')} AS batsman_team_won_flag",
+]
 
 
 def int_batting_performance(stg_batting: DataFrame, summary: DataFrame) -> DataFrame:
     """Batting rows with match context, keys, boundaries, milestones and buckets."""
     joined = join_match_context(stg_batting, summary)
-    return joined.select(
-        "*",
-        *batting_keys(),
-        *batting_boundary_breakdown(),
-        batting_boundary_percentage(),
-        *batting_milestones(),
-        runs_bucket().alias("runs_bucket"),
-        strike_rate_bucket().alias("strike_rate_bucket"),
-        dismissal_group().alias("dismissal_group"),
-        flag(F.col("team") == F.col("match_winner")).alias("batsman_team_won_flag"),
-    ).select(*BATTING_COLUMNS)
+    return joined.selectExpr(*BATTING_COLUMNS[:20], *BATTING_DERIVED)
 
 
 # Plain-SQL statement (DuckDB) of the batting performance, for tests.

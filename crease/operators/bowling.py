@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions import sqltext as q
-from crease.functions.columns import concat_or_null, flag, ladder, ratio, z
+from crease.functions.columns import sql_flag, sql_ladder, sql_ratio, sql_z
 from crease.operators.matches import INT_MATCH_SUMMARY_CTE
 from crease.operators.staging import STG_ODI_BOWLING_CARD_CTE, STG_ODI_MATCHES_DATA_CTE
 from crease.operators.batting import MATCH_CONTEXT, join_match_context
@@ -21,71 +21,60 @@ BOWLING_COLUMNS = [
 ]
 
 
-def bowling_keys():
-    return [
-        concat_or_null("match_id", F.lit("_"), "bowler_id").alias("bowler_match_key"),
-        concat_or_null("team", F.lit("_"), "bowler_id").alias("team_bowler_key"),
-    ]
-
-
-def bowling_concessions():
-    return [
-        (z("wides") + z("no_balls")).cast("bigint").alias("extras_conceded"),
-        (z("fours") + z("sixes")).cast("bigint").alias("boundaries_conceded"),
-        (4 * z("fours") + 6 * z("sixes")).cast("bigint").alias("boundary_runs_conceded"),
-    ]
-
-
-def bowling_ball_percentages():
-    has_balls = F.col("balls") > 0
-    dots = ratio(z("dots"), "balls", 100)
-    boundaries = ratio(z("fours") + z("sixes"), "balls", 100)
-    return [
-        F.when(has_balls, dots).otherwise(F.lit(0.0)).alias("dot_ball_percentage"),
-        F.when(has_balls, boundaries).otherwise(F.lit(0.0))
-        .alias("boundary_ball_percentage_conceded"),
-    ]
-
-
-def bowling_haul_flags():
-    w = F.col("wickets")
-    return [flag(w >= 5).alias("five_wicket_haul_flag"), flag(w >= 4).alias("four_plus_wicket_flag")]
+def wicket_bucket_sql(wickets: str = "wickets") -> str:
+    return sql_ladder([
+        (f"{wickets} >= 5", "5+ wickets"), (f"{wickets} = 4", "4 wickets"),
+        (f"{wickets} = 3", "3 wickets"), (f"{wickets} = 2", "2 wickets"),
+        (f"{wickets} = 1", "1 wicket"),
+    ], "No wicket")
 
 
-def wicket_bucket(wickets="wickets"):
-    w = F.col(wickets) if isinstance(wickets, str) else wickets
-    return ladder([
-        (w >= 5, "5+ wickets"), (w == 4, "4 wickets"), (w == 3, "3 wickets"),
-        (w == 2, "2 wickets"), (w == 1, "1 wicket"),
-    ], "No wicket")
+def wicket_bucket(wickets: str = "wickets") -> Column:
+    """Wickets band of a spell; NULL is 'No wicket'."""
+    return F.expr(wicket_bucket_sql(wickets))
 
 
-def economy_bucket():
-    e = F.col("economy")
-    return ladder([
-        (e <= 3, "Excellent"), (e <= 5, "Good"), (e <= 7, "Average"), (e > 7, "Expensive"),
+def economy_bucket_sql(economy: str = "economy") -> str:
+    return sql_ladder([
+        (f"{economy} <= 3", "Excellent"), (f"{economy} <= 5", "Good"),
+        (f"{economy} <= 7", "Average"), (f"{economy} > 7", "Expensive"),
     ], "Unknown")
 
 
-def discipline_bucket():
-    extras = z("wides") + z("no_balls")
-    return ladder([(extras == 0, "Disciplined"), (extras <= 2, "Acceptable")], "Poor Discipline")
+def economy_bucket(economy: str = "economy") -> Column:
+    """Economy band; NULL economy is 'Unknown'."""
+    return F.expr(economy_bucket_sql(economy))
+
+
+_EXTRAS = f"{sql_z('wides')} + {sql_z('no_balls')}"
+_BOUNDARIES = f"{sql_z('fours')} + {sql_z('sixes')}"
+
+# Keys, concessions, percentages, hauls and buckets of a bowling row, in output order.
+BOWLING_DERIVED = [
+    "match_id || '_' || bowler_id AS bowler_match_key",
+    "team || '_' || bowler_id AS team_bowler_key",
+    f"cast({_EXTRAS} AS bigint) AS extras_conceded",
+    f"cast({_BOUNDARIES} AS bigint) AS boundaries_conceded",
+    f"cast(4 * {sql_z('fours')} + 6 * {sql_z('sixes')} AS bigint) AS boundary_runs_conceded",
+    f"CASE WHEN balls > 0 THEN {sql_ratio(sql_z('dots'), 'balls', 100)}"
+    " ELSE cast(0 AS double) END AS dot_ball_percentage",
+    f"CASE WHEN balls > 0 THEN {sql_ratio(_BOUNDARIES, 'balls', 100)}"
+    " ELSE cast(0 AS double) END AS boundary_ball_percentage_conceded",
+    # A five-wicket haul sets both flags.
+    f"{sql_flag('wickets >= 5')} AS five_wicket_haul_flag",
+    f"{sql_flag('wickets >= 4')} AS four_plus_wicket_flag",
+    f"{wicket_bucket_sql()} AS wicket_bucket",
+    f"{economy_bucket_sql()} AS economy_bucket",
+    sql_ladder([(f"{_EXTRAS} = 0", "Disciplined"), (f"{_EXTRAS} <= 2", "Acceptable")],
+               "Poor Discipline") + " AS discipline_bucket",
+    f"{sql_flag('team = match_winner')} AS bowler_team_won_flag",
+]
 
 
 def int_bowling_performance(stg_bowling: DataFrame, summary: DataFrame) -> DataFrame:
     """Bowling rows with match context, keys, concessions, percentages and buckets."""
     joined = join_match_context(stg_bowling, summary)
-    return joined.select(
-        "*",
-        *bowling_keys(),
-        *bowling_concessions(),
-        *bowling_ball_percentages(),
-        *bowling_haul_flags(),
-        wicket_bucket().alias("wicket_bucket"),
-        economy_bucket().alias("economy_bucket"),
-        discipline_bucket().alias("discipline_bucket"),
-        flag(F.col("team") == F.col("match_winner")).alias("bowler_team_won_flag"),
-    ).select(*BOWLING_COLUMNS)
+    return joined.selectExpr(*BOWLING_COLUMNS[:23], *BOWLING_DERIVED)
 
 
 # Plain-SQL statement (DuckDB) of the bowling performance, for tests.

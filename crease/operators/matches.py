@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions import sqltext as q
-from crease.functions.columns import concat_or_null, flag, ilike_any, ladder, z
+from crease.functions.columns import sql_flag, sql_ilike, sql_ladder, sql_z
 from crease.operators.staging import STG_ODI_MATCHES_DATA_CTE
 
 # Toss-choice spellings grouped into a decision (compared lower-cased).
@@ -26,66 +26,56 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def match_labels() -> list[Column]:
-    """Display name (NULL if a side is unnamed) and full venue name (NULL parts empty)."""
-    display = concat_or_null("team1_name", F.lit(" vs "), "team2_name")
-    full = F.concat(
-        F.coalesce("venue_stadium", F.lit("")), F.lit(", "),
-        F.coalesce("venue_city", F.lit("")), F.lit(", "),
-        F.coalesce("venue_country", F.lit("")),
-    )
-    return [display.alias("match_display_name"), full.alias("venue_full_name")]
+def toss_decision_group_sql(choice: str = "toss_winner_choice") -> str:
+    c = f"lower({choice})"
+    bat = ", ".join(f"'{v}'" for v in BAT_FIRST_CHOICES)
+    field = ", ".join(f"'{v}'" for v in FIELD_FIRST_CHOICES)
+    return sql_ladder([(f"{c} IN ({bat})", "Bat First"), (f"{c} IN ({field})", "Field First")],
+                      "Unknown")
 
 
-def match_venue_key() -> Column:
-    """Stadium, city and country joined by '_', with placeholders; never NULL."""
-    return F.concat(
-        F.coalesce("venue_stadium", F.lit("Unknown Stadium")), F.lit("_"),
-        F.coalesce("venue_city", F.lit("Unknown City")), F.lit("_"),
-        F.coalesce("venue_country", F.lit("Unknown Country")),
-    ).alias("venue_key")
+def toss_decision_group(choice: str = "toss_winner_choice") -> Column:
+    """'Bat First', 'Field First' or 'Unknown' from the toss choice."""
+    return F.expr(toss_decision_group_sql(choice))
 
 
-def match_winner_loser() -> list[Column]:
-    w, t1, t2 = F.col("match_winner"), F.col("team1_name"), F.col("team2_name")
-    winning = F.when(w == t1, t1).when(w == t2, t2)
-    losing = F.when(w == t1, t2).when(w == t2, t1)
-    return [winning.alias("winning_team"), losing.alias("losing_team")]
-
-
-def match_toss_outcome() -> Column:
-    return flag(F.col("toss_winner") == F.col("match_winner")).alias("toss_winner_won_match_flag")
-
-
-def toss_decision_group(choice: Column | str = "toss_winner_choice") -> Column:
-    c = F.lower(F.col(choice) if isinstance(choice, str) else choice)
-    return ladder([
-        (c.isin(*BAT_FIRST_CHOICES), "Bat First"),
-        (c.isin(*FIELD_FIRST_CHOICES), "Field First"),
-    ], "Unknown")
-
-
-def match_score_comparison() -> list[Column]:
-    r1, r2 = F.col("team1_runs_scored"), F.col("team2_runs_scored")
-    higher = F.when(r1 > r2, F.col("team1_name")).when(r2 > r1, F.col("team2_name"))
-    diff = F.abs(z(r1) - z(r2)).cast("bigint")
-    return [higher.alias("higher_scoring_team"), diff.alias("run_difference")]
-
-
-def match_result_type(text: Column | str = "match_result_text") -> Column:
-    return ladder([
-        (ilike_any(text, "runs"), "Won By Runs"),
-        (ilike_any(text, "wicket"), "Won By Wickets"),
-        (ilike_any(text, "tie"), "Tie"),
-        (ilike_any(text, "no result"), "No Result"),
+def match_result_type_sql(text: str = "match_result_text") -> str:
+    return sql_ladder([
+        (sql_ilike(text, "runs"), "Won By Runs"),
+        (sql_ilike(text, "wicket"), "Won By Wickets"),
+        (sql_ilike(text, "tie"), "Tie"),
+        (sql_ilike(text, "no result"), "No Result"),
     ], "Other")
 
 
-def match_all_out_flags() -> list[Column]:
-    return [
-        flag(F.col("team1_wickets_fell") == 10).alias("team1_all_out_flag"),
-        flag(F.col("team2_wickets_fell") == 10).alias("team2_all_out_flag"),
-    ]
+def match_result_type(text: str = "match_result_text") -> Column:
+    """Result type read from the result text, case-insensitively, first match wins."""
+    return F.expr(match_result_type_sql(text))
+
+
+# Derived columns of the summary, in output order, as SQL text.
+SUMMARY_DERIVED = [
+    # Display name is NULL when a side is unnamed; venue parts default to ''.
+    "team1_name || ' vs ' || team2_name AS match_display_name",
+    "concat(coalesce(venue_stadium, ''), ', ', coalesce(venue_city, ''), ', ', "
+    "coalesce(venue_country, '')) AS venue_full_name",
+    # Never NULL: each missing part has a placeholder.
+    "concat(coalesce(venue_stadium, 'Unknown Stadium'), '_', coalesce(venue_city, 'Unknown City'),"
+    " '_', coalesce(venue_country, 'Unknown Country')) AS venue_key",
+    "CASE WHEN match_winner = team1_name THEN team1_name "
+    "WHEN match_winner = team2_name THEN team2_name END AS winning_team",
+    "CASE WHEN match_winner = team1_name THEN team2_name "
+    "WHEN match_winner = team2_name THEN team1_name END AS losing_team",
+    f"{sql_flag('toss_winner = match_winner')} AS toss_winner_won_match_flag",
+    f"{toss_decision_group_sql()} AS toss_decision_group",
+    "CASE WHEN team1_runs_scored > team2_runs_scored THEN team1_name "
+    "WHEN team2_runs_scored > team1_runs_scored THEN team2_name END AS higher_scoring_team",
+    f"cast(abs({sql_z('team1_runs_scored')} - {sql_z('team2_runs_scored')}) AS bigint) "
+    "AS run_difference",
+    f"{match_result_type_sql()} AS result_type",
+    f"{sql_flag('team1_wickets_fell = 10')} AS team1_all_out_flag",
+    f"{sql_flag('team2_wickets_fell = 10')} AS team2_all_out_flag",
+]
 
 
 def int_match_summary(stg_matches: DataFrame) -> DataFrame:
@@ -94,19 +84,7 @@ def int_match_summary(stg_matches: DataFrame) -> DataFrame:
     A single projection; captains, officials, playing elevens and debutants
     are not carried.
     """
-    base = [c for c in SUMMARY_COLUMNS[:25]]
-    out = stg_matches.select(
-        *base,
-        *match_labels(),
-        match_venue_key(),
-        *match_winner_loser(),
-        match_toss_outcome(),
-        toss_decision_group().alias("toss_decision_group"),
-        *match_score_comparison(),
-        match_result_type().alias("result_type"),
-        *match_all_out_flags(),
-    )
-    return out.select(*SUMMARY_COLUMNS)
+    return stg_matches.selectExpr(*SUMMARY_COLUMNS[:25], *SUMMARY_DERIVED)
 
 
 # Plain-SQL statement (DuckDB) of the match summary, for tests.

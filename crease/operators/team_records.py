@@ -128,7 +128,7 @@ def batting_order(summary: DataFrame) -> DataFrame:
 
 def chase_success_by_target(summary: DataFrame) -> DataFrame:
     rows = batting_order(summary).withColumn(
-        "score_bucket", score_bucket(F.col("first_innings_runs")))
+        "score_bucket", score_bucket("first_innings_runs"))
     out = distinct_counts(rows, ["score_bucket"], "match_id", {
         "matches": None, "chasing_wins": F.col("winning_team") == F.col("chasing_team")})
     return out.select("score_bucket", "matches", "chasing_wins",

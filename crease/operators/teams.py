@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions.columns import concat_or_null, flag, ladder
+from crease.functions.columns import sql_flag, sql_ladder
 
 TEAM_INNINGS_COLUMNS = [
     "match_id", "odi_match_no", "match_name", "series_id", "series_name", "match_date",
@@ -25,70 +25,55 @@ _SHARED = [
 ]
 
 
-def _side(position: int):
+def _side_sql(position: int) -> str:
     own, other = (1, 2) if position == 1 else (2, 1)
-    return F.struct(
-        F.lit(position).cast("bigint").alias("team_position"),
-        F.col(f"team{own}_id").alias("team_id"),
-        F.col(f"team{own}_name").alias("team_name"),
-        F.col(f"team{other}_id").alias("opposition_id"),
-        F.col(f"team{other}_name").alias("opposition_name"),
-        F.col(f"team{own}_runs_scored").alias("runs_scored"),
-        F.col(f"team{own}_wickets_fell").alias("wickets_lost"),
-        F.col(f"team{own}_extras_received").alias("extras_received"),
-        F.col(f"team{other}_runs_scored").alias("runs_conceded"),
-        F.col(f"team{other}_wickets_fell").alias("wickets_taken"),
-        F.col(f"team{other}_extras_received").alias("extras_conceded"),
-    )
+    return (f"named_struct('team_position', cast({position} AS bigint), "
+            f"'team_id', team{own}_id, 'team_name', team{own}_name, "
+            f"'opposition_id', team{other}_id, 'opposition_name', team{other}_name, "
+            f"'runs_scored', team{own}_runs_scored, 'wickets_lost', team{own}_wickets_fell, "
+            f"'extras_received', team{own}_extras_received, "
+            f"'runs_conceded', team{other}_runs_scored, 'wickets_taken', team{other}_wickets_fell, "
+            f"'extras_conceded', team{other}_extras_received)")
 
 
 def unpivot_team_sides(summary: DataFrame) -> DataFrame:
     """Two rows per match in one pass: ``inline`` of a two-element struct array."""
-    return summary.select(*_SHARED, F.inline(F.array(_side(1), _side(2))))
-
-
-def team_outcome_flags():
-    w, t, toss = F.col("match_winner"), F.col("team_name"), F.col("toss_winner")
-    return [
-        concat_or_null("match_id", F.lit("_"), "team_name").alias("team_match_key"),
-        flag(w == t).alias("win_flag"),
-        flag(w.isNotNull() & (w != t)).alias("loss_flag"),
-        flag(toss == t).alias("toss_win_flag"),
-        flag((toss == t) & (w == t)).alias("toss_and_match_win_flag"),
-        flag(F.col("wickets_lost") == 10).alias("all_out_flag"),
-    ]
-
-
-def score_bucket(runs="runs_scored"):
-    r = F.col(runs) if isinstance(runs, str) else runs
-    return ladder([
-        (r >= 350, "350+"), (r >= 300, "300-349"), (r >= 250, "250-299"),
-        (r >= 200, "200-249"), (r >= 150, "150-199"), (r > 0, "Below 150"),
-    ], "Unknown")
+    return summary.selectExpr(*_SHARED, f"inline(array({_side_sql(1)}, {_side_sql(2)}))")
 
 
-def team_stability_bucket():
-    w = F.col("wickets_lost")
-    return ladder([
-        (w <= 3, "Strong Batting"), (w <= 6, "Average Batting"),
-        (w <= 9, "Weak Batting"), (w == 10, "All Out"),
+def score_bucket_sql(runs: str = "runs_scored") -> str:
+    return sql_ladder([
+        (f"{runs} >= 350", "350+"), (f"{runs} >= 300", "300-349"), (f"{runs} >= 250", "250-299"),
+        (f"{runs} >= 200", "200-249"), (f"{runs} >= 150", "150-199"), (f"{runs} > 0", "Below 150"),
     ], "Unknown")
 
 
-def team_scoring_margin():
-    s, c = F.col("runs_scored"), F.col("runs_conceded")
-    result = ladder([(s > c, "Outscored Opposition"), (s < c, "Scored Less Than Opposition")],
-                    "Equal Score")
-    return [result.alias("scoring_result"), (s - c).cast("bigint").alias("team_run_margin")]
+def score_bucket(runs: str = "runs_scored") -> Column:
+    """Score band of a team total; zero and NULL are 'Unknown'."""
+    return F.expr(score_bucket_sql(runs))
+
+
+# Outcome flags, buckets and margin of a side row, in output order, as SQL text.
+TEAM_DERIVED = [
+    "match_id || '_' || team_name AS team_match_key",
+    f"{sql_flag('match_winner = team_name')} AS win_flag",
+    f"{sql_flag('match_winner IS NOT NULL AND match_winner <> team_name')} AS loss_flag",
+    f"{sql_flag('toss_winner = team_name')} AS toss_win_flag",
+    f"{sql_flag('toss_winner = team_name AND match_winner = team_name')} "
+    "AS toss_and_match_win_flag",
+    f"{sql_flag('wickets_lost = 10')} AS all_out_flag",
+    f"{score_bucket_sql()} AS score_bucket",
+    sql_ladder([("wickets_lost <= 3", "Strong Batting"), ("wickets_lost <= 6", "Average Batting"),
+                ("wickets_lost <= 9", "Weak Batting"), ("wickets_lost = 10", "All Out")],
+               "Unknown") + " AS batting_stability_bucket",
+    sql_ladder([("runs_scored > runs_conceded", "Outscored Opposition"),
+                ("runs_scored < runs_conceded", "Scored Less Than Opposition")],
+               "Equal Score") + " AS scoring_result",
+    "cast(runs_scored - runs_conceded AS bigint) AS team_run_margin",
+]
 
 
 def int_team_innings_performance(summary: DataFrame) -> DataFrame:
     """Each match as two side rows with scored/conceded figures, flags and buckets."""
     sides = unpivot_team_sides(summary)
-    return sides.select(
-        "*",
-        *team_outcome_flags(),
-        score_bucket().alias("score_bucket"),
-        team_stability_bucket().alias("batting_stability_bucket"),
-        *team_scoring_margin(),
-    ).select(*TEAM_INNINGS_COLUMNS)
+    return sides.selectExpr(*TEAM_INNINGS_COLUMNS[:27], *TEAM_DERIVED)

@@ -75,7 +75,7 @@ def test_list_items(spark):
 
 def ladder_values(spark, values, ddl, expr):
     df = spark.createDataFrame([(v,) for v in values], f"x {ddl}")
-    return [r["o"] for r in df.select(expr(F.col("x")).alias("o")).collect()]
+    return [r["o"] for r in df.select(expr("x").alias("o")).collect()]
 
 
 def test_runs_bucket_edges(spark):
