@@ -12,7 +12,15 @@ from __future__ import annotations
 from crease.functions import sqltext as q
 from crease.operators.batting import INT_BATTING_PERFORMANCE_CTE
 from crease.operators.bowling import INT_BOWLING_PERFORMANCE_CTE
-from crease.operators.marts_sql import DIM_PLAYER_CTES, INT_TEAM_INNINGS_PERFORMANCE_CTE
+from crease.operators.marts_sql import (
+    DIM_MATCH_SQL,
+    DIM_PLAYER_CTES,
+    DIM_PLAYER_SQL,
+    DIM_TEAM_SQL,
+    DIM_VENUE_SQL,
+    FACT_ODI_PERFORMANCE_SQL,
+    INT_TEAM_INNINGS_PERFORMANCE_CTE,
+)
 from crease.operators.matches import INT_MATCH_SUMMARY_CTE
 from crease.operators.staging import (
     STG_ODI_BATTING_CARD_CTE,
@@ -544,3 +552,44 @@ RESULT_MARGIN_PARSE_SQL = q.with_ctes(*_M, final="""SELECT match_id, match_winne
   END AS margin_unit,
   coalesce(regexp_matches(match_result_text, '(?i)(D/L|DLS)'), false) AS rain_rule
 FROM stg_odi_matches_data""")
+
+
+def _key_check(name: str, dim: str) -> str:
+    return f"""SELECT '{name}' AS key_name,
+  cast((SELECT count(*) FROM fact) as bigint) AS fact_rows,
+  cast((SELECT count(*) FROM fact WHERE {name} IS NULL OR {name} NOT IN (
+        SELECT {name} FROM {dim} WHERE {name} IS NOT NULL)) as bigint) AS unmatched_rows,
+  cast((SELECT count(*) FROM (SELECT {name} FROM {dim} WHERE {name} IS NOT NULL
+        GROUP BY {name} HAVING count(*) > 1)) as bigint) AS duplicate_keys"""
+
+
+STAR_SCHEMA_KEY_CHECK_SQL = (
+    f"WITH fact AS ({FACT_ODI_PERFORMANCE_SQL}),\n"
+    f"dm AS ({DIM_MATCH_SQL}),\ndt AS ({DIM_TEAM_SQL}),\n"
+    f"dp AS ({DIM_PLAYER_SQL}),\ndv AS ({DIM_VENUE_SQL})\n"
+    + "\nUNION ALL\n".join([_key_check("match_key", "dm"), _key_check("team_key_by_name", "dt"),
+                            _key_check("player_key", "dp"), _key_check("venue_key_hash", "dv")]))
+
+
+def _cast_profile(table: str, staged: str, columns) -> str:
+    parts = []
+    for out, src in columns:
+        parts.append(f"""SELECT '{table}' AS table_name, '{src.lower()}' AS column_name,
+  cast(count(*) as bigint) AS total_rows, cast(count(*) - count(r."{src}") as bigint) AS raw_nulls,
+  cast(sum(CASE WHEN r."{src}" IS NOT NULL AND s.{out} IS NULL THEN 1 ELSE 0 END) as bigint)
+    AS lost_values
+FROM {table} r POSITIONAL JOIN {staged} s""")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _validate_raw_casts_sql() -> str:
+    from crease.operators.staging import SPECS
+
+    ctes = (STG_ODI_MATCHES_DATA_CTE, STG_ODI_BATTING_CARD_CTE, STG_ODI_BOWLING_CARD_CTE,
+            STG_ODI_FOW_CARD_CTE, STG_ODI_PARTNERSHIP_CARD_CTE, STG_PLAYERS_INFO_CTE)
+    selects = [_cast_profile(table, staged, [(out, src) for out, src, _ in spec])
+               for staged, (table, spec) in SPECS.items()]
+    return q.with_ctes(*ctes, final="\nUNION ALL\n".join(selects))
+
+
+VALIDATE_RAW_CASTS_SQL = _validate_raw_casts_sql()
