@@ -9,9 +9,6 @@ joins the branches already carry.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from crease.functions.columns import joined_key, md5_hex
 
 # Fact column -> type, in output order (hashed keys first).
 FACT_TYPES = {
@@ -32,28 +29,29 @@ FACT_TYPES = {
     "venue_city": "string", "venue_country": "string", "match_winner": "string",
 }
 FACT_COLUMNS = list(FACT_TYPES)
-_KEYS = FACT_COLUMNS[:5]
 
 _CONTEXT = ["match_id", "match_date", "series_id", "series_name", "venue_key", "venue_city",
             "venue_country", "match_winner"]
 
 
-def _align(df: DataFrame, kind: str, mapping: dict[str, object]) -> DataFrame:
-    """Project one branch onto the fact columns; unmapped ones are typed NULLs."""
+def _align(df: DataFrame, kind: str, mapping: dict[str, str]) -> DataFrame:
+    """Project one branch onto the fact columns; unmapped ones are typed NULLs.
+
+    ``mapping`` gives a SQL expression per fact column; the projection is
+    handed to Spark as text in one call.
+    """
     cols = []
     for name in FACT_COLUMNS[5:]:
-        t = FACT_TYPES[name]
         if name == "performance_type":
-            e = F.lit(kind)
+            e = f"'{kind}'"
         elif name in mapping:
-            src = mapping[name]
-            e = F.col(src) if isinstance(src, str) else src
+            e = mapping[name]
         elif name in _CONTEXT:
-            e = F.col(name)
+            e = name
         else:
-            e = F.lit(None)
-        cols.append(e.cast(t).alias(name))
-    return df.select(*cols)
+            e = "NULL"
+        cols.append(f"cast({e} AS {FACT_TYPES[name]}) AS {name}")
+    return df.selectExpr(*cols)
 
 
 def team_branch(team_innings: DataFrame) -> DataFrame:
@@ -77,7 +75,8 @@ def batting_branch(batting: DataFrame) -> DataFrame:
         "performance_natural_key": "batsman_match_key", "team_name": "team",
         "player_name": "batsman", "runs_scored": "runs", "balls_faced": "balls",
         "win_flag": "batsman_team_won_flag",
-        "loss_flag": F.lit(1) - F.col("batsman_team_won_flag"),
+        # A card row with no match, or a match with no winner, counts as a loss.
+        "loss_flag": "1 - batsman_team_won_flag",
         "performance_bucket": "runs_bucket", "secondary_bucket": "strike_rate_bucket",
     })
     return _align(batting, "BATTING", mapping)
@@ -92,22 +91,22 @@ def bowling_branch(bowling: DataFrame) -> DataFrame:
         "player_name": "bowler_id", "opposition_name": "opposition",
         "wickets_taken": "wickets", "balls_bowled": "balls",
         "win_flag": "bowler_team_won_flag",
-        "loss_flag": F.lit(1) - F.col("bowler_team_won_flag"),
+        "loss_flag": "1 - bowler_team_won_flag",
         "performance_bucket": "wicket_bucket", "secondary_bucket": "economy_bucket",
     })
     return _align(bowling, "BOWLING", mapping)
 
 
-def surrogate_keys():
-    """The five hashed keys of the fact (lower-case hex MD5)."""
-    return [
-        md5_hex(joined_key("match_id", "performance_natural_key", "performance_type"))
-        .alias("performance_key"),
-        md5_hex(F.col("match_id")).alias("match_key"),
-        md5_hex(F.coalesce(F.col("team_name"), F.lit(""))).alias("team_key_by_name"),
-        md5_hex(joined_key("player_name", "team_name")).alias("player_key"),
-        md5_hex(F.coalesce(F.col("venue_key"), F.lit(""))).alias("venue_key_hash"),
-    ]
+# The five hashed keys of the fact (lower-case hex MD5); NULL parts hash as ''
+# except the match key, which stays NULL for a NULL match ID.
+SURROGATE_KEYS = [
+    "md5(concat(coalesce(match_id, ''), '_', coalesce(performance_natural_key, ''), '_', "
+    "coalesce(performance_type, ''))) AS performance_key",
+    "md5(match_id) AS match_key",
+    "md5(coalesce(team_name, '')) AS team_key_by_name",
+    "md5(concat(coalesce(player_name, ''), '_', coalesce(team_name, ''))) AS player_key",
+    "md5(coalesce(venue_key, '')) AS venue_key_hash",
+]
 
 
 def fact_odi_performance(team_innings: DataFrame, batting: DataFrame,
@@ -116,4 +115,4 @@ def fact_odi_performance(team_innings: DataFrame, batting: DataFrame,
     stacked = (team_branch(team_innings)
                .unionByName(batting_branch(batting))
                .unionByName(bowling_branch(bowling)))
-    return stacked.select(*surrogate_keys(), *FACT_COLUMNS[5:])
+    return stacked.selectExpr(*SURROGATE_KEYS, *FACT_COLUMNS[5:])
