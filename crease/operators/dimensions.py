@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions.columns import joined_key, ladder, md5_hex, ratio, typed_null, z
+from crease.functions.columns import md5_hex, ratio, sql_ladder, sql_ratio, sql_z, z
 
 DIM_MATCH_COLUMNS = [
     "match_key", "match_id", "odi_match_no", "match_name", "match_display_name", "series_id",
@@ -220,49 +220,49 @@ def dim_player(batting: DataFrame, bowling: DataFrame) -> DataFrame:
     scanned and aggregated once.  A player whose team is NULL stays in the
     roster with zero totals and NULL bests and rates.
     """
-    bat = batting_career(batting).select(
-        "player_name", "team_name", F.lit(1).alias("is_bat"), F.lit(0).alias("is_bowl"),
-        *[F.col(c).cast(t).alias(c) for c, t in _BAT_STATS.items()],
-        *[typed_null(t).alias(c) for c, t in _BOWL_STATS.items()],
-    )
-    bowl = bowling_career(bowling).select(
-        "player_name", "team_name", F.lit(0).alias("is_bat"), F.lit(1).alias("is_bowl"),
-        *[typed_null(t).alias(c) for c, t in _BAT_STATS.items()],
-        *[F.col(c).cast(t).alias(c) for c, t in _BOWL_STATS.items()],
-    )
+    bat = batting_career(batting).selectExpr(
+        "player_name", "team_name", "1 AS is_bat", "0 AS is_bowl",
+        *[f"cast({c} AS {t}) AS {c}" for c, t in _BAT_STATS.items()],
+        *[f"cast(NULL AS {t}) AS {c}" for c, t in _BOWL_STATS.items()])
+    bowl = bowling_career(bowling).selectExpr(
+        "player_name", "team_name", "0 AS is_bat", "1 AS is_bowl",
+        *[f"cast(NULL AS {t}) AS {c}" for c, t in _BAT_STATS.items()],
+        *[f"cast({c} AS {t}) AS {c}" for c, t in _BOWL_STATS.items()])
     # Each (player, team) has at most one row per side, so max() picks it.
     merged = bat.unionByName(bowl).groupBy("player_name", "team_name").agg(
-        F.max("is_bat").cast("bigint").alias("has_batting_record"),
-        F.max("is_bowl").cast("bigint").alias("has_bowling_record"),
-        *[F.max(c).alias(c) for c in [*_BAT_STATS, *_BOWL_STATS]],
-    )
-    team_known = F.col("team_name").isNotNull()
+        F.expr("cast(max(is_bat) AS bigint) AS has_batting_record"),
+        F.expr("cast(max(is_bowl) AS bigint) AS has_bowling_record"),
+        *[F.expr(f"max({c}) AS {c}") for c in [*_BAT_STATS, *_BOWL_STATS]])
 
-    def stat(c):
-        return F.when(team_known, F.col(c))
+    def stat(c: str) -> str:
+        # Totals attach only to players with a known team.
+        return f"CASE WHEN team_name IS NOT NULL THEN {c} END"
 
-    role = ladder([
-        ((F.col("has_batting_record") == 1) & (F.col("has_bowling_record") == 1), "All-rounder"),
-        (F.col("has_batting_record") == 1, "Batter"),
-        (F.col("has_bowling_record") == 1, "Bowler"),
+    def total(c: str) -> str:
+        return f"cast({sql_z(stat(c))} AS bigint) AS {c}"
+
+    role = sql_ladder([
+        ("has_batting_record = 1 AND has_bowling_record = 1", "All-rounder"),
+        ("has_batting_record = 1", "Batter"),
+        ("has_bowling_record = 1", "Bowler"),
     ], "Unknown")
-    out = merged.select(
-        md5_hex(joined_key("player_name", "team_name")).alias("player_key"),
-        "player_name", "team_name", role.alias("player_role_group"),
+    return merged.selectExpr(
+        "md5(concat(coalesce(player_name, ''), '_', coalesce(team_name, ''))) AS player_key",
+        "player_name", "team_name", f"{role} AS player_role_group",
         "has_batting_record", "has_bowling_record",
-        *[z(stat(c)).cast("bigint").alias(c) for c in
-          ["batting_matches", "total_runs", "total_balls_faced", "total_fours", "total_sixes",
-           "total_hundreds", "total_fifties", "total_ducks"]],
-        stat("highest_score").alias("highest_score"),
-        ratio(z(stat("total_runs")), stat("total_dismissals"), 1).alias("batting_average"),
-        ratio(z(stat("total_runs")), stat("total_balls_faced"), 100).alias("career_strike_rate"),
-        *[z(stat(c)).cast("bigint").alias(c) for c in
-          ["bowling_matches", "total_wickets", "total_runs_conceded", "total_balls_bowled",
-           "total_dot_balls", "total_maidens", "total_five_wicket_hauls"]],
-        stat("best_wickets_in_match").alias("best_wickets_in_match"),
-        ratio(z(stat("total_runs_conceded")), stat("total_wickets"), 1).alias("bowling_average"),
-        ratio(z(stat("total_runs_conceded")), stat("total_balls_bowled"), 6)
-        .alias("career_economy_rate"),
-        ratio(z(stat("total_balls_bowled")), stat("total_wickets"), 1).alias("bowling_strike_rate"),
-    )
-    return out.select(*DIM_PLAYER_COLUMNS)
+        *[total(c) for c in ["batting_matches", "total_runs", "total_balls_faced", "total_fours",
+                             "total_sixes", "total_hundreds", "total_fifties", "total_ducks"]],
+        f"{stat('highest_score')} AS highest_score",
+        f"{sql_ratio(sql_z(stat('total_runs')), stat('total_dismissals'))} AS batting_average",
+        f"{sql_ratio(sql_z(stat('total_runs')), stat('total_balls_faced'), 100)} "
+        "AS career_strike_rate",
+        *[total(c) for c in ["bowling_matches", "total_wickets", "total_runs_conceded",
+                             "total_balls_bowled", "total_dot_balls", "total_maidens",
+                             "total_five_wicket_hauls"]],
+        f"{stat('best_wickets_in_match')} AS best_wickets_in_match",
+        f"{sql_ratio(sql_z(stat('total_runs_conceded')), stat('total_wickets'))} "
+        "AS bowling_average",
+        f"{sql_ratio(sql_z(stat('total_runs_conceded')), stat('total_balls_bowled'), 6)} "
+        "AS career_economy_rate",
+        f"{sql_ratio(sql_z(stat('total_balls_bowled')), stat('total_wickets'))} "
+        "AS bowling_strike_rate")
