@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 from crease.plans.publish import new_run_id, publish_table
 
-# Cell values read as missing (the default missing-value markers of the pandas
-# CSV reader the files were first loaded with); the empty cell is missing too.
+# Cell values read as missing: the markers spreadsheet and dataframe exports
+# write for missing values (the default set of the pandas CSV reader), plus the
+# empty cell.
 MISSING_TOKENS = [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
