@@ -63,20 +63,6 @@ def md5_hex(c: Column) -> Column:
     return F.md5(c.cast("string"))
 
 
-def joined_key(*parts: Column | str, sep: str = "_") -> Column:
-    """Parts joined by ``sep`` with NULL parts written as the empty string."""
-    pieces: list[Column] = []
-    for i, p in enumerate(parts):
-        if i:
-            pieces.append(F.lit(sep))
-        pieces.append(F.coalesce(col(p).cast("string"), F.lit("")))
-    return F.concat(*pieces)
-
-
-def typed_null(dtype: str) -> Column:
-    return F.lit(None).cast(dtype)
-
-
 def year_of(c: Column | str) -> Column:
     return F.year(col(c)).cast("bigint")
 
