@@ -49,21 +49,20 @@ DIM_PLAYER_COLUMNS = [
 ]
 
 
-def date_parts(date_col: str = "match_date"):
-    d = F.col(date_col)
-    return [
-        F.year(d).cast("bigint").alias("match_year"),
-        F.month(d).cast("bigint").alias("match_month"),
-        F.quarter(d).cast("bigint").alias("match_quarter"),
-        F.dayname(d).alias("match_day_name"),
-    ]
+# Calendar parts of the match date; all NULL for an undated match.
+DATE_PARTS = [
+    "cast(year(match_date) AS bigint) AS match_year",
+    "cast(month(match_date) AS bigint) AS match_month",
+    "cast(quarter(match_date) AS bigint) AS match_quarter",
+    "dayname(match_date) AS match_day_name",
+]
 
 
 def dim_match(summary: DataFrame) -> DataFrame:
     """Match summary with a hashed key and calendar parts; one projection."""
-    return summary.select(
-        "*", md5_hex(F.col("match_id")).alias("match_key"), *date_parts()
-    ).select(*DIM_MATCH_COLUMNS)
+    derived = {"match_key": "md5(match_id) AS match_key",
+               **{e.rsplit(" AS ", 1)[1]: e for e in DATE_PARTS}}
+    return summary.selectExpr(*[derived.get(c, c) for c in DIM_MATCH_COLUMNS])
 
 
 # ---------------------------------------------------------------------------
@@ -110,17 +109,16 @@ def dim_team(team_innings: DataFrame) -> DataFrame:
     j = pairs.join(stats, on="team_name", how="left")
     counts = ["total_matches_played", "total_wins", "total_losses", "total_toss_wins",
               "total_toss_and_match_wins"]
-    return j.select(
-        md5_hex(F.coalesce("team_id", "team_name")).alias("team_key"),
-        md5_hex(F.coalesce(F.col("team_name"), F.lit(""))).alias("team_key_by_name"),
+    return j.selectExpr(
+        "md5(coalesce(team_id, team_name)) AS team_key",
+        "md5(coalesce(team_name, '')) AS team_key_by_name",
         "team_id", "team_name",
-        *[z(c).cast("bigint").alias(c) for c in counts],
-        ratio(z("total_wins"), "total_matches_played", 100).alias("win_percentage"),
-        ratio(z("total_toss_and_match_wins"), "total_toss_wins", 100)
-        .alias("toss_to_match_win_percentage"),
+        *[f"cast({sql_z(c)} AS bigint) AS {c}" for c in counts],
+        f"{sql_ratio(sql_z('total_wins'), 'total_matches_played', 100)} AS win_percentage",
+        f"{sql_ratio(sql_z('total_toss_and_match_wins'), 'total_toss_wins', 100)} "
+        "AS toss_to_match_win_percentage",
         "avg_runs_scored", "avg_wickets_lost", "avg_runs_conceded", "avg_wickets_taken",
-        "highest_team_score", "lowest_team_score",
-    ).select(*DIM_TEAM_COLUMNS)
+        "highest_team_score", "lowest_team_score")
 
 
 # ---------------------------------------------------------------------------
