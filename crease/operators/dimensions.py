@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions.columns import md5_hex, ratio, sql_ladder, sql_ratio, sql_z, z
+from crease.functions.columns import ratio, sql_ladder, sql_ratio, sql_z, z
 
 DIM_MATCH_COLUMNS = [
     "match_key", "match_id", "odi_match_no", "match_name", "match_display_name", "series_id",
@@ -147,17 +147,16 @@ def dim_venue(summary: DataFrame) -> DataFrame:
         F.count_if(F.col("toss_winner_won_match_flag") == 1).alias("toss_winner_match_wins"),
     )
     hosted = "total_matches_hosted"
-    return agg.select(
-        md5_hex(F.col("venue_key")).alias("venue_key_hash"),
+    return agg.selectExpr(
+        "md5(venue_key) AS venue_key_hash",
         "venue_key", "venue_full_name", "venue_stadium", "venue_city", "venue_country",
-        F.col(hosted).cast("bigint").alias(hosted),
+        f"cast({hosted} AS bigint) AS {hosted}",
         "avg_total_match_runs", "avg_team1_score", "avg_team2_score", "highest_innings_score",
-        F.col("matches_won_by_runs").cast("bigint").alias("matches_won_by_runs"),
-        F.col("matches_won_by_wickets").cast("bigint").alias("matches_won_by_wickets"),
-        ratio("matches_won_by_runs", hosted, 100).alias("bat_first_win_percentage"),
-        ratio("matches_won_by_wickets", hosted, 100).alias("chasing_win_percentage"),
-        ratio("toss_winner_match_wins", hosted, 100).alias("toss_winner_win_percentage"),
-    )
+        "cast(matches_won_by_runs AS bigint) AS matches_won_by_runs",
+        "cast(matches_won_by_wickets AS bigint) AS matches_won_by_wickets",
+        f"{sql_ratio('matches_won_by_runs', hosted, 100)} AS bat_first_win_percentage",
+        f"{sql_ratio('matches_won_by_wickets', hosted, 100)} AS chasing_win_percentage",
+        f"{sql_ratio('toss_winner_match_wins', hosted, 100)} AS toss_winner_win_percentage")
 
 
 # ---------------------------------------------------------------------------
