@@ -23,9 +23,12 @@ ANSWER = "block int, bucket int, hits binary"
 
 
 def blocks_for(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
-    """Number of blocks: by the text's bytes, and enough to occupy every partition."""
+    """Number of blocks and of buckets: by the text's bytes, and one for each partition at least.
+
+    Their product bounds the messages, so more of them would only make these smaller.
+    """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(4 * shuffle_partitions(docs.sparkSession), total // block_bytes + 1)
+    return max(shuffle_partitions(docs.sparkSession), total // block_bytes + 1)
 
 
 def in_blocks(docs: DataFrame, blocks: int) -> DataFrame:
