@@ -27,9 +27,10 @@ def components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     # Larger node first; a node that only has a loop stays out until the end.
-    edges = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).dropna()
+    # Written first, since whatever makes the edges would otherwise run twice.
+    edges = stored(edges.dropna().select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "edges")
     loops = edges.where("a = b").select("a").distinct()
-    edges = stored(edges.where("a > b").distinct(), "edges")
+    edges = edges.where("a > b")
     before = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

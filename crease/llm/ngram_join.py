@@ -236,7 +236,7 @@ def linked_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     maybe = (tiled.withColumn("tile", F.pmod(F.xxhash64("band", "key", "part"), F.lit(tiles)))
              .groupBy("tile").applyInArrow(lambda t: _near_pairs(t, percent), EDGES))
     groups = stored(components(maybe), "near-groups")
-    members = near.select("set_id", "shingles").join(groups, F.col("set_id") == F.col("node")).drop("node")
+    members = stored(near.select("set_id", "shingles").join(groups, F.col("set_id") == F.col("node")).drop("node"), "members")
     tiled = _in_tiles(members, ["component"], "sum(length(shingles) div 8)", TILE_SHINGLES)
     sure = (tiled.withColumn("tile", F.pmod(F.xxhash64("component", "part"), F.lit(tiles)))
             .groupBy("tile").applyInArrow(lambda t: _exact_pairs(t, percent), EDGES))
