@@ -45,12 +45,14 @@ def ladder(rules: Sequence[tuple[Column, str]], default: str | None) -> Column:
 def ratio(n: Column | str, d: Column | str, k: int = 1) -> Column:
     """``n * k / d`` rounded half up to two places; NULL for a zero or NULL ``d``.
 
-    The quotient is computed on exact decimals and rounded once, so a value
-    such as 23 * 100 / 160 = 14.375 rounds to 14.38 rather than to the
-    binary-double neighbour 14.37.
+    The hundredths come from one whole-number division, so that nothing is
+    rounded on the way: 23 * 100 / 160 = 14.375 is 14.38, and 100 / 20001 is 0.0.
+    A half goes away from zero.
     """
-    num = (col(n).cast(_EXACT) * F.lit(k).cast(_EXACT))
-    return F.round(F.try_divide(num, col(d).cast(_EXACT)), 2).cast("double")
+    num, den = col(n).cast(_EXACT) * F.lit(k).cast(_EXACT), col(d).cast(_EXACT)
+    size = F.nullif(F.abs(den), F.lit(0).cast(_EXACT))
+    hundredths = F.call_function("div", F.abs(num) * 200 + size, size * 2)
+    return F.when((num < 0) == (den < 0), hundredths).otherwise(-hundredths) / F.lit(100.0)
 
 
 def ilike_any(c: Column | str, word: str) -> Column:
@@ -86,9 +88,11 @@ def sql_ladder(rules: Sequence[tuple[str, str]], default: str | None) -> str:
 
 
 def sql_ratio(n: str, d: str, k: int = 1) -> str:
-    """``n * k / d`` on exact decimals, rounded half up to two places."""
-    return (f"cast(round(try_divide(cast({n} AS {_EXACT}) * cast({k} AS {_EXACT}), "
-            f"cast({d} AS {_EXACT})), 2) AS double)")
+    """``n * k / d`` rounded half up to two places, as :func:`ratio` does it."""
+    num, den = f"(cast({n} AS {_EXACT}) * {k})", f"cast({d} AS {_EXACT})"
+    size = f"nullif(abs({den}), 0)"
+    hundredths = f"((abs({num}) * 200 + {size}) div ({size} * 2))"
+    return f"(CASE WHEN ({num} < 0) = ({den} < 0) THEN {hundredths} ELSE -{hundredths} END / 100.0D)"
 
 
 def sql_ilike(c: str, word: str) -> str:

@@ -41,4 +41,4 @@ def flag(cond: str) -> str:
 
 
 def with_ctes(*ctes: str, final: str) -> str:
-    return "WITH " + ",\n".join(ctes) + "\n" + final
+    return ("WITH " + ",\n".join(ctes) + "\n" if ctes else "") + final

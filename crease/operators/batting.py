@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions import sqltext as q
 from crease.functions.columns import sql_flag, sql_ilike, sql_ladder, sql_ratio, sql_z
-from crease.operators.matches import INT_MATCH_SUMMARY_CTE
-from crease.operators.staging import STG_ODI_BATTING_CARD_CTE, STG_ODI_MATCHES_DATA_CTE
 
 # Columns a card row takes from the match summary.
 MATCH_CONTEXT = [
@@ -108,49 +105,3 @@ def int_batting_performance(stg_batting: DataFrame, summary: DataFrame) -> DataF
     """Batting rows with match context, keys, boundaries, milestones and buckets."""
     joined = join_match_context(stg_batting, summary)
     return joined.selectExpr(*BATTING_COLUMNS[:20], *BATTING_DERIVED)
-
-
-# Plain-SQL statement (DuckDB) of the batting performance, for tests.
-INT_BATTING_PERFORMANCE_CTE = f"""int_batting_performance AS (
-  SELECT
-    b.match_id, b.innings, b.team, b.batsman,
-    m.series_id, m.series_name, m.match_date, m.venue_key, m.venue_city, m.venue_country,
-    m.match_winner,
-    b.runs, b.balls, b.fours, b.sixes, b.strike_rate, b.is_out, b.wicket_type, b.bowler,
-    b.fielders,
-    b.match_id || '_' || b.batsman AS batsman_match_key,
-    b.team || '_' || b.batsman AS team_batsman_key,
-    4 * coalesce(b.fours, 0) AS runs_from_fours,
-    6 * coalesce(b.sixes, 0) AS runs_from_sixes,
-    coalesce(b.fours, 0) + coalesce(b.sixes, 0) AS total_boundaries,
-    4 * coalesce(b.fours, 0) + 6 * coalesce(b.sixes, 0) AS boundary_runs,
-    coalesce(b.runs, 0) - (4 * coalesce(b.fours, 0) + 6 * coalesce(b.sixes, 0))
-      AS non_boundary_runs,
-    CASE WHEN b.balls > 0
-         THEN {q.ratio('coalesce(b.fours, 0) + coalesce(b.sixes, 0)', 'b.balls', 100)}
-         ELSE 0.0 END AS boundary_ball_percentage,
-    {q.flag('b.runs >= 100')} AS hundred_flag,
-    {q.flag('b.runs >= 50 AND b.runs < 100')} AS fifty_flag,
-    {q.flag('b.runs = 0')} AS duck_flag,
-    CASE WHEN b.runs >= 100 THEN '100+' WHEN b.runs >= 50 THEN '50-99'
-         WHEN b.runs >= 30 THEN '30-49' WHEN b.runs >= 10 THEN '10-29'
-         WHEN b.runs > 0 THEN '1-9' WHEN b.runs = 0 THEN 'Duck' ELSE 'Unknown' END AS runs_bucket,
-    CASE WHEN b.strike_rate >= 150 THEN 'Explosive' WHEN b.strike_rate >= 100 THEN 'Fast'
-         WHEN b.strike_rate >= 70 THEN 'Moderate' WHEN b.strike_rate > 0 THEN 'Slow'
-         ELSE 'No Score' END AS strike_rate_bucket,
-    CASE WHEN NOT b.is_out THEN 'Not Out'
-         WHEN b.wicket_type ILIKE '%caught%' THEN 'Caught'
-         WHEN b.wicket_type ILIKE '%bowled%' THEN 'Bowled'
-         WHEN b.wicket_type ILIKE '%lbw%' THEN 'LBW'
-         WHEN b.wicket_type ILIKE '%run out%' THEN 'Run Out'
-         WHEN b.wicket_type ILIKE '%stumped%' THEN 'Stumped'
-         WHEN b.wicket_type IS NULL THEN 'Unknown'
-         ELSE 'Other' END AS dismissal_group,
-    {q.flag('b.team = m.match_winner')} AS batsman_team_won_flag
-  FROM stg_odi_batting_card b
-  LEFT JOIN int_match_summary m ON b.match_id = m.match_id
-)"""
-
-INT_BATTING_PERFORMANCE_SQL = q.with_ctes(
-    STG_ODI_MATCHES_DATA_CTE, INT_MATCH_SUMMARY_CTE, STG_ODI_BATTING_CARD_CTE,
-    INT_BATTING_PERFORMANCE_CTE, final="SELECT * FROM int_batting_performance")

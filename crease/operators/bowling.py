@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions import sqltext as q
 from crease.functions.columns import sql_flag, sql_ladder, sql_ratio, sql_z
-from crease.operators.matches import INT_MATCH_SUMMARY_CTE
-from crease.operators.staging import STG_ODI_BOWLING_CARD_CTE, STG_ODI_MATCHES_DATA_CTE
 from crease.operators.batting import MATCH_CONTEXT, join_match_context
 
 BOWLING_COLUMNS = [
@@ -75,42 +72,3 @@ def int_bowling_performance(stg_bowling: DataFrame, summary: DataFrame) -> DataF
     """Bowling rows with match context, keys, concessions, percentages and buckets."""
     joined = join_match_context(stg_bowling, summary)
     return joined.selectExpr(*BOWLING_COLUMNS[:23], *BOWLING_DERIVED)
-
-
-# Plain-SQL statement (DuckDB) of the bowling performance, for tests.
-INT_BOWLING_PERFORMANCE_CTE = f"""int_bowling_performance AS (
-  SELECT
-    w.match_id, w.innings, w.team, w.opposition, w.bowler_id,
-    m.series_id, m.series_name, m.match_date, m.venue_key, m.venue_city, m.venue_country,
-    m.match_winner,
-    w.overs, w.balls, w.maidens, w.runs_conceded, w.wickets, w.economy, w.dots, w.fours,
-    w.sixes, w.wides, w.no_balls,
-    w.match_id || '_' || w.bowler_id AS bowler_match_key,
-    w.team || '_' || w.bowler_id AS team_bowler_key,
-    coalesce(w.wides, 0) + coalesce(w.no_balls, 0) AS extras_conceded,
-    coalesce(w.fours, 0) + coalesce(w.sixes, 0) AS boundaries_conceded,
-    4 * coalesce(w.fours, 0) + 6 * coalesce(w.sixes, 0) AS boundary_runs_conceded,
-    CASE WHEN w.balls > 0 THEN {q.ratio('coalesce(w.dots, 0)', 'w.balls', 100)}
-         ELSE 0.0 END AS dot_ball_percentage,
-    CASE WHEN w.balls > 0
-         THEN {q.ratio('coalesce(w.fours, 0) + coalesce(w.sixes, 0)', 'w.balls', 100)}
-         ELSE 0.0 END AS boundary_ball_percentage_conceded,
-    {q.flag('w.wickets >= 5')} AS five_wicket_haul_flag,
-    {q.flag('w.wickets >= 4')} AS four_plus_wicket_flag,
-    CASE WHEN w.wickets >= 5 THEN '5+ wickets' WHEN w.wickets = 4 THEN '4 wickets'
-         WHEN w.wickets = 3 THEN '3 wickets' WHEN w.wickets = 2 THEN '2 wickets'
-         WHEN w.wickets = 1 THEN '1 wicket' ELSE 'No wicket' END AS wicket_bucket,
-    CASE WHEN w.economy <= 3 THEN 'Excellent' WHEN w.economy <= 5 THEN 'Good'
-         WHEN w.economy <= 7 THEN 'Average' WHEN w.economy > 7 THEN 'Expensive'
-         ELSE 'Unknown' END AS economy_bucket,
-    CASE WHEN coalesce(w.wides, 0) + coalesce(w.no_balls, 0) = 0 THEN 'Disciplined'
-         WHEN coalesce(w.wides, 0) + coalesce(w.no_balls, 0) <= 2 THEN 'Acceptable'
-         ELSE 'Poor Discipline' END AS discipline_bucket,
-    {q.flag('w.team = m.match_winner')} AS bowler_team_won_flag
-  FROM stg_odi_bowling_card w
-  LEFT JOIN int_match_summary m ON w.match_id = m.match_id
-)"""
-
-INT_BOWLING_PERFORMANCE_SQL = q.with_ctes(
-    STG_ODI_MATCHES_DATA_CTE, INT_MATCH_SUMMARY_CTE, STG_ODI_BOWLING_CARD_CTE,
-    INT_BOWLING_PERFORMANCE_CTE, final="SELECT * FROM int_bowling_performance")

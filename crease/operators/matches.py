@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions import sqltext as q
 from crease.functions.columns import sql_flag, sql_ilike, sql_ladder, sql_z
-from crease.operators.staging import STG_ODI_MATCHES_DATA_CTE
 
 # Toss-choice spellings grouped into a decision (compared lower-cased).
 BAT_FIRST_CHOICES = ("bat", "bat first", "batting")
@@ -85,45 +83,3 @@ def int_match_summary(stg_matches: DataFrame) -> DataFrame:
     are not carried.
     """
     return stg_matches.selectExpr(*SUMMARY_COLUMNS[:25], *SUMMARY_DERIVED)
-
-
-# Plain-SQL statement (DuckDB) of the match summary, for tests.
-INT_MATCH_SUMMARY_CTE = f"""int_match_summary AS (
-  SELECT
-    match_id, odi_match_no, match_name, series_id, series_name, match_date, match_format,
-    team1_id, team1_name, team2_id, team2_name,
-    team1_runs_scored, team1_wickets_fell, team1_extras_received,
-    team2_runs_scored, team2_wickets_fell, team2_extras_received,
-    venue_stadium, venue_city, venue_country, toss_winner, toss_winner_choice,
-    match_winner, match_result_text, player_of_match,
-    team1_name || ' vs ' || team2_name AS match_display_name,
-    coalesce(venue_stadium, '') || ', ' || coalesce(venue_city, '') || ', '
-      || coalesce(venue_country, '') AS venue_full_name,
-    coalesce(venue_stadium, 'Unknown Stadium') || '_' || coalesce(venue_city, 'Unknown City')
-      || '_' || coalesce(venue_country, 'Unknown Country') AS venue_key,
-    CASE WHEN match_winner = team1_name THEN team1_name
-         WHEN match_winner = team2_name THEN team2_name END AS winning_team,
-    CASE WHEN match_winner = team1_name THEN team2_name
-         WHEN match_winner = team2_name THEN team1_name END AS losing_team,
-    {q.flag('toss_winner = match_winner')} AS toss_winner_won_match_flag,
-    CASE WHEN lower(toss_winner_choice) IN ('bat', 'bat first', 'batting') THEN 'Bat First'
-         WHEN lower(toss_winner_choice) IN ('field', 'bowl', 'field first', 'bowling')
-           THEN 'Field First'
-         ELSE 'Unknown' END AS toss_decision_group,
-    CASE WHEN team1_runs_scored > team2_runs_scored THEN team1_name
-         WHEN team2_runs_scored > team1_runs_scored THEN team2_name END AS higher_scoring_team,
-    cast(abs(coalesce(team1_runs_scored, 0) - coalesce(team2_runs_scored, 0)) as bigint)
-      AS run_difference,
-    CASE WHEN match_result_text ILIKE '%runs%' THEN 'Won By Runs'
-         WHEN match_result_text ILIKE '%wicket%' THEN 'Won By Wickets'
-         WHEN match_result_text ILIKE '%tie%' THEN 'Tie'
-         WHEN match_result_text ILIKE '%no result%' THEN 'No Result'
-         ELSE 'Other' END AS result_type,
-    {q.flag('team1_wickets_fell = 10')} AS team1_all_out_flag,
-    {q.flag('team2_wickets_fell = 10')} AS team2_all_out_flag
-  FROM stg_odi_matches_data
-)"""
-
-
-INT_MATCH_SUMMARY_SQL = q.with_ctes(STG_ODI_MATCHES_DATA_CTE, INT_MATCH_SUMMARY_CTE,
-                                    final="SELECT * FROM int_match_summary")

@@ -1,7 +1,8 @@
 """Plain-SQL statements (DuckDB) of the record, profile and quality reports.
 
-Each statement restates a report's rules directly over the raw tables in the
-plainest shape (``count(DISTINCT ...)``, window ``rank``, joins), independent
+Each statement restates a report's rules directly over the raw tables, or over
+the stored intermediate tables and dimensions where the report starts there, in
+the plainest shape (``count(DISTINCT ...)``, window ``rank``, joins), independent
 of the two-stage aggregations and bounded windows the Spark code uses.  Tests
 run both and compare the rows.  Approximate reports have no statement: their
 result is only defined within a tolerance.
@@ -10,18 +11,6 @@ result is only defined within a tolerance.
 from __future__ import annotations
 
 from crease.functions import sqltext as q
-from crease.operators.batting import INT_BATTING_PERFORMANCE_CTE
-from crease.operators.bowling import INT_BOWLING_PERFORMANCE_CTE
-from crease.operators.marts_sql import (
-    DIM_MATCH_SQL,
-    DIM_PLAYER_CTES,
-    DIM_PLAYER_SQL,
-    DIM_TEAM_SQL,
-    DIM_VENUE_SQL,
-    FACT_ODI_PERFORMANCE_SQL,
-    INT_TEAM_INNINGS_PERFORMANCE_CTE,
-)
-from crease.operators.matches import INT_MATCH_SUMMARY_CTE
 from crease.operators.staging import (
     STG_ODI_BATTING_CARD_CTE,
     STG_ODI_BOWLING_CARD_CTE,
@@ -32,12 +21,6 @@ from crease.operators.staging import (
 )
 
 _M = (STG_ODI_MATCHES_DATA_CTE,)
-_S = _M + (INT_MATCH_SUMMARY_CTE,)
-_T = _S + (INT_TEAM_INNINGS_PERFORMANCE_CTE,)
-_B = _S + (STG_ODI_BATTING_CARD_CTE, INT_BATTING_PERFORMANCE_CTE)
-_W = _S + (STG_ODI_BOWLING_CARD_CTE, INT_BOWLING_PERFORMANCE_CTE)
-_BW = _S + (STG_ODI_BATTING_CARD_CTE, INT_BATTING_PERFORMANCE_CTE,
-            STG_ODI_BOWLING_CARD_CTE, INT_BOWLING_PERFORMANCE_CTE)
 
 
 def _items(x: str) -> str:
@@ -46,7 +29,7 @@ def _items(x: str) -> str:
             f"'[\\[\\]]', '', 'g'), ','), lambda s: trim(s, ' ')), lambda s: s <> '')")
 
 
-HEAD_TO_HEAD_RECORDS_SQL = q.with_ctes(*_T, """pair_match AS (
+HEAD_TO_HEAD_RECORDS_SQL = q.with_ctes("""pair_match AS (
   SELECT team_name, opposition_name, match_id, max(win_flag) AS w, max(loss_flag) AS l
   FROM int_team_innings_performance
   WHERE team_name IS NOT NULL AND opposition_name IS NOT NULL
@@ -65,14 +48,14 @@ HEAD_TO_HEAD_RECORDS_SQL = q.with_ctes(*_T, """pair_match AS (
   {q.ratio('a.wins', 'a.matches', 100)} AS win_percentage
 FROM agg a""")
 
-TEAM_SEASON_RECORDS_SQL = q.with_ctes(*_T, final=f"""SELECT team_name,
+TEAM_SEASON_RECORDS_SQL = q.with_ctes(final=f"""SELECT team_name,
   cast(year(match_date) as bigint) AS match_year, cast(count(DISTINCT match_id) as bigint) AS matches,
   cast(sum(win_flag) as bigint) AS wins, cast(sum(loss_flag) as bigint) AS losses,
   {q.ratio('sum(win_flag)', 'count(DISTINCT match_id)', 100)} AS win_percentage
 FROM int_team_innings_performance WHERE team_name IS NOT NULL
 GROUP BY team_name, year(match_date)""")
 
-SERIES_RESULTS_SQL = q.with_ctes(*_S, """s AS (
+SERIES_RESULTS_SQL = q.with_ctes("""s AS (
   SELECT series_id, max(series_name) AS series_name, min(match_date) AS first_date,
     max(match_date) AS last_date, count(DISTINCT match_id) AS matches,
     count(DISTINCT CASE WHEN winning_team IS NOT NULL THEN match_id END) AS decided
@@ -92,7 +75,7 @@ SERIES_RESULTS_SQL = q.with_ctes(*_S, """s AS (
   CASE WHEN l.n = 1 AND l.top > 0 THEN l.team END AS leader, cast(coalesce(l.top, 0) as bigint) AS leader_wins
 FROM s LEFT JOIN leaders l ON s.series_id = l.series_id""")
 
-VENUE_TOSS_EFFECT_SQL = q.with_ctes(*_S, final=f"""SELECT venue_key, toss_decision_group,
+VENUE_TOSS_EFFECT_SQL = q.with_ctes(final=f"""SELECT venue_key, toss_decision_group,
   cast(count(DISTINCT match_id) as bigint) AS matches,
   cast(count(DISTINCT CASE WHEN toss_winner_won_match_flag = 1 THEN match_id END) as bigint)
     AS toss_winner_wins,
@@ -100,7 +83,7 @@ VENUE_TOSS_EFFECT_SQL = q.with_ctes(*_S, final=f"""SELECT venue_key, toss_decisi
            'count(DISTINCT match_id)', 100)} AS toss_winner_win_percentage
 FROM int_match_summary GROUP BY venue_key, toss_decision_group""")
 
-TOSS_DECISION_TRENDS_SQL = q.with_ctes(*_S, final=f"""SELECT
+TOSS_DECISION_TRENDS_SQL = q.with_ctes(final=f"""SELECT
   cast(year(match_date) as bigint) AS match_year, cast(count(DISTINCT match_id) as bigint) AS matches,
   {q.ratio("count(DISTINCT CASE WHEN toss_decision_group = 'Bat First' THEN match_id END)",
            'count(DISTINCT match_id)', 100)} AS bat_first_share,
@@ -110,7 +93,7 @@ TOSS_DECISION_TRENDS_SQL = q.with_ctes(*_S, final=f"""SELECT
            'count(DISTINCT match_id)', 100)} AS toss_winner_win_percentage
 FROM int_match_summary WHERE toss_winner IS NOT NULL GROUP BY year(match_date)""")
 
-HOME_ADVANTAGE_SQL = q.with_ctes(*_T, """h AS (
+HOME_ADVANTAGE_SQL = q.with_ctes("""h AS (
   SELECT *, coalesce(venue_country = team_name, false) AS home
   FROM int_team_innings_performance WHERE team_name IS NOT NULL
 )""", """a AS (
@@ -141,7 +124,7 @@ _ORDER = """ordered AS (
                        ELSE 3 - toss_side END AS first_side FROM ordered)
 )"""
 
-CHASE_SUCCESS_BY_TARGET_SQL = q.with_ctes(*_S, *_ORDER, """b AS (
+CHASE_SUCCESS_BY_TARGET_SQL = q.with_ctes(*_ORDER, """b AS (
   SELECT *, CASE WHEN first_runs >= 350 THEN '350+' WHEN first_runs >= 300 THEN '300-349'
     WHEN first_runs >= 250 THEN '250-299' WHEN first_runs >= 200 THEN '200-249'
     WHEN first_runs >= 150 THEN '150-199' WHEN first_runs > 0 THEN 'Below 150'
@@ -154,7 +137,7 @@ CHASE_SUCCESS_BY_TARGET_SQL = q.with_ctes(*_S, *_ORDER, """b AS (
            'count(DISTINCT match_id)', 100)} AS chase_win_percentage
 FROM b GROUP BY score_bucket""")
 
-VENUE_INNINGS_PROFILE_SQL = q.with_ctes(*_S, *_ORDER, final=f"""SELECT venue_key,
+VENUE_INNINGS_PROFILE_SQL = q.with_ctes(*_ORDER, final=f"""SELECT venue_key,
   cast(count(*) as bigint) AS matches,
   {q.ratio('sum(first_runs)', 'count(first_runs)')} AS avg_first_innings,
   {q.ratio('sum(second_runs)', 'count(second_runs)')} AS avg_second_innings,
@@ -181,7 +164,7 @@ UMPIRE_APPEARANCES_SQL = q.with_ctes(*_M, """u AS (
   min(match_date) AS first_date, max(match_date) AS last_date
 FROM u WHERE umpire IS NOT NULL GROUP BY umpire""")
 
-TEAM_IDENTITY_CONFLICTS_SQL = q.with_ctes(*_T, """p AS (
+TEAM_IDENTITY_CONFLICTS_SQL = q.with_ctes("""p AS (
   SELECT DISTINCT team_id, team_name FROM int_team_innings_performance
   WHERE team_id IS NOT NULL AND team_name IS NOT NULL
 )""", final="""SELECT 'name' AS kind, team_name AS value, list_sort(list(team_id)) AS variants
@@ -189,7 +172,7 @@ FROM p GROUP BY team_name HAVING count(*) >= 2
 UNION ALL
 SELECT 'id', team_id, list_sort(list(team_name)) FROM p GROUP BY team_id HAVING count(*) >= 2""")
 
-TEAM_WIN_STREAKS_SQL = q.with_ctes(*_T, """g AS (
+TEAM_WIN_STREAKS_SQL = q.with_ctes("""g AS (
   SELECT team_name, match_id, min(match_date) AS match_date, max(win_flag) AS win
   FROM int_team_innings_performance
   WHERE team_name IS NOT NULL AND match_date IS NOT NULL GROUP BY team_name, match_id
@@ -208,7 +191,7 @@ TEAM_WIN_STREAKS_SQL = q.with_ctes(*_T, """g AS (
   b.s_date AS streak_start_date, b.e_date AS streak_end_date
 FROM (SELECT DISTINCT team_name FROM g) t LEFT JOIN best b ON t.team_name = b.team_name AND b.r = 1""")
 
-PLAYER_SEASON_BATTING_SQL = q.with_ctes(*_B, final=f"""SELECT batsman, team,
+PLAYER_SEASON_BATTING_SQL = q.with_ctes(final=f"""SELECT batsman, team,
   cast(year(match_date) as bigint) AS match_year, cast(count(*) as bigint) AS innings,
   cast(sum(coalesce(runs, 0)) as bigint) AS runs, cast(sum(coalesce(balls, 0)) as bigint) AS balls,
   cast(sum(CASE WHEN is_out THEN 1 ELSE 0 END) as bigint) AS dismissals,
@@ -218,7 +201,7 @@ PLAYER_SEASON_BATTING_SQL = q.with_ctes(*_B, final=f"""SELECT batsman, team,
 FROM int_batting_performance WHERE batsman IS NOT NULL
 GROUP BY batsman, team, year(match_date)""")
 
-PLAYER_SEASON_BOWLING_SQL = q.with_ctes(*_W, final=f"""SELECT bowler_id, team,
+PLAYER_SEASON_BOWLING_SQL = q.with_ctes(final=f"""SELECT bowler_id, team,
   cast(year(match_date) as bigint) AS match_year, cast(count(*) as bigint) AS innings,
   cast(sum(coalesce(balls, 0)) as bigint) AS balls,
   cast(sum(coalesce(runs_conceded, 0)) as bigint) AS runs_conceded,
@@ -263,7 +246,7 @@ FIELDING_DISMISSALS_SQL = q.with_ctes(STG_ODI_BATTING_CARD_CTE, f"""f AS (
   cast(catches + stumpings + run_outs as bigint) AS total
 FROM a WHERE catches + stumpings + run_outs > 0""")
 
-DISMISSAL_TYPE_DISTRIBUTION_SQL = q.with_ctes(*_B, """g AS (
+DISMISSAL_TYPE_DISTRIBUTION_SQL = q.with_ctes("""g AS (
   SELECT team, dismissal_group, count(*) AS innings FROM int_batting_performance
   GROUP BY team, dismissal_group
 )""", """t AS (
@@ -272,13 +255,13 @@ DISMISSAL_TYPE_DISTRIBUTION_SQL = q.with_ctes(*_B, """g AS (
   {q.ratio('g.innings', 't.n', 100)} AS share_percentage
 FROM g JOIN t ON g.team IS NOT DISTINCT FROM t.team""")
 
-TOP_RUN_SCORERS_SQL = q.with_ctes(*DIM_PLAYER_CTES, """r AS (
+TOP_RUN_SCORERS_SQL = q.with_ctes("""r AS (
   SELECT player_name, team_name, total_runs, batting_average, career_strike_rate,
     cast(rank() OVER (ORDER BY total_runs DESC) as bigint) AS rank
   FROM dim_player WHERE total_runs > 0
 )""", final="SELECT * FROM r WHERE rank <= 10")
 
-TOP_WICKET_TAKERS_SQL = q.with_ctes(*DIM_PLAYER_CTES, """r AS (
+TOP_WICKET_TAKERS_SQL = q.with_ctes("""r AS (
   SELECT player_name, team_name, total_wickets, bowling_average, career_economy_rate,
     cast(rank() OVER (ORDER BY total_wickets DESC) as bigint) AS rank
   FROM dim_player WHERE total_wickets > 0
@@ -318,7 +301,7 @@ SAME_MATCH_ALL_ROUND_SQL = q.with_ctes(STG_ODI_BATTING_CARD_CTE, STG_ODI_BOWLING
 FROM b JOIN w ON b.match_id = w.match_id AND b.player = w.player AND b.team = w.team
 WHERE b.runs >= 50 AND w.wickets >= 3""")
 
-SERIES_TOP_PERFORMERS_SQL = q.with_ctes(*_BW, """v AS (
+SERIES_TOP_PERFORMERS_SQL = q.with_ctes("""v AS (
   SELECT series_id, 'runs' AS category, batsman AS player, sum(coalesce(runs, 0)) AS value
   FROM int_batting_performance WHERE series_id IS NOT NULL AND batsman IS NOT NULL
   GROUP BY series_id, batsman
@@ -355,7 +338,7 @@ PLAYER_TEAM_MOVES_SQL = q.with_ctes(STG_ODI_BATTING_CARD_CTE, STG_ODI_BOWLING_CA
   list_sort(list(DISTINCT team)) AS teams, cast(count(DISTINCT team) as bigint) AS team_count
 FROM cp WHERE team IS NOT NULL GROUP BY player HAVING count(DISTINCT team) >= 2""")
 
-PLAYER_PROFILE_ENRICHED_SQL = q.with_ctes(*DIM_PLAYER_CTES, STG_PLAYERS_INFO_CTE, """reg AS (
+PLAYER_PROFILE_ENRICHED_SQL = q.with_ctes(STG_PLAYERS_INFO_CTE, """reg AS (
   SELECT *, row_number() OVER (PARTITION BY player_id
     ORDER BY player_name ASC NULLS LAST, dob ASC NULLS FIRST, batting_style ASC NULLS FIRST,
              bowling_style ASC NULLS FIRST, country_id ASC NULLS FIRST) AS k
@@ -424,7 +407,7 @@ PLAYER_ROLLING_FORM_SQL = q.with_ctes(*_M, STG_ODI_BATTING_CARD_CTE, """d AS (
   cast(n as bigint) AS window_innings, {q.ratio('s', 'n')} AS rolling_average
 FROM w""")
 
-BOUNDARY_SHARE_BY_TEAM_YEAR_SQL = q.with_ctes(*_B, final=f"""SELECT team,
+BOUNDARY_SHARE_BY_TEAM_YEAR_SQL = q.with_ctes(final=f"""SELECT team,
   cast(year(match_date) as bigint) AS match_year, cast(sum(coalesce(runs, 0)) as bigint) AS runs,
   cast(sum(boundary_runs) as bigint) AS boundary_runs,
   {q.ratio('sum(boundary_runs)', 'sum(coalesce(runs, 0))', 100)} AS boundary_share,
@@ -489,7 +472,7 @@ WICKET_SCORE_PROFILE_SQL = q.with_ctes(STG_ODI_FOW_CARD_CTE, """b AS (
   {q.ratio('sum(balls)', '6 * count(balls)')} AS avg_over
 FROM b GROUP BY team, wicket_number""")
 
-SCORECARD_RECONCILIATION_SQL = q.with_ctes(*_T, STG_ODI_BATTING_CARD_CTE, """i AS (
+SCORECARD_RECONCILIATION_SQL = q.with_ctes(STG_ODI_BATTING_CARD_CTE, """i AS (
   SELECT match_id, innings, team, sum(coalesce(runs, 0)) AS batting_runs
   FROM stg_odi_batting_card WHERE match_id IS NOT NULL AND team IS NOT NULL
   GROUP BY match_id, innings, team
@@ -556,19 +539,16 @@ FROM stg_odi_matches_data""")
 
 def _key_check(name: str, dim: str) -> str:
     return f"""SELECT '{name}' AS key_name,
-  cast((SELECT count(*) FROM fact) as bigint) AS fact_rows,
-  cast((SELECT count(*) FROM fact WHERE {name} IS NULL OR {name} NOT IN (
+  cast((SELECT count(*) FROM fact_odi_performance) as bigint) AS fact_rows,
+  cast((SELECT count(*) FROM fact_odi_performance WHERE {name} IS NULL OR {name} NOT IN (
         SELECT {name} FROM {dim} WHERE {name} IS NOT NULL)) as bigint) AS unmatched_rows,
   cast((SELECT count(*) FROM (SELECT {name} FROM {dim} WHERE {name} IS NOT NULL
         GROUP BY {name} HAVING count(*) > 1)) as bigint) AS duplicate_keys"""
 
 
-STAR_SCHEMA_KEY_CHECK_SQL = (
-    f"WITH fact AS ({FACT_ODI_PERFORMANCE_SQL}),\n"
-    f"dm AS ({DIM_MATCH_SQL}),\ndt AS ({DIM_TEAM_SQL}),\n"
-    f"dp AS ({DIM_PLAYER_SQL}),\ndv AS ({DIM_VENUE_SQL})\n"
-    + "\nUNION ALL\n".join([_key_check("match_key", "dm"), _key_check("team_key_by_name", "dt"),
-                            _key_check("player_key", "dp"), _key_check("venue_key_hash", "dv")]))
+STAR_SCHEMA_KEY_CHECK_SQL = "\nUNION ALL\n".join([
+    _key_check("match_key", "dim_match"), _key_check("team_key_by_name", "dim_team"),
+    _key_check("player_key", "dim_player"), _key_check("venue_key_hash", "dim_venue")])
 
 
 def _cast_profile(table: str, staged: str, columns) -> str:

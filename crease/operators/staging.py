@@ -182,6 +182,13 @@ def stage(raw: DataFrame, spec) -> DataFrame:
                             for out, src, kind in spec])
 
 
+def view_sql(name: str, raw: DataFrame, relation: str) -> str:
+    """The staging model ``name`` as a SQL statement over the relation that ``raw`` reads."""
+    types = _raw_types(raw)
+    columns = ", ".join(f"{staged_sql(src, kind, types)} AS {quoted(out)}" for out, src, kind in SPECS[name][1])
+    return f"SELECT {columns} FROM {relation}"
+
+
 def stg_odi_matches_data(raw: DataFrame) -> DataFrame:
     """Typed matches; format upper-cased, toss choice lower-cased, renames applied."""
     return stage(raw, MATCHES_SPEC)

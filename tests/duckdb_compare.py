@@ -14,8 +14,11 @@ TABLES = (
 )
 
 
-def duckdb_rows(folder: str, sql: str):
+def duckdb_rows(folder: str, sql: str, models: str | None = None):
+    """Run ``sql`` over the tables of ``folder``, and over the models stored in the folder ``models``."""
     con = duckdb.connect()
+    for name in os.listdir(models) if models else ():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{models}/{name}/*.parquet')")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
@@ -43,10 +46,10 @@ def multiset(rows):
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
-def compare(df, folder: str, sql: str, limit: int = 5):
+def compare(df, folder: str, sql: str, limit: int = 5, models: str | None = None):
     """Return a list of differences (empty when the results are equal as multisets)."""
     spark_cols = df.columns
-    cols, expected = duckdb_rows(folder, sql)
+    cols, expected = duckdb_rows(folder, sql, models)
     problems = []
     if [c.lower() for c in cols] != [c.lower() for c in spark_cols]:
         problems.append(f"columns differ: spark={spark_cols} sql={cols}")

@@ -46,7 +46,7 @@ def infer(values):
     present = [v for v in values if v is not None]
     if not present:
         return "double"
-    if all(re.fullmatch(r"[+-]?[0-9]+", v) for v in present):
+    if all(re.fullmatch(r"[+-]?[0-9]+", v) and abs(int(v)) < 2 ** 63 for v in present):
         return "bigint"
     if all(re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v) for v in present):
         return "double"
@@ -55,16 +55,16 @@ def infer(values):
     return "string"
 
 
+def header_name(cell: str, place: int) -> str:
+    return clean(cell) if cell else f"UNNAMED_{place}"
+
+
 def parse(data: bytes):
     """(raw headers, data lines as lists of cells or None for blank lines) or None."""
-    text = decode(data)
-    if text == "":
-        return None
-    lines = re.sub(r"\r?\n$", "", text).split("\n")
-    lines = [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
-    header = next(csv.reader(io.StringIO(lines[0])))
-    body = [None if ln == "" else next(csv.reader(io.StringIO(ln))) for ln in lines[1:]]
-    return header, body
+    records = [r or None for r in csv.reader(io.StringIO(decode(data), newline=""))]
+    while records and records[0] is None:
+        records.pop(0)
+    return (records[0], records[1:]) if records else None
 
 
 def load_folder(files):
@@ -96,7 +96,7 @@ def load_folder(files):
             if any(c is not None for c in cells):
                 rows.append(cells)
         report.append((name, table, "loaded", len(rows)))
-        names = unique([clean(h) for h in header])
+        names = unique([header_name(h, i) for i, h in enumerate(header)])
         for i, h in enumerate(header):
             schemas.append((name, i + 1, h, names[i], infer([r[i] for r in rows])))
     return report, schemas

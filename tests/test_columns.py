@@ -11,6 +11,7 @@ from crease.functions.columns import (
     list_items,
     parse_date,
     ratio,
+    sql_ratio,
     to_bigint,
 )
 from crease.operators.batting import runs_bucket, strike_rate_bucket
@@ -131,3 +132,12 @@ def test_staging_keeps_types_of_double_ids(spark):
     row = stg_odi_batting_card(raw).collect()[0]
     assert (row["team"], row["batsman"], row["runs"], row["wicket_type"], row["bowler"]) == (
         "A", "7", 3, "lbw", "1900036")
+
+
+@pytest.mark.parametrize("n, d, k, expected", [
+    (100, 20001, 1, 0.0), (101, 20001, 1, 0.01), (23, 160, 100, 14.38), (-23, 160, 100, -14.38),
+    (1, 200, 1, 0.01), (99999, 20000, 1, 5.0), (7, 0, 1, None), (None, 3, 1, None), (0, 12345, 100, 0.0),
+])
+def test_ratio_rounds_once(spark, n, d, k, expected):
+    df = spark.createDataFrame([(n, d)], "n bigint, d bigint")
+    assert tuple(df.select(ratio("n", "d", k), F.expr(sql_ratio("n", "d", k))).first()) == (expected, expected)

@@ -83,6 +83,46 @@ def test_loader_cases(spark, scratch_dir):
         landing.load_csv_folders(spark, df, root, folders=["missing"])
 
 
+def test_odd_files_load_and_do_not_stop_others(spark, scratch_dir):
+    t, long = datetime.datetime(2026, 1, 1), "x" * 50_000
+    # Made-up files: quoted line breaks, a very long cell, blank lines first, an unnamed column
+    # and an integer beyond 64 bits.
+    files = [
+        ("in", "breaks.csv", b'a,b\r\n"one\ntwo",1\r\n"",2\r\n', t),
+        ("in", "long.csv", f'a,b\n"{long}, ""y""",2\n'.encode(), t),
+        ("in", "blank.csv", b"\n\na,,b\n1,2,3\n\n4\n", t),
+        ("in", "big.csv", b"n\n12345678901234567890\n", t),
+        ("in", "zlast.csv", b"a\n1\n", t),
+    ]
+    df = make_landing(spark, files)
+    report = {r["file_name"]: (r["status"], r["rows"])
+              for r in landing.load_csv_folders(spark, df, os.path.join(scratch_dir, "tables")).collect()}
+    assert report == {"breaks.csv": ("loaded", 2), "long.csv": ("loaded", 1), "blank.csv": ("loaded", 2),
+                      "big.csv": ("loaded", 1), "zlast.csv": ("loaded", 1)}
+    assert {tuple(r) for r in spark.table("staging.BREAKS").collect()} == {("one\ntwo", 1), (None, 2)}
+    assert spark.table("staging.LONG").first()["A"] == long + ', "y"'
+    assert spark.table("staging.BLANK").columns == ["A", "UNNAMED_1", "B"]
+    assert {tuple(r) for r in spark.table("staging.BLANK").collect()} == {(1, 2, 3), (4, None, None)}
+
+
+def test_a_table_that_cannot_be_written_is_reported(spark, scratch_dir, monkeypatch):
+    from pyspark.errors import PySparkException
+
+    publish, t = landing.publish_table, datetime.datetime(2026, 1, 1)
+
+    def refuse_first(spark, df, root, database, name, run_id):
+        if name == "AFIRST":
+            raise PySparkException("made-up failure")
+        return publish(spark, df, root, database, name, run_id)
+
+    monkeypatch.setattr(landing, "publish_table", refuse_first)
+    df = make_landing(spark, [("in", "afirst.csv", b"a\n1\n", t), ("in", "bnext.csv", b"a\n1\n", t)])
+    with pytest.warns(UserWarning, match="afirst.csv"):
+        report = landing.load_csv_folders(spark, df, os.path.join(scratch_dir, "tables"))
+    assert {(r["file_name"], r["status"], r["rows"]) for r in report.collect()} == {
+        ("afirst.csv", "failed", None), ("bnext.csv", "loaded", 1)}
+
+
 def test_upsert_keeps_latest_version_and_is_idempotent(spark, scratch_dir):
     t1, t2 = datetime.datetime(2026, 1, 1), datetime.datetime(2026, 2, 1)
     # Made-up match files: the later file corrects match 2 and adds match 3.

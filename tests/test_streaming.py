@@ -75,3 +75,17 @@ def test_match_summary_and_standings_over_arrivals(spark, arrivals):
         F.count_distinct(F.when(F.col("match_winner") == F.col("team_name"), F.col("match_id")))
         .alias("wins"))
     assert multiset(standings) == multiset(want)
+
+
+def test_dataset_folders_and_a_half_written_batch(spark, arrivals):
+    """A table stored as a folder of part files is read whole, also after a stop within a batch."""
+    stored = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "odi_matches_data.parquet"))
+    stored.repartition(3).write.parquet(os.path.join(arrivals, "odi_matches_data.parquet"))
+    _, root = jobs._stream_paths(spark, "stream_team_standings", arrivals)
+    # What a stopped run leaves: a version folder of the first batch that no entry names.
+    os.makedirs(os.path.join(root.removeprefix("file:"), "streams", "team_standings", "v-batch-000000000"))
+    expected = ScorecardModels.from_folder(spark, os.path.join(data_dir(), "sf0.001"))
+    assert multiset(jobs.stream_match_summary(spark, arrivals)) == multiset(expected.int_match_summary)
+    standings = jobs.stream_team_standings(spark, arrivals)
+    teams = expected.int_team_innings_performance.where("team_name is not null and match_id is not null")
+    assert standings.count() == teams.select("team_name").distinct().count()
