@@ -346,8 +346,9 @@ def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_landed_matches(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.upsert_landed_matches(spark, _landing(spark, folder),
-                                         refresh.warehouse_root(spark, "landing"))
+    # One merged table for each source folder, so two sources never mix.
+    root = scorecards.stream_location(refresh.warehouse_root(spark, "landing"), "matches", folder)
+    return landing.upsert_landed_matches(spark, _landing(spark, folder), root)
 
 
 def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -403,9 +404,8 @@ def stream_team_innings_totals(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint, root = _stream_paths(spark, "stream_team_innings_totals", folder)
     totals = scorecards.innings_totals_stream(
         scorecards.table_stream(spark, folder, "odi_batting_card"))
-    scorecards.publish_each_batch(totals, root, "streams", "innings_totals",
-                                  checkpoint).awaitTermination()
-    return scorecards.latest_table(spark, root, "streams", "innings_totals", totals.schema)
+    scorecards.write_changes(totals, root, checkpoint).awaitTermination()
+    return scorecards.newest_rows(spark, root, ["match_id", "innings", "team"], totals.schema)
 
 
 def stream_team_standings(spark: SparkSession, folder: str) -> DataFrame:

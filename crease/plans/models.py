@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import batting, bowling, dimensions, fact, matches, staging, teams
-from crease.sources.raw import read_raw
+from crease.sources.raw import RAW_TABLES, read_catalog_table, read_raw, table_path
 
 STAGING_MODELS = (
     "stg_odi_matches_data", "stg_odi_batting_card", "stg_odi_bowling_card",
@@ -27,14 +27,25 @@ ALL_MODELS = STAGING_MODELS + INTERMEDIATE_MODELS + MART_MODELS
 
 
 class ScorecardModels:
-    """All fifteen models over one set of raw tables."""
+    """All fifteen models over one set of raw tables.
 
-    def __init__(self, raw: dict[str, DataFrame]):
-        self.raw = raw
+    ``relations`` names each raw table as SQL text, for views that later
+    sessions can read.
+    """
+
+    def __init__(self, raw: dict[str, DataFrame], relations: dict[str, str] | None = None):
+        self.raw, self.relations = raw, relations or {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "ScorecardModels":
-        return cls(read_raw(spark, folder))
+        return cls(read_raw(spark, folder),
+                   {name: f"parquet.`{table_path(folder, name)}`" for name in RAW_TABLES})
+
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> "ScorecardModels":
+        """Over raw tables that the CSV loader left in a database."""
+        names = {name: f"`{database}`.`{name}`" for name in RAW_TABLES}
+        return cls({name: read_catalog_table(spark, qualified) for name, qualified in names.items()}, names)
 
     # staging --------------------------------------------------------------
     @cached_property

@@ -6,26 +6,30 @@ Each landing row is one file: ``folder``, ``file_name``, ``content`` (bytes) and
 * decoding picks, per file, the first of UTF-8, UTF-8 with BOM, cp1252 and
   Latin-1 that decodes all of it (``is_valid_utf8``; a Latin-1 decode plus a
   ``translate`` of the cp1252 letters in 0x80-0x9F);
-* ``posexplode`` turns a file into one row per line, so the rows of a large
+* records and fields are cut at the line breaks and commas outside quotes, so
+  quoted cells may hold both, at any length;
+* ``posexplode`` turns a file into one row per record, so the rows of a large
   file spread over tasks after the first stage;
-* ``from_csv`` parses each line (quotes, doubled quotes, commas in quotes);
 * header cleaning and de-duplication are higher-order array expressions;
 * type inference is one aggregation over the exploded cells, combined on
   the map side.
 
-Only per-file metadata (names, types, status) reaches the driver, which then
-writes one table per loaded file.  Line breaks inside quoted fields are not
-supported: a line is a record.
+Each file is decoded once; its records are written to the checkpoint folder and
+read from there. Only per-file metadata (names, types, status) reaches the
+driver, which then writes one table per loaded file.
 """
 
 from __future__ import annotations
 
 import codecs
+import hashlib
+import warnings
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crease.plans.publish import new_run_id, publish_table
+from crease.plans.publish import current_table, new_run_id, publish_table
 
 # Cell values read as missing: the markers spreadsheet and dataframe exports
 # write for missing values (the default set of the pandas CSV reader), plus the
@@ -60,6 +64,10 @@ def decode_content(content: Column) -> Column:
     return F.regexp_replace(F.coalesce(utf8, cp1252, latin1), "^\ufeff", "")
 
 
+# Noncharacters of Unicode, which no text holds, in place of the breaks between records and fields.
+_RECORD, _FIELD = "\uffff", "\ufffe"
+
+
 def clean_name(c: Column) -> Column:
     """Upper-case; runs outside A-Z0-9 become '_'; outer '_' stripped; 'COL' rules."""
     s = F.regexp_replace(F.upper(F.coalesce(c, F.lit(""))), "[^A-Z0-9]+", "_")
@@ -78,24 +86,42 @@ def unique_names(names: Column) -> Column:
             lambda cand: ~F.array_contains(acc, cand))[0])))
 
 
-def _field_count(line: Column) -> Column:
-    """Number of CSV fields on a line: commas outside quoted sections, plus one."""
-    unquoted = F.regexp_replace(line, r'"([^"]|"")*"', "")
-    return F.size(F.split(unquoted, ",", -1))
+def clean_header(cell: Column, place: Column) -> Column:
+    """A column name from a header cell; an empty cell is named by its place from 0."""
+    return F.when(cell == "", F.concat(F.lit("UNNAMED_"), place.cast("string"))).otherwise(clean_name(cell))
+
+
+def _marked(text: Column) -> Column:
+    """The text with its record and field breaks replaced; those between quotes stay."""
+    def outside(part: Column) -> Column:
+        return F.translate(F.regexp_replace(part, r"\r\n?", "\n"), "\n,", _RECORD + _FIELD)
+
+    # Every second part between quote signs lies inside a quoted cell.
+    return F.array_join(F.transform(F.split(text, '"', -1), lambda part, i: F.when(i % 2 == 0, outside(part)).otherwise(part)), '"')
+
+
+def _cells(record: Column) -> Column:
+    """The fields of a record without their quotes."""
+    def unquoted(cell: Column) -> Column:
+        return F.when(cell.startswith('"'), F.replace(F.regexp_replace(cell, '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(cell)
 
+    return F.transform(F.split(record, _FIELD, -1), unquoted)
 
-def landing_lines(landing: DataFrame) -> DataFrame:
-    """One row per line of every '.csv' file: (folder, file_name, modified_at, pos, line).
 
-    ``pos`` 0 is the header; a file without any line (zero bytes) keeps one
-    row with a NULL line so that it can be reported.
+def landing_records(landing: DataFrame) -> DataFrame:
+    """One row per record of every '.csv' file: (folder, file_name, modified_at, n_cols, pos, record).
+
+    ``pos`` 0 is the header, the first line that is not blank, and ``n_cols``
+    its number of fields. A file without any such line keeps one row with a NULL
+    record so that it can be reported.
     """
     files = landing.where(F.col("file_name").endswith(".csv"))
-    text = decode_content(F.col("content"))
-    lines = F.when(text == "", F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(text, r"(\r?\n)$", ""), r"\r?\n", -1))
+    files = files.select("folder", "file_name", "modified_at", _marked(decode_content(F.col("content"))).alias("text"))
+    text = F.regexp_replace("text", f"^{_RECORD}+|{_RECORD}$", "")
+    files = files.select("folder", "file_name", "modified_at", F.when(text != "", F.split(text, _RECORD, -1)).alias("records"))
     return files.select("folder", "file_name", "modified_at",
-                        F.posexplode_outer(lines).alias("pos", "line"))
+                        F.size(F.split(F.get("records", F.lit(0)), _FIELD, -1)).alias("n_cols"),
+                        F.posexplode_outer("records").alias("pos", "record"))
 
 
 def parse_files(landing: DataFrame):
@@ -106,41 +132,26 @@ def parse_files(landing: DataFrame):
     ``rows`` has one row per data line with its ``line_number`` (from 1), the
     cells after missing-value markers became NULL, and ``kept`` (not all NULL).
     """
-    lines = landing_lines(landing)
-    width = lines.where(F.col("line").isNotNull()).agg(F.max(_field_count(F.col("line")))).first()[0]
-    width = int(width or 1)
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = lines.select(
-        "folder", "file_name", "modified_at", "pos", "line",
-        F.when(F.col("line").isNotNull(),
-               F.from_csv(F.col("line"), schema, {"escape": '"', "nullValue": "\u0000"}))
-        .alias("p"),
-        F.when(F.col("line").isNotNull(), _field_count(F.col("line"))).alias("n_fields"))
-    cells = F.array(*[F.col(f"p.c{i}") for i in range(width)])
-    parsed = parsed.select("folder", "file_name", "modified_at", "pos", "line", "n_fields",
-                           cells.alias("cells"))
-
-    # A zero-byte file has a single row with a NULL position and line.
-    headers = parsed.where(F.coalesce(F.col("pos"), F.lit(0)) == 0).select(
-        "folder", "file_name", "modified_at",
-        F.when(F.col("line").isNotNull(), F.slice("cells", 1, F.col("n_fields")))
-        .alias("raw_headers"))
+    ensure_checkpoint_dir(landing.sparkSession)
+    records = landing_records(landing).checkpoint()
+    headers = records.where(F.coalesce(F.col("pos"), F.lit(0)) == 0).select(
+        "folder", "file_name", "modified_at", _cells(F.col("record")).alias("raw_headers"))
     headers = headers.withColumn(
-        "columns", F.when(F.col("raw_headers").isNotNull(), unique_names(
-            F.transform("raw_headers", lambda h: clean_name(h)))))
+        "columns", F.when(F.col("raw_headers").isNotNull(), unique_names(F.transform("raw_headers", clean_header))))
 
+    n_cols = F.col("n_cols")
+    data = records.where(F.col("pos") > 0).select(
+        "folder", "file_name", F.col("pos").alias("line_number"), F.col("record").alias("line"), "n_cols",
+        _cells(F.col("record")).alias("cells"))
     tokens = F.array(*[F.lit(t) for t in MISSING_TOKENS])
-    data = parsed.where(F.col("pos") > 0).select(
-        "folder", "file_name", F.col("pos").alias("line_number"), "line", "n_fields", "cells")
-    data = data.join(headers.select("folder", "file_name", "raw_headers"),
-                     ["folder", "file_name"])
-    n_cols = F.size("raw_headers")
-    values = F.transform(F.slice("cells", 1, n_cols),
+    # A short record is filled up with missing cells.
+    padded = F.concat(F.slice("cells", 1, n_cols), F.array_repeat(F.lit(""), F.greatest(n_cols - F.size("cells"), F.lit(0))))
+    values = F.transform(padded,
                          lambda v: F.when(~F.array_contains(tokens, F.coalesce(v, F.lit(""))), v))
     blank = F.coalesce(F.col("line"), F.lit("")) == ""
     rows = data.select(
         "folder", "file_name", "line_number", blank.alias("blank"),
-        (F.col("n_fields") > n_cols).alias("too_wide"),
+        (F.size("cells") > n_cols).alias("too_wide"),
         values.alias("values"),
     ).withColumn("kept", ~F.col("blank") & F.exists("values", lambda v: v.isNotNull()))
 
@@ -177,7 +188,8 @@ def infer_types(files: DataFrame, rows: DataFrame) -> DataFrame:
     v = F.col("v")
     stats = cells.groupBy("folder", "file_name", "position0").agg(
         F.count(v).alias("present"), F.count(F.lit(1)).alias("all_rows"),
-        F.bool_and(F.coalesce(v.rlike(_INTEGER), F.lit(True))).alias("ints"),
+        # An integer beyond 64 bits can only be stored as a double.
+        F.bool_and(v.isNull() | (v.rlike(_INTEGER) & v.try_cast("bigint").isNotNull())).alias("ints"),
         F.bool_and(F.coalesce(v.rlike(_NUMBER), F.lit(True))).alias("nums"),
         F.bool_and(F.coalesce(F.lower(v).isin("true", "false"), F.lit(True))).alias("bools"))
     kind = (F.when(F.col("present") == 0, "double").when(F.col("ints"), "bigint")
@@ -219,20 +231,17 @@ def load_csv_folders(spark: SparkSession, landing: DataFrame, root: str,
 
     Folders are loaded in ascending order, files within a folder in byte order
     of their names; a later load replaces a table of the same name.  A folder
-    that has no landing rows at all raises an error.  Returns the per-file
-    report (folder, file_name, table_name, status, rows).
+    that has no landing rows at all raises an error.  A file whose table cannot
+    be written is reported as failed, its table stays as it was, and the next
+    file is loaded.  Returns the per-file report (folder, file_name, table_name,
+    status, rows).
     """
-    known = [r[0] for r in landing.select("folder").distinct().collect()]
-    folders = sorted(known) if folders is None else list(folders)
-    missing = [f for f in folders if f not in known]
-    if missing:
-        raise FileNotFoundError(f"landing folder not found: {missing}")
-    scoped = landing.where(F.col("folder").isin(folders))
-    files, rows = parse_files(scoped)
-    # Parsed rows are written once to the checkpoint folder, so each table
-    # write below reads only its own file's rows instead of reparsing all.
-    ensure_checkpoint_dir(spark)
-    rows = rows.checkpoint()
+    if folders is not None:
+        landing = landing.where(F.col("folder").isin(list(folders)))
+        known = {r[0] for r in landing.select("folder").distinct().collect()}
+        if missing := sorted(set(folders) - known):
+            raise FileNotFoundError(f"landing folder not found: {missing}")
+    files, rows = parse_files(landing)
     files = files.checkpoint()
     types = infer_types(files, rows)
     plan = (files.where(F.col("status") == "loaded")
@@ -242,14 +251,24 @@ def load_csv_folders(spark: SparkSession, landing: DataFrame, root: str,
             .select("folder", "file_name", "table_name", "cols")
             .orderBy("folder", "file_name").collect())
     run_id = new_run_id()
+    # The parsed rows go into one folder for each file, so that a table reads its own rows only.
+    parsed = f"{ensure_checkpoint_dir(spark)}/csv-rows-{run_id}"
+    file_id = F.md5(F.concat_ws("/", "folder", "file_name"))
+    rows.select(file_id.alias("file_id"), "values").repartition("file_id").write.partitionBy("file_id").parquet(parsed)
+    stored = spark.read.schema("values array<string>, file_id string").parquet(parsed)
+    failed = []
     for i, entry in enumerate(plan):
+        own = hashlib.md5(f"{entry['folder']}/{entry['file_name']}".encode()).hexdigest()
         values = F.col("values")
-        out = rows.where((F.col("folder") == entry["folder"])
-                         & (F.col("file_name") == entry["file_name"])).select(
-            *[typed_value(values[c["position0"]], c["inferred_type"]).alias(c["column_name"])
-              for c in entry["cols"]])
-        publish_table(spark, out, root, database, entry["table_name"], f"{run_id}-{i:05d}")
-    return files.select("folder", "file_name", "table_name", "status", "rows")
+        columns = [typed_value(values[c["position0"]], c["inferred_type"]).alias(c["column_name"]) for c in entry["cols"]]
+        try:
+            publish_table(spark, stored.where(F.col("file_id") == own).select(*columns), root, database, entry["table_name"], f"{run_id}-{i:05d}")
+        except PySparkException as error:
+            warnings.warn(f"{entry['folder']}/{entry['file_name']} was not loaded: {error}", stacklevel=2)
+            failed.append(own)
+    broken = file_id.isin(failed) if failed else F.lit(False)
+    return files.select("folder", "file_name", "table_name", F.when(broken, "failed").otherwise(F.col("status")).alias("status"),
+                        F.when(~broken, F.col("rows")).alias("rows"))
 
 
 MATCH_TABLE = "ODI_MATCHES_DATA"
@@ -265,8 +284,9 @@ def match_key_text(v: Column) -> Column:
 
 def landed_match_versions(landing: DataFrame) -> DataFrame:
     """Every row of every loaded match file, keyed by its match ID text."""
-    files, rows = parse_files(landing)
-    matches = files.where((F.col("status") == "loaded") & (F.col("table_name") == MATCH_TABLE)) \
+    # Other files are not even decoded.
+    files, rows = parse_files(landing.where(clean_name(F.regexp_replace("file_name", r"\.csv$", "")) == MATCH_TABLE))
+    matches = files.where(F.col("status") == "loaded") \
         .select("folder", "file_name", "modified_at", "columns")
     j = rows.join(matches, ["folder", "file_name"])
     pos = F.array_position("columns", F.lit("MATCH_ID"))
@@ -298,18 +318,8 @@ def upsert_landed_matches(spark: SparkSession, landing: DataFrame, root: str,
     (latest by file order, then line), so applying a batch a second time, or
     rerunning after a stop, leaves the table unchanged.
     """
-    from crease.plans.publish import current_versions
-
     incoming = landed_match_versions(landing)
-    stored = None
-    try:
-        current = current_versions(spark, root).where(
-            (F.col("database_name") == database) & (F.col("object_name") == MERGED_MATCHES)).collect()
-        if current:
-            stored = spark.read.parquet(current[0]["path"])
-    except Exception as err:  # no manifest yet: first load
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    stored = current_table(spark, root, database, MERGED_MATCHES)
     merged = latest_per_match(incoming if stored is None else stored.unionByName(incoming))
     path = publish_table(spark, merged, root, database, MERGED_MATCHES, new_run_id())
     return spark.read.parquet(path).select("match_id", "folder", "file_name", "line_number")

@@ -8,7 +8,6 @@ plain ``GROUP BY`` queries over the staged rows.
 from __future__ import annotations
 
 from crease.functions import sqltext as q
-from crease.operators.matches import INT_MATCH_SUMMARY_SQL
 from crease.operators.staging import (
     STG_ODI_BATTING_CARD_CTE,
     STG_ODI_BATTING_CARD_SQL,
@@ -17,7 +16,7 @@ from crease.operators.staging import (
 
 STREAM_BATTING_INGEST_SQL = STG_ODI_BATTING_CARD_SQL
 
-STREAM_MATCH_SUMMARY_SQL = INT_MATCH_SUMMARY_SQL
+STREAM_MATCH_SUMMARY_SQL = "SELECT * FROM int_match_summary"
 
 STREAM_TEAM_INNINGS_TOTALS_SQL = q.with_ctes(STG_ODI_BATTING_CARD_CTE, final="""SELECT
   match_id, innings, team, cast(sum(coalesce(runs, 0)) as bigint) AS runs,
