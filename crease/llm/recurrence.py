@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from crease.llm.storage import shuffle_partitions
 
@@ -31,10 +31,10 @@ def blocks_for(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
     return max(shuffle_partitions(docs.sparkSession), total // block_bytes + 1)
 
 
-def in_blocks(docs: DataFrame, blocks: int) -> DataFrame:
-    """doc_id, text and the block of each document; documents without an id spread by text."""
+def in_blocks(docs: DataFrame, blocks: int, *more: Column) -> DataFrame:
+    """doc_id, text, ``more`` and the block of each document; documents without an id spread by text."""
     return docs.select(
-        "doc_id", "text",
+        "doc_id", "text", *more,
         F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))), F.lit(blocks))
         .cast("int").alias("block"))
 

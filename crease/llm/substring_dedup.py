@@ -15,11 +15,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from crease.llm import recurrence
 from crease.llm.hashing import text_slices, window_hashes, word_hashes, word_spans
-from crease.llm.storage import stored
 
 WINDOW_WORDS = 35
 
@@ -52,8 +52,11 @@ def _covered(n: int, starts: np.ndarray, window: int) -> np.ndarray:
     return np.cumsum(edges)[:n] > 0
 
 
-def _rest(table: pa.Table, counts: np.ndarray, gone: np.ndarray) -> pa.Table:
-    """Each document's kept words joined by one blank."""
+def _rest(table: pa.Table, counts: np.ndarray, gone: np.ndarray, layout: bool) -> pa.Table:
+    """Each document's kept words joined by one blank; with ``layout``, a text that keeps all stays as it is."""
+    totals = np.concatenate([[0], np.cumsum(gone)])
+    lasts = np.cumsum(counts)
+    removed = totals[lasts] - totals[lasts - counts]
     kept_texts, at = [], 0
     for data, offsets in text_slices(table["text"]):
         starts, ends, n = word_spans(data, offsets)
@@ -61,17 +64,16 @@ def _rest(table: pa.Table, counts: np.ndarray, gone: np.ndarray) -> pa.Table:
         lost = gone[at:at + len(starts)]
         at += len(starts)
         first = 0
-        for k in n.tolist():
-            keep = np.flatnonzero(~lost[first:first + k]) + first
-            kept_texts.append(b" ".join([raw[a:b] for a, b in zip(starts[keep].tolist(), ends[keep].tolist())]))
+        for i, k in enumerate(n.tolist()):
+            if layout and not removed[len(kept_texts)]:
+                kept_texts.append(raw[offsets[i]:offsets[i + 1]])
+            else:
+                keep = np.flatnonzero(~lost[first:first + k]) + first
+                kept_texts.append(b" ".join([raw[a:b] for a, b in zip(starts[keep].tolist(), ends[keep].tolist())]))
             first += k
-    totals = np.concatenate([[0], np.cumsum(gone)])
-    ends = np.cumsum(counts)
-    return pa.table({
-        "doc_id": table["doc_id"], "n_words": pa.array(counts, pa.int64()),
-        "n_removed": pa.array(totals[ends] - totals[ends - counts], pa.int64()),
-        "kept": pa.array(kept_texts, pa.binary()).cast(pa.string()),
-    })
+    columns = {"doc_id": table["doc_id"], "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
+               "kept": pa.array(kept_texts, pa.binary()).cast(pa.string())}
+    return pa.table(columns | ({"row": table["row"]} if layout else {}))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -83,9 +85,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     windows go from both. A document shorter than a window never changes. An
     empty table gives an empty result.
     """
-    anchor = (window + 1) // 2
+    return _without(docs, window)
+
+
+def _without(docs: DataFrame, window: int, row: Column | None = None) -> DataFrame:
+    """The result of ``remove_repeats``; a ``row`` given rides along, and unchanged texts keep their layout."""
+    anchor, layout = (window + 1) // 2, row is not None
     blocks = recurrence.blocks_for(docs)
-    texts = recurrence.in_blocks(docs, blocks)
+    texts = recurrence.in_blocks(docs, blocks, *[] if row is None else [row.alias("row")])
 
     def probe(table: pa.Table) -> pa.Table:
         *_, hashes, anchored = _probes(table, anchor)
@@ -103,28 +110,30 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         counts, starts, content = _extended(table, near, blocks, window, anchor)
         found = recurrence.distinct(content)
         repeated = recurrence.held(content, found.keys[recurrence.hits(found, full, blocks)])
-        return _rest(table, counts, _covered(int(counts.sum()), starts[repeated], window))
+        return _rest(table, counts, _covered(int(counts.sum()), starts[repeated], window), layout)
 
     by_block = texts.groupBy("block")
     near = recurrence.answers(by_block.applyInArrow(probe, recurrence.MESSAGE))
     full = recurrence.answers(
         by_block.cogroup(near.groupBy("block")).applyInArrow(extend, recurrence.MESSAGE), np.uint64)
     both = near.withColumn("step", F.lit(0)).unionByName(full.withColumn("step", F.lit(1)))
-    return by_block.cogroup(both.groupBy("block")).applyInArrow(
-        finish, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, kept string")
+    schema = StructType.fromDDL(f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, kept string")
+    if layout:
+        schema = schema.add("row", texts.schema["row"].dataType)
+    return by_block.cogroup(both.groupBy("block")).applyInArrow(finish, schema)
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with repeated passages gone from ``text``.
 
-    A text that loses nothing keeps its white space; another becomes its kept
-    words, joined by one blank. Rows are matched by doc_id, which must be unique
-    for that; rows without one are left as they are.
+    A text that loses nothing stays as it is; another becomes its kept words,
+    joined by one blank. The other columns pass through as they are.
     """
-    changed = stored(remove_repeats(docs, window).where("n_removed > 0").select(
-        F.col("doc_id").alias("id"), F.col("kept").alias("rest")), "shortened")
-    joined = docs.join(changed, F.col("doc_id") == F.col("id"), "left")
-    return joined.select(*[F.coalesce("rest", docs["text"]).alias(c) if c == "text" else docs[c] for c in docs.columns])
+    others = [F.col(c) for c in docs.columns if c != "text"]
+    row = F.struct(F.col("text").isNull().alias("no_text"), F.struct(*others).alias("others"))
+    found = _without(docs, window, row)
+    text = F.when(~F.col("row.no_text"), F.col("kept"))
+    return found.select(*[(text if c == "text" else F.col("row.others")[c]).alias(c) for c in docs.columns])
 
 
 def removal_digest(docs: DataFrame) -> DataFrame:
