@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import (
     approximate,
+    deliveries,
     innings_progress,
     player_records,
     prediction,
@@ -314,6 +315,21 @@ def result_margin_parse(spark: SparkSession, folder: str) -> DataFrame:
     return quality.result_margin_parse(_models(spark, folder).stg_odi_matches_data)
 
 
+# Single deliveries ---------------------------------------------------------------
+
+def batter_bowler_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.batter_bowler_matchups(read_table(spark, folder, "odi_deliveries"))
+
+
+def bowling_phase_economy(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.bowling_phase_economy(read_table(spark, folder, "odi_deliveries"),
+                                            _models(spark, folder).stg_odi_matches_data)
+
+
+def innings_run_resources(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.innings_run_resources(read_table(spark, folder, "odi_deliveries"))
+
+
 # Approximate aggregates ---------------------------------------------------------
 
 def approx_distinct_batters(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,8 +141,8 @@ def innings_total_forecast(stg_fow: DataFrame, summary: DataFrame,
                            cutoff: str = CUTOFF) -> DataFrame:
     """Forecast a first innings' final total at each fall of wicket.
 
-    For every first innings, each fall of wicket gives a checkpoint: wickets
-    down, balls used and score.  A linear regression trained on innings of
+    For every first innings, each fall of wicket but the tenth, which ends
+    the innings, gives a checkpoint: wickets down, balls used and score.  A linear regression trained on innings of
     matches dated before ``cutoff`` maps the checkpoint to the final total the
     match record gives for the batting side; innings dated on or after the
     cutoff are forecast.
@@ -157,7 +157,7 @@ def innings_total_forecast(stg_fow: DataFrame, summary: DataFrame,
         )).alias("s")).groupBy("match_id", F.col("s.team").alias("team")).agg(
         F.max("s.total").alias("final_total"))
     falls = (stg_fow.where((F.col("innings") == 1) & F.col("match_id").isNotNull()
-                           & F.col("team").isNotNull() & F.col("wicket_number").isNotNull()
+                           & F.col("team").isNotNull() & (F.col("wicket_number") < 10)
                            & F.col("team_runs").isNotNull() & F.col("over_number").isNotNull())
              .groupBy("match_id", "team", "wicket_number")
              .agg(F.min("team_runs").alias("runs_at_fall"),

@@ -71,6 +71,8 @@ def team_strength_fit(summary: DataFrame, tolerance: float = 1e-6,
         strengths = updated.select("team", F.col("s_new").alias("s"))
         if change is None or change < tolerance:
             break
+    else:
+        raise RuntimeError(f"team strengths still change after {max_iterations} iterations")
     out = wins.join(strengths, "team")
     return out.select(
         F.col("team").alias("team_name"), F.col("s").alias("strength"),

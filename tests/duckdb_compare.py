@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "odi_matches_data", "odi_batting_card", "odi_bowling_card", "odi_fow_card",
-    "odi_partnership_card", "players_info", "landing_files",
+    "odi_partnership_card", "players_info", "landing_files", "odi_deliveries",
 )
 
 
