@@ -6,9 +6,8 @@ aggregate) by two ordinary aggregations: first per (keys, id), then per keys.
 Both stages combine partially on the map side, so a hot key never gathers its
 raw rows in one task.
 
-``top_with_ties`` keeps a top-k report distributed: the k-th value is found
-with a bounded ``limit`` (per-partition top-k, then a merge of k rows per
-partition), and only rows at or above it are ranked.
+``top_with_ties`` filters on the rank itself, so Spark drops in every partition
+what cannot rank within k, before the few rows left meet in one task.
 """
 
 from __future__ import annotations
@@ -45,9 +44,6 @@ def top_with_ties(df: DataFrame, value: str, k: int, rank_name: str = "rank") ->
 
     Ties at the edge are all kept.  NULL values are never ranked.
     """
-    valued = df.where(F.col(value).isNotNull())
-    kth = valued.select(value).orderBy(F.col(value).desc()).limit(k).agg(F.min(value)).scalar()
-    candidates = valued.where(F.col(value) >= kth)
-    ranked = candidates.withColumn(
-        rank_name, F.rank().over(Window.orderBy(F.col(value).desc())).cast("bigint"))
-    return ranked.where(F.col(rank_name) <= k)
+    place = F.rank().over(Window.orderBy(F.col(value).desc()))
+    ranked = df.where(F.col(value).isNotNull()).withColumn(rank_name, place).where(F.col(rank_name) <= k)
+    return ranked.withColumn(rank_name, F.col(rank_name).cast("bigint"))

@@ -13,11 +13,13 @@ from crease.operators import (
     approximate,
     deliveries,
     innings_progress,
+    par_scores,
     player_records,
     prediction,
     quality,
     ratings,
     team_records,
+    totals,
 )
 from crease.plans import refresh
 from crease.plans.models import ScorecardModels
@@ -330,6 +332,11 @@ def innings_run_resources(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.innings_run_resources(read_table(spark, folder, "odi_deliveries"))
 
 
+def performance_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals by team, year and host country, with every subtotal."""
+    return totals.performance_cube(_models(spark, folder).fact_odi_performance)
+
+
 # Approximate aggregates ---------------------------------------------------------
 
 def approx_distinct_batters(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,6 +384,11 @@ def resume_interrupted_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 # Ratings and models -----------------------------------------------------------
 
+def venue_par_score(spark: SparkSession, folder: str) -> DataFrame:
+    """First-innings score that wins half of the matches at each venue."""
+    return par_scores.venue_par_score(_models(spark, folder).int_match_summary)
+
+
 def team_strength_fit(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.team_strength_fit(_models(spark, folder).int_match_summary)
 

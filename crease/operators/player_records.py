@@ -172,10 +172,10 @@ def series_top_performers(batting: DataFrame, bowling: DataFrame) -> DataFrame:
             .groupBy("series_id", F.col("bowler_id").alias("player"))
             .agg(F.sum(z("wickets")).alias("value"))
             .withColumn("category", F.lit("wickets")))
-    totals = runs.unionByName(wkts)
-    best = totals.groupBy("series_id", "category").agg(F.max("value").alias("best"))
-    j = totals.join(best, ["series_id", "category"])
-    return j.where((F.col("value") == F.col("best")) & (F.col("value") > 0)).select(
+    # Only the leaders of each partition are moved to the window.
+    place = F.rank().over(Window.partitionBy("series_id", "category").orderBy(F.col("value").desc()))
+    ranked = runs.unionByName(wkts).where(F.col("value") > 0).withColumn("place", place)
+    return ranked.where(F.col("place") == 1).select(
         "series_id", "category", "player", F.col("value").cast("bigint").alias("value"))
 
 
@@ -291,7 +291,7 @@ def debut_counts(stg_matches: DataFrame) -> DataFrame:
             .when(F.array_contains("xi2", F.col("player_id")), F.col("team2_name")))
     out = rows.select("match_id", "match_year", "player_id", team.alias("team_name")) \
         .groupBy("team_name", "match_year") \
-        .agg(F.count_distinct("match_id", "player_id").alias("debutants"))
+        .agg(F.count_distinct(F.struct("match_id", "player_id")).alias("debutants"))
     return out.where(F.col("debutants") > 0).select(
         "team_name", "match_year", F.col("debutants").cast("bigint").alias("debutants"))
 
@@ -337,15 +337,20 @@ def day_positions(rows: DataFrame, key: str, within_day: list, value: str) -> Da
         (F.col("s0") + F.col("s")).alias("cum"))
 
 
+# Innings of one batter that a window of player_rolling_form takes at most, besides those led in.
+FORM_BLOCK = 1000
+
+
 def player_rolling_form(stg_batting: DataFrame, stg_matches: DataFrame,
                         span: int = 10) -> DataFrame:
     """Rolling mean of each batter's current and previous ``span - 1`` innings.
 
     Innings are numbered per batter and carry running run totals
     (:func:`day_positions`); the sum over the last ``span`` innings is the
-    running total minus the one ``span`` positions earlier, found with an
-    equi-join on (batter, position).  No task ever holds a batter's whole
-    career, however many innings it has.
+    running total minus the one ``span`` positions earlier.  That one is looked
+    up within blocks of positions, each led in by the last ``span`` innings of
+    the block before.  No task ever holds a batter's whole career, however many
+    innings it has.
     """
     rows = stg_batting.where(F.col("batsman").isNotNull() & F.col("runs").isNotNull()).distinct()
     dated = rows.join(match_dates(stg_matches).select("match_id", "match_date"), "match_id") \
@@ -354,9 +359,13 @@ def player_rolling_form(stg_batting: DataFrame, stg_matches: DataFrame,
     within = [F.col("match_id").asc_nulls_last(), F.col("innings").asc_nulls_last(),
               F.col("runs").asc()]
     numbered = day_positions(dated, "batsman", within, "runs")
-    earlier = numbered.select("batsman", (F.col("idx") + span).alias("idx"),
-                              F.col("cum").alias("cum_before"))
-    j = numbered.join(earlier, ["batsman", "idx"], "left")
+    place = F.col("idx") - 1
+    own = F.floor(place / FORM_BLOCK)
+    leads_in = place % FORM_BLOCK >= FORM_BLOCK - span
+    in_blocks = numbered.withColumn(
+        "block", F.explode(F.when(leads_in, F.array(own, own + 1)).otherwise(F.array(own))))
+    earlier = F.lag("cum", span).over(Window.partitionBy("batsman", "block").orderBy("idx"))
+    j = in_blocks.withColumn("cum_before", earlier).where(F.col("block") == own)
     n = F.least(F.col("idx"), F.lit(span))
     total = F.col("cum") - F.coalesce(F.col("cum_before"), F.lit(0))
     return j.select("batsman", "match_id", "innings", "match_date", "runs",
@@ -378,7 +387,7 @@ def boundary_share_by_team_year(batting: DataFrame) -> DataFrame:
 def extras_discipline_by_team(stg_bowling: DataFrame) -> DataFrame:
     rows = stg_bowling.where(F.col("team").isNotNull())
     out = rows.groupBy("team").agg(
-        F.count_distinct("match_id", "innings").alias("innings_bowled"),
+        F.count_distinct(F.struct("match_id", "innings")).alias("innings_bowled"),
         F.sum(z("wides")).alias("wides"), F.sum(z("no_balls")).alias("no_balls"))
     return out.select("team", F.col("innings_bowled").cast("bigint").alias("innings_bowled"),
                       F.col("wides").cast("bigint").alias("wides"),

@@ -376,9 +376,8 @@ DEBUT_COUNTS_SQL = q.with_ctes(*_M, f"""d AS (
 )""", final="""SELECT CASE WHEN list_contains(xi1, player_id) THEN team1_name
                      WHEN list_contains(xi2, player_id) THEN team2_name END AS team_name,
   cast(match_year as bigint) AS match_year,
-  cast(count(DISTINCT CASE WHEN match_id IS NOT NULL THEN match_id || chr(1) || player_id END)
-       as bigint) AS debutants
-FROM d GROUP BY 1, 2 HAVING debutants > 0""")
+  count(DISTINCT row(match_id, player_id)) AS debutants
+FROM d GROUP BY 1, 2""")
 
 PLAYING_XI_APPEARANCES_SQL = q.with_ctes(*_M, f"""x AS (
   SELECT match_id, match_date, team1_name AS team_name,
@@ -416,8 +415,7 @@ FROM int_batting_performance WHERE team IS NOT NULL GROUP BY team, year(match_da
 
 EXTRAS_DISCIPLINE_BY_TEAM_SQL = q.with_ctes(STG_ODI_BOWLING_CARD_CTE, """a AS (
   SELECT team,
-    count(DISTINCT CASE WHEN match_id IS NOT NULL AND innings IS NOT NULL
-                        THEN match_id || chr(1) || cast(innings as varchar) END) AS ib,
+    count(DISTINCT row(match_id, innings)) AS ib,
     sum(coalesce(wides, 0)) AS wides, sum(coalesce(no_balls, 0)) AS no_balls
   FROM stg_odi_bowling_card WHERE team IS NOT NULL GROUP BY team
 )""", final=f"""SELECT team, cast(ib as bigint) AS innings_bowled, cast(wides as bigint) AS wides,
