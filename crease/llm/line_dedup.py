@@ -1,16 +1,17 @@
 """Removal of line blocks that a document shares with an earlier one.
 
-Overlapping documents are found through shared rare lines. Each rare line names
-the earliest document that holds it; a line held by many documents names one
-only together with its next line, so that a widespread line in itself connects
-nothing while copied passages do, however many copies there are. Every line
-thus gives at most one pair, and the work grows with the lines, not with the
-pairs of a group of copies.
+Overlapping documents are found through the shortest blocks with enough words to
+go: for each line the one that starts with it and the one that ends with it,
+which for a long line is the line itself. Each such block names the earliest
+document that holds it, however many do. Every line thus gives at most two
+pairs, and the work grows with the lines, not with the pairs of a group of
+copies.
 
 Each pair is aligned by patience diff: lines that are unique on both sides and
 in the same order on both are fixed first, then the equal lines next to them.
-Aligned blocks with enough words go from the later document. Documents are
-ordered by doc_id. Long documents are aligned section by section.
+Aligned blocks with enough words go from the later document, and so do those
+that it repeats or has in another order, which no alignment holds. Documents
+are ordered by doc_id. Long documents are aligned section by section.
 """
 
 from __future__ import annotations
@@ -23,13 +24,38 @@ from pyspark.sql import DataFrame, functions as F
 
 from crease.llm.storage import stored
 
-# A line that occurs more often counts only together with its next line.
-RARE_LINES = 16
 # Shorter common blocks stay.
 BLOCK_WORDS = 10
 SECTION_LINES = 512
 
 _WORDS = r"[\x20\x09-\x0D]+"
+# Powers of an odd number and of its inverse, modulo 2**64: hashes of runs of lines come from one running sum.
+_ODD = 0x9E3779B97F4A7C15
+_POWERS, _INVERSES = (np.array([pow(x, k, 2**64) for k in range(SECTION_LINES)], np.uint64) for x in (_ODD, pow(_ODD, -1, 2**64)))
+
+
+def shortest_blocks(lines: np.ndarray, words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first and last line of the shortest runs with ``least`` words that start or end with each line of a section.
+
+    Together they cover every longer run. No run starts or ends with a blank line.
+    """
+    least, after = max(least, 1), np.cumsum(words, dtype=np.int64)
+    before, filled = after - words, np.flatnonzero(words)
+    ends = np.searchsorted(after, before[filled] + least)
+    last = filled[after[filled] >= least]
+    starts = np.searchsorted(before, after[last] - least, "right") - 1
+    fits = ends < len(lines)
+    first, last = np.r_[filled[fits], starts], np.r_[ends[fits], last]
+    sums = np.r_[np.zeros(1, np.uint64), np.cumsum(lines.astype(np.uint64) * _POWERS[:len(lines)])]
+    return ((sums[last + 1] - sums[first]) * _INVERSES[first]).astype(np.int64), first, last
+
+
+def _keyed(batches, block_words: int):
+    for batch in batches:
+        keys = [np.unique(shortest_blocks(*(x.values.to_numpy(zero_copy_only=False) for x in row), block_words)[0])
+                for row in zip(batch.column("lines"), batch.column("words"))]
+        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "section": batch.column("section"),
+                                          "keys": pa.array(keys, pa.list_(pa.int64()))})
 
 
 def _longest_rising(values: np.ndarray) -> np.ndarray:
@@ -92,23 +118,29 @@ def _common_blocks(match: np.ndarray, words: np.ndarray, least: int) -> np.ndarr
     return np.flatnonzero(aligned & (total[run] >= least))
 
 
+def _held_blocks(lines: np.ndarray, words: np.ndarray, others: np.ndarray, other_words: np.ndarray, least: int) -> np.ndarray:
+    """Lines in runs of at least ``least`` words that ``others`` holds anywhere."""
+    keys, first, last = shortest_blocks(lines, words, least)
+    held = np.isin(keys, shortest_blocks(others, other_words, least)[0])
+    size = len(lines) + 1
+    return np.flatnonzero(np.cumsum(np.bincount(first[held], minlength=size) - np.bincount(last[held] + 1, minlength=size)))
+
+
 def _align(batches, block_words: int):
     for batch in batches:
-        rows = batch.to_pydict()
         gone = []
-        for section, lines, words, others in zip(rows["section"], batch.column("lines"), batch.column("words"),
-                                                 batch.column("other_lines")):
-            lines, others = (x.values.to_numpy(zero_copy_only=False) for x in (lines, others))
-            match = patience_matches(lines, others)
-            found = _common_blocks(match, words.values.to_numpy(zero_copy_only=False), block_words)
+        columns = [batch.column(c) for c in ("lines", "words", "other_lines", "other_words")]
+        for section, *row in zip(batch.column("section").to_pylist(), *columns):
+            lines, words, others, other_words = (x.values.to_numpy(zero_copy_only=False) for x in row)
+            found = np.union1d(_common_blocks(patience_matches(lines, others), words, block_words),
+                               _held_blocks(lines, words, others, other_words, block_words))
             gone.append((found + section * SECTION_LINES).tolist())
         yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "gone": pa.array(gone, pa.list_(pa.int64()))})
 
 
-def repeated_lines(docs: DataFrame, rare_count: int = RARE_LINES, block_words: int = BLOCK_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """doc_id and the sorted places, from 0, of the lines that an earlier document holds in common blocks."""
     text = docs.where("doc_id is not null and text is not null").select("doc_id", F.split("text", "\n").alias("line"))
-    blank = F.xxhash64(F.lit(""))
     lines = text.select(
         "doc_id",
         F.transform("line", lambda x: F.xxhash64(F.trim(x))).alias("hash"),
@@ -119,15 +151,10 @@ def repeated_lines(docs: DataFrame, rare_count: int = RARE_LINES, block_words: i
         .select("doc_id", (F.col("start") / SECTION_LINES).cast("int").alias("section"),
                 F.slice("hash", F.col("start") + 1, SECTION_LINES).alias("lines"),
                 F.slice("words", F.col("start") + 1, SECTION_LINES).alias("words")), "sections")
-    each = sections.select("doc_id", "section", F.posexplode("lines").alias("at", "hash"), "lines")
-    each = each.select("doc_id", "section", "hash", F.get("lines", F.col("at") + 1).alias("next")).where(F.col("hash") != blank)
-    common = stored(each.groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") > rare_count)
-                    .select(F.col("hash").alias("common")), "common-lines")
-    marked = each.join(common, F.col("hash") == F.col("common"), "left")
-    keyed = marked.select(
-        "doc_id", "section",
-        F.when(F.col("common").isNull(), F.col("hash"))
-        .when(F.col("next").isNotNull(), F.xxhash64("hash", "next")).alias("key")).where("key is not null")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    keyed = (sections.select("doc_id", "section", "lines", "words")
+             .mapInArrow(lambda batches: _keyed(batches, block_words), f"doc_id {kind}, section int, keys array<long>")
+             .select("doc_id", "section", F.explode("keys").alias("key")))
     first = stored(keyed.groupBy("key").agg(F.min(F.struct("doc_id", "section")).alias("first"), F.count("*").alias("n"))
                    .where("n > 1").select(F.col("key").alias("named"), "first"), "first-holders")
     pairs = (keyed.join(first, F.col("key") == F.col("named")).where("first.doc_id < doc_id")
@@ -135,17 +162,15 @@ def repeated_lines(docs: DataFrame, rare_count: int = RARE_LINES, block_words: i
              .distinct())
     pairs = stored(pairs, "overlaps")
     others = sections.select(F.col("doc_id").alias("other"), F.col("section").alias("other_section"),
-                             F.col("lines").alias("other_lines"))
+                             F.col("lines").alias("other_lines"), F.col("words").alias("other_words"))
     both = pairs.join(others, ["other", "other_section"]).join(sections, ["doc_id", "section"])
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    found = (both.select("doc_id", "section", "lines", "words", "other_lines")
+    found = (both.select("doc_id", "section", "lines", "words", "other_lines", "other_words")
              .mapInArrow(lambda batches: _align(batches, block_words), f"doc_id {kind}, gone array<long>"))
     return (found.select("doc_id", F.explode("gone").alias("line")).groupBy("doc_id")
             .agg(F.sort_array(F.collect_set("line")).alias("gone")))
 
 
-def remove_common_lines(docs: DataFrame, rare_count: int = RARE_LINES,
-                        block_words: int = BLOCK_WORDS) -> DataFrame:
+def remove_common_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` with the common blocks gone from ``text``, and n_lines and n_removed added.
 
     Lines are split at line feeds and compared without outer blanks. A text
@@ -155,7 +180,7 @@ def remove_common_lines(docs: DataFrame, rare_count: int = RARE_LINES,
     other, and what is found for one is removed from all of them. Rows without
     a doc_id are left alone. Columns named n_lines or n_removed are replaced.
     """
-    gone = repeated_lines(docs, rare_count, block_words)
+    gone = repeated_lines(docs, block_words)
     names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     rows = docs.select(F.struct(*names).alias("row"), F.col("doc_id").alias("id"))
     joined = rows.join(gone, F.col("id") == F.col("doc_id"), "left")

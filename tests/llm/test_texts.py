@@ -105,6 +105,21 @@ def test_common_line_blocks_go_from_the_later_document(spark):
     assert line_dedup.patience_matches(np.array([5, 1, 2, 3]), np.array([1, 2, 9, 3])).tolist() == [-1, 0, 1, 3]
 
 
+def test_common_lines_go_however_many_documents_hold_them(spark):
+    wide = "a line of more than ten words that stands in very many of these texts"
+    short = ["four words start it", "then four words more", "and four end it"]
+    texts = {i: f"own start {i}\n{wide}\nown end {i}" for i in range(40)}
+    texts |= {100 + i: "one line of a text that has very many exact copies here" for i in range(40)}
+    # Of the short lines' block, two earlier texts hold only a part each.
+    texts |= {200: "\n".join([*short[:2], "x"]), 201: "\n".join(["y", *short[1:]])}
+    texts |= {210 + i: "\n".join([f"before {i}", *short, f"after {i}"]) for i in range(40)}
+    texts |= {300: f"{wide}\nown words between\n{wide}"}
+    left = {r.doc_id: r.text for r in line_dedup.remove_common_lines(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    want = texts | {i: f"own start {i}\nown end {i}" for i in range(1, 40)} | {100 + i: "" for i in range(1, 40)}
+    assert left == want | {210 + i: f"before {i}\nafter {i}" for i in range(1, 40)} | {300: "own words between"}
+
+
 def test_quality_measures_and_verdict(spark, docs, rows):
     want = {}
     for r in rows:
