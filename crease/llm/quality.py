@@ -3,8 +3,9 @@
 Base rules reject texts of a few words and texts that mostly repeat themselves.
 Beyond them, a text is judged against its own kind: quantile sketches of each
 measure are gathered per language and source, and a document goes if it lies
-far above what is usual there. The sketches merge, so a source with few
-documents is judged by its language as a whole, without another pass.
+far above what is usual there. The sketches merge, so the language as a whole
+is known without another pass; it counts like a few more documents of the
+source, which matter less the more documents the source has.
 
 Everything here is column expressions and aggregates of Spark itself.
 """
@@ -19,8 +20,8 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WORDS = 5
 
-# A group's own sketch counts from so many documents on.
-GROUP_DOCUMENTS = 200
+# The language's limit counts like that of so many documents of the group.
+LANGUAGE_DOCUMENTS = 10
 # Each measure with the least distance from the median that counts as far.
 SHARES = {"symbol_share": 0.05, "dup_line_share": 0.4}
 # Distance allowed above the median, in spreads between the median and the lower tail.
@@ -79,10 +80,11 @@ def thresholds(measures: DataFrame) -> DataFrame:
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.col(c).cast("double")).alias(c) for c in SHARES]), "sketches")
     by_lang = groups.groupBy(F.col("lang").alias("of")).agg(*[F.kll_merge_agg_double(c).alias(f"all_{c}") for c in SHARES])
     both = groups.join(by_lang, F.col("lang").eqNullSafe(F.col("of")))
-    enough = F.col("n") >= GROUP_DOCUMENTS
+    part = LANGUAGE_DOCUMENTS / (F.col("n") + LANGUAGE_DOCUMENTS)
+    limits = {c: (_limit(F.col(c), least), _limit(F.col(f"all_{c}"), least)) for c, least in SHARES.items()}
+    # In this form equal limits stay exactly as they are.
     return stored(both.select("lang", "source", *[
-        _limit(F.when(enough, F.col(c)).otherwise(F.col(f"all_{c}")), least).alias(f"max_{c}")
-        for c, least in SHARES.items()]), "thresholds")
+        (own + (whole - own) * part).alias(f"max_{c}") for c, (own, whole) in limits.items()]), "thresholds")
 
 
 def base_failed() -> Column:

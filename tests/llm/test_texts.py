@@ -136,6 +136,16 @@ def test_quality_measures_and_verdict(spark, docs, rows):
     assert {r.doc_id for r in kept.collect()} == {i for i in range(80) if i % 4}
 
 
+def test_small_sources_are_judged_by_their_own_texts(spark):
+    rng = random.Random(3)
+    marked = lambda sign, step: " ".join(w + sign * (i % step == 0) for i, w in enumerate(sentence(rng, 50).split()))
+    # Made-up texts: prose, a small source with signs as in code, and one text of junk in a source of its own.
+    texts = [(i, sentence(rng, 50), "en", "prose") for i in range(300)]
+    texts += [(1000 + i, marked("$", 2), "en", "code") for i in range(60)] + [(2000, marked("$$$", 1), "en", "junk")]
+    kept = quality.good_documents(spark.createDataFrame(texts, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in kept.collect()} == {t[0] for t in texts} - {2000}
+
+
 def test_byte_encoding_equals_the_library(docs, rows):
     vocabulary = byte_bpe.Vocabulary.from_file(tokenizer_path(None, "byte_bpe_50k.tiktoken"))
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
