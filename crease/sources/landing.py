@@ -50,6 +50,9 @@ for _b in range(0x80, 0xA0):
     except UnicodeDecodeError:
         _CP1252_UNDEFINED += chr(_b)
 
+# So many lines of a file are written by one task.
+TASK_LINES = 50_000
+
 _INTEGER = r"^[+-]?[0-9]+$"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -254,7 +257,9 @@ def load_csv_folders(spark: SparkSession, landing: DataFrame, root: str,
     # The parsed rows go into one folder for each file, so that a table reads its own rows only.
     parsed = f"{ensure_checkpoint_dir(spark)}/csv-rows-{run_id}"
     file_id = F.md5(F.concat_ws("/", "folder", "file_name"))
-    rows.select(file_id.alias("file_id"), "values").repartition("file_id").write.partitionBy("file_id").parquet(parsed)
+    # A large file is dealt out in blocks of lines.
+    (rows.select(file_id.alias("file_id"), "values", F.floor(F.col("line_number") / TASK_LINES).alias("block"))
+     .repartition("file_id", "block").drop("block").write.partitionBy("file_id").parquet(parsed))
     stored = spark.read.schema("values array<string>, file_id string").parquet(parsed)
     failed = []
     for i, entry in enumerate(plan):

@@ -1,6 +1,7 @@
 """CSV loading from landed files, against a plain-Python statement of the rules."""
 
 import datetime
+import glob
 import os
 
 import pyarrow.parquet as pq
@@ -123,6 +124,22 @@ def test_a_table_that_cannot_be_written_is_reported(spark, scratch_dir, monkeypa
         ("afirst.csv", "failed", None), ("bnext.csv", "loaded", 1)}
 
 
+def test_lines_of_a_large_file_are_written_by_several_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(landing, "TASK_LINES", 10, raising=False)
+    folder, joined = landing.ensure_checkpoint_dir(spark).removeprefix("file:"), "spark.sql.adaptive.coalescePartitions.enabled"
+    before, was = set(glob.glob(f"{folder}/csv-rows-*")), spark.conf.get(joined)
+    df = make_landing(spark, [("in", "large.csv", b"a\n" + b"".join(b"%d\n" % i for i in range(200)), datetime.datetime(2026, 1, 1))])
+    # Tasks this small would be joined into one.
+    spark.conf.set(joined, "false")
+    try:
+        landing.load_csv_folders(spark, df, os.path.join(scratch_dir, "tables"))
+    finally:
+        spark.conf.set(joined, was)
+    parsed, = set(glob.glob(f"{folder}/csv-rows-*")) - before
+    assert len(glob.glob(f"{parsed}/file_id=*/part-*")) > 1
+    assert sorted(r.A for r in spark.table("staging.LARGE").collect()) == list(range(200))
+
+
 def test_upsert_keeps_latest_version_and_is_idempotent(spark, scratch_dir):
     t1, t2 = datetime.datetime(2026, 1, 1), datetime.datetime(2026, 2, 1)
     # Made-up match files: the later file corrects match 2 and adds match 3.
