@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.llm import (byte_bpe, language_id, line_dedup, ngram_join, packing, quality, substring_dedup,
-                        token_shards, vector_search)
+from crease.llm import (byte_bpe, language_id, line_dedup, ngram_join, packing, prefix_tree, quality, source_divergence,
+                        substring_dedup, token_shards, toxicity, vector_search)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +56,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return ngram_join.near_duplicate_groups(documents(spark, folder))
+
+
+def source_word_choice(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from those of the other sources of its language."""
+    return source_divergence.source_divergence(documents(spark, folder))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document abuses somebody."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return toxicity.toxicity_scores(documents(spark, folder), labels)
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every beginning that the rebuilt conversations share."""
+    return prefix_tree.rebuilt_prefixes(spark.read.parquet(f"{folder}/conversations.parquet"))
