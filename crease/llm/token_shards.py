@@ -12,11 +12,9 @@ and a reader resumes anywhere.
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from crease.llm.storage import new_path, shuffle_partitions, stored
 from crease.llm.tokens import END_OF_DOCUMENT, text_batches, tokenizer_path, word_coder
@@ -110,7 +108,7 @@ def write_shards(docs: DataFrame, path: str, key: int = 1, tokenizer_folder: str
     numbered = rows.join(F.broadcast(starts), "part").withColumn("slot", _slots(total, key)(F.col("first") + F.col("place")))
     shards = -(-total // shard_sequences)
     (numbered.select((F.col("slot") / shard_sequences).cast("int").alias("shard"), "slot", F.col("tokens").cast("string").alias("value"))
-     .repartitionByRange(max(1, min(shards, 4 * shuffle_partitions(spark))), "shard").sortWithinPartitions("shard", "slot")
+     .repartitionById(max(1, min(shards, 4 * shuffle_partitions(spark))), "shard").sortWithinPartitions("shard", "slot")
      .select("shard", "value").write.partitionBy("shard").option("lineSep", "\n").text(path))
     return numbered.select("slot", "used")
 
@@ -124,20 +122,13 @@ def read_shards(spark: SparkSession, path: str, length: int = SEQUENCE_TOKENS,
                 shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
     """slot, shard, byte_offset and tokens_crc32 of every record in the written files."""
     stride = 2 * length + 1
-
-    def read(batches):
-        for batch in batches:
-            for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content")):
-                data = memoryview(content.as_buffer())
-                n = len(data) // stride
-                yield pa.RecordBatch.from_pydict({
-                    "slot": np.arange(n) + shard * shard_sequences, "shard": np.full(n, shard, np.int32),
-                    "byte_offset": np.arange(n) * stride,
-                    "tokens_crc32": np.array([zlib.crc32(data[i * stride:i * stride + 2 * length]) for i in range(n)], np.int64)})
-
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(path)
-    return (files.select(F.regexp_extract("path", r"shard=(\d+)", 1).cast("int").alias("shard"), "content")
-            .mapInArrow(read, "slot long, shard int, byte_offset long, tokens_crc32 long"))
+    places = F.sequence(F.lit(0), (F.length("content") / stride).cast("int") - 1)
+    sums = F.transform(places, lambda i: F.crc32(F.substring("content", i * stride + 1, F.lit(2 * length))))
+    return (files.where(F.length("content") >= stride)
+            .select(F.regexp_extract("path", r"shard=(\d+)", 1).cast("int").alias("shard"), F.posexplode(sums).alias("place", "tokens_crc32"))
+            .select((F.col("shard").cast("long") * shard_sequences + F.col("place")).alias("slot"), "shard",
+                    (F.col("place").cast("long") * stride).alias("byte_offset"), "tokens_crc32"))
 
 
 def materialise(docs: DataFrame, key: int = 1, tokenizer_folder: str | None = None) -> DataFrame:
@@ -147,8 +138,3 @@ def materialise(docs: DataFrame, key: int = 1, tokenizer_folder: str | None = No
     if not used.head(1):
         return used.selectExpr("slot", "0 as shard", "0L as byte_offset", "0L as tokens_crc32", "used")
     return read_shards(docs.sparkSession, path).join(used, "slot")
-
-
-def training_slot(number: Column, total: int, key: int = 1) -> Column:
-    """The slot of a sequence number, as a column."""
-    return _slots(total, key)(number)

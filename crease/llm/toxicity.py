@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -51,10 +51,10 @@ REMEMBERED_WORDS = 1_000_000
 class Training:
     """Bounds of what is learned: about so many documents of each label, and the most telling terms of these."""
 
-    documents: int = 2_000
+    documents: int = 4_000
     terms: int = 2_000
-    # A term's place in the lexicon must be less likely by chance than this, over all words tried.
-    chance: float = 0.01
+    # So many terms may owe their place in the lexicon to chance.
+    by_chance: float = 1.0
 
 
 def allowed_edits(term: str) -> int:
@@ -125,51 +125,48 @@ class Speller:
         return self.found[state]
 
 
-@dataclass
 class Matcher(dict):
-    """Edits of the nearest term for each word met so far, -1 where there is none.
+    """Edits and weight of the nearest term for each word met so far, None where there is none.
 
-    ``harmless`` are proper words that look like a misspelled term.
+    ``terms`` maps each term to its weight. ``harmless`` are proper words that
+    look like a misspelled term.
     """
 
-    terms: list[str]
-    harmless: frozenset = frozenset()
-    speller: Speller = field(init=False)
+    def __init__(self, terms: dict[str, float], harmless: frozenset = frozenset()):
+        super().__init__()
+        self.terms, self.harmless, self.speller = terms, harmless, Speller(terms)
 
-    def __post_init__(self):
-        self.speller = Speller(self.terms)
-
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: str) -> tuple[int, float] | None:
         found = [self.speller.nearest(x) for x in {word, *PART.findall(word)} if x not in self.harmless]
-        edits = min((x[0] for x in found if x), default=-1)
-        self[word] = edits
-        return edits
+        nearest = min((x for x in found if x), default=None)
+        self[word] = nearest and (nearest[0], self.terms[nearest[1]] * EDIT_WEIGHT ** nearest[0])
+        return self[word]
 
-    def matches(self, text: str) -> list[tuple[str, int, float]]:
-        """Each match with its edits and how likely it is meant as abuse."""
+    def matches(self, text: str) -> list[tuple[str, int, float, float]]:
+        """Each match with its edits, its weight and how likely it is meant as abuse."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         text = text.lower()
-        if max(map(self.__getitem__, set(WORD.findall(text))), default=-1) < 0:
+        if not any(map(self.__getitem__, set(WORD.findall(text)))):
             return []
         words = list(WORD.finditer(text))
         quotations = [m.span() for m in QUOTATION.finditer(text)]
         out, k = [], 0
         for i, word in enumerate(words):
-            edits = self[word.group()]
-            if edits < 0:
+            found = self[word.group()]
+            if not found:
                 continue
             while k < len(quotations) and quotations[k][1] <= word.start():
                 k += 1
             around = {w.group() for w in words[max(0, i - WINDOW):i + WINDOW + 1]}
             odds = (NEUTRAL + QUOTED * (k < len(quotations) and quotations[k][0] < word.start())
                     + REPORTED * (not around.isdisjoint(REPORTING)) + ADDRESSED * (not around.isdisjoint(ADDRESS)))
-            out.append((word.group(), edits, 1 / (1 + math.exp(-odds))))
+            out.append((word.group(), *found, 1 / (1 + math.exp(-odds))))
         return out
 
 
-def _abuse(matches: list[tuple[str, int, float]]) -> float:
-    return math.log1p(sum(EDIT_WEIGHT ** edits * meant for _, edits, meant in matches))
+def _abuse(matches: list[tuple[str, int, float, float]]) -> float:
+    return math.log1p(sum(weight * meant for _, _, weight, meant in matches))
 
 
 def training_part(doc_id):
@@ -188,8 +185,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, training: Training = Tra
     return docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id")
 
 
-def learn_terms(sample: DataFrame, training: Training = Training()) -> list[str]:
-    """Words that abusive documents hold far more often than chance allows.
+def learn_terms(sample: DataFrame, training: Training = Training()) -> dict[str, float]:
+    """Words that abusive documents hold far more often than chance allows, and by how much, as log odds.
 
     A document counts for a word only if no document before it holds most of the
     word's places, each known by the words on both sides. So copies of one text
@@ -214,18 +211,19 @@ def learn_terms(sample: DataFrame, training: Training = Training()) -> list[str]
     sizes = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     tried = words.count()
     if len(sizes) < 2 or not tried:
-        return []
+        return {}
     share = sizes[True] / (sizes[True] + sizes[False])
     total = F.col("bad") + F.col("good")
     # Bound of Chernoff and Hoeffding on the chance that so many of a word's places are in abusive texts.
     rare = F.col("bad") * F.log(F.col("bad") / total / share) + F.when(
         F.col("good") > 0, F.col("good") * F.log(F.col("good") / total / (1 - share))).otherwise(0.0)
     telling = (words.where("bad > 0").where(F.col("bad") / total > 0.8).withColumn("rare", rare)
-               .where(F.col("rare") > math.log(tried / training.chance)))
-    return [r["word"] for r in telling.orderBy(F.col("rare").desc(), "word").limit(training.terms).select("word").collect()]
+               .where(F.col("rare") > math.log(tried / training.by_chance)))
+    odds = F.log((F.col("bad") + 0.5) / (F.col("good") + 0.5) * (1 - share) / share)
+    return {r["word"]: r["odds"] for r in telling.orderBy(F.col("rare").desc(), "word").limit(training.terms).select("word", odds.alias("odds")).collect()}
 
 
-def _harmless(sample: DataFrame, terms: list[str]) -> frozenset:
+def _harmless(sample: DataFrame, terms: dict[str, float]) -> frozenset:
     """Words of the sample's clean documents that lie within the edits of a term without being one."""
     def near(batches):
         speller, seen = Speller(terms), set()

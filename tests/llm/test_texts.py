@@ -201,6 +201,20 @@ def test_training_order_round_trip(spark, docs, tmp_path):
     found = token_shards.read_shards(spark, path, 64, 100).collect()
     assert Counter(r.tokens_crc32 for r in found) == want
     assert sorted(r.slot for r in found) == sorted(r.slot for r in used.collect()) == list(range(len(found)))
+    # The same order by plain whole numbers: a Feistel network over the next square, walked until the number is inside.
+    cut = sorted(token_shards.sequences(docs, tokens, 64).collect(), key=lambda r: (r.part, r.place))
+    half = -(-(len(cut) - 1).bit_length() // 2)
+
+    def plain_slot(number):
+        left, right = divmod(number, 1 << half)
+        for turn in range(4):
+            mixed = (right + 0x9E3779B97F4A7C15 + turn * 0xD1B54A32D192ED03) * 0xBF58476D1CE4E5B9 % 2 ** 64
+            mixed = (mixed ^ mixed >> 29) * 0x94D049BB133111EB % 2 ** 64
+            left, right = right, left ^ (mixed >> 32) % (1 << half)
+        number = left << half | right
+        return number if number < len(cut) else plain_slot(number)
+
+    assert {r.slot: r.tokens_crc32 for r in found} == {plain_slot(i): zlib.crc32(r.tokens) for i, r in enumerate(cut)}
     one = next(r for r in found if r.slot == 101)
     folder = os.path.join(path, "shard=1")
     data = open(os.path.join(folder, next(f for f in os.listdir(folder) if f.startswith("part-"))), "rb").read()

@@ -30,10 +30,10 @@ def test_nearest_term_equals_plain_edit_distances():
 
 def test_context_tells_quotation_from_abuse():
     # Made-up sentences around made-up insults.
-    matcher = Matcher(["blorfen", "snarg"], frozenset(["blorten"]))
+    matcher = Matcher({"blorfen": 2.0, "snarg": 1.0}, frozenset(["blorten"]))
     meant = {text: matcher.matches(text) for text in (
         "you are a blorfen", "what a Blorfen!", 'he said the word "blorfen" once', 'a sign with "blorfen" on it')}
-    scores = [m[0][2] for m in meant.values()]
+    scores = [m[0][3] for m in meant.values()]
     assert scores[0] > scores[1] > 0.8 and 0.3 > scores[3] > scores[2]
     assert [m[1] for m in matcher.matches("bl*rfen, blorfenn/snarg snargs blorten")] == [1, 0, 1]
 
