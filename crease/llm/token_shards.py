@@ -124,7 +124,9 @@ def read_shards(spark: SparkSession, path: str, length: int = SEQUENCE_TOKENS,
     stride = 2 * length + 1
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(path)
     places = F.sequence(F.lit(0), (F.length("content") / stride).cast("int") - 1)
-    sums = F.transform(places, lambda i: F.crc32(F.substring("content", i * stride + 1, F.lit(2 * length))))
+    # As an array's element the file's bytes are handed on; as a column they would be copied for every record.
+    sums = F.flatten(F.transform(F.array("content"), lambda data: F.transform(
+        places, lambda i: F.crc32(F.substring(data, i * stride + 1, F.lit(2 * length))))))
     return (files.where(F.length("content") >= stride)
             .select(F.regexp_extract("path", r"shard=(\d+)", 1).cast("int").alias("shard"), F.posexplode(sums).alias("place", "tokens_crc32"))
             .select((F.col("shard").cast("long") * shard_sequences + F.col("place")).alias("slot"), "shard",
