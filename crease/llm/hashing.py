@@ -56,7 +56,7 @@ _FOLDED = _BYTES.copy()
 _FOLDED[65:91] = _BYTES[97:123]
 
 
-def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array | pa.ChunkedArray, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Bytes and document offsets of the column, in slices of whole documents.
 
     A null text is an empty one.
@@ -71,7 +71,7 @@ def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray,
     data = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
     at = 0
     while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most_bytes, "right")) - 1)
         end = min(end, len(texts))
         yield data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at]
         at = end

@@ -19,15 +19,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from crease.llm.hashing import runs, string_hashes, text_slices, word_bytes
+from crease.llm.recurrence import blocks_for
 from crease.llm.storage import shuffle_partitions, stored
+from crease.llm.tokens import text_batches
 
 # A term counts for a language when at least so many of its documents hold it.
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 
-# Text bytes that a task counts before it sends, and rows it merges at a time.
-BLOCK_BYTES = 32 << 20
-MERGED_ROWS = 4_000_000
+# Text bytes that a task counts at once, and rows that it merges at a time.
+BLOCK_BYTES = 12 << 20
+MERGED_ROWS = 1_500_000
+# Text bytes whose strings meet in one task.
+BUCKET_BYTES = 16 << 20
 # Probabilities of one block of terms and all sources.
 TABLE_CELLS = 2_000_000
 
@@ -57,7 +61,8 @@ class Tally:
     def merged(self) -> tuple[pa.Table, pa.Table]:
         uses = pa.concat_tables(self.uses).group_by(["lang", "source", "key"], use_threads=False).aggregate([("n", "sum")])
         holders = pa.concat_tables(self.holders).group_by(["lang", "key", "document"], use_threads=False).aggregate([])
-        return uses.rename_columns(["lang", "source", "key", "n"]), first_holders(holders, self.most)
+        rows = _first(_codes(holders["lang"], holders["key"]), holders["document"].to_numpy(), self.most)
+        return uses.rename_columns(["lang", "source", "key", "n"]), holders.take(rows)
 
 
 def _whole(column: pa.ChunkedArray) -> pa.Array:
@@ -73,32 +78,30 @@ def _codes(*columns: pa.ChunkedArray) -> np.ndarray:
     return out
 
 
-def first_holders(holders: pa.Table, most: int) -> pa.Table:
-    """The ``most`` smallest document numbers of each lang and key."""
-    if not holders.num_rows:
-        return holders
-    key, document = _codes(holders["lang"], holders["key"]), holders["document"].to_numpy()
+def _first(key: np.ndarray, document: np.ndarray, most: int) -> np.ndarray:
+    """Rows with the ``most`` smallest documents of each key."""
     order = np.lexsort((document, key))
     key = key[order]
-    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
     place = np.arange(len(key)) - np.repeat(starts, np.diff(starts, append=len(key)))
-    return holders.take(order[place < most])
+    return order[place < most]
 
 
-def _sent(tally: Tally, buckets: int):
-    """A tally as one message for each bucket; a key is in the same bucket everywhere."""
+def _sent(uses: pa.Table, holders: pa.Table, buckets: int):
+    """One message for each bucket; a key is in the same bucket everywhere, and its rows lie together."""
     def parts(table):
-        bucket = (string_hashes(_whole(table["key"])) % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        return table.take(order).combine_chunks(), np.searchsorted(bucket[order], np.arange(buckets + 1))
+        hashes = string_hashes(_whole(table["key"]))
+        order = np.argsort(hashes)
+        bucket = ((hashes[order] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+        return table.take(order).combine_chunks(), np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
 
     def packed(table):
         out = pa.BufferOutputStream()
-        with pa.ipc.new_stream(out, table.schema) as writer:
+        with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
             writer.write_table(table)
         return out.getvalue().to_pybytes()
 
-    (uses, cuts), (holders, other_cuts) = (parts(x) for x in tally.merged())
+    (uses, cuts), (holders, other_cuts) = parts(uses), parts(holders)
     for k in np.flatnonzero(np.diff(cuts)).tolist():
         yield pa.RecordBatch.from_arrays(
             [pa.array([k], pa.int32()), pa.array([packed(uses.slice(cuts[k], cuts[k + 1] - cuts[k]))], pa.binary()),
@@ -114,21 +117,28 @@ def _received(batches, most: int) -> Tally | None:
     return tally if tally.uses else None
 
 
-def _chunk_tally(batch: pa.RecordBatch, first: int, tally: Tally) -> None:
-    """Add the chunks of some documents, which are numbered from ``first``."""
-    lang, source, at = batch.column("lang"), batch.column("source"), 0
-    for data, offsets in text_slices(batch.column("text")):
-        chunks, counts = runs(data, word_bytes(data), offsets)
-        coded = chunks.dictionary_encode()
-        documents = np.arange(at, at + len(counts))
-        at += len(counts)
-        # A document's use of a chunk is one row from here on.
-        pair, n = np.unique(np.repeat(documents, counts) * len(coded.dictionary) + coded.indices.to_numpy(), return_counts=True)
-        document, chunk = np.divmod(pair, max(1, len(coded.dictionary)))
-        langs, keys = lang.take(pa.array(document)), coded.dictionary.take(pa.array(chunk))
-        tally.add(pa.table({"lang": langs, "source": source.take(pa.array(document)), "key": keys, "n": pa.array(n, pa.int64())})
-                  .group_by(["lang", "source", "key"], use_threads=False).aggregate([("n", "sum")]).rename_columns(["lang", "source", "key", "n"]),
-                  first_holders(pa.table({"lang": langs, "key": keys, "document": document + first}), tally.most))
+def _chunk_uses(batch: pa.RecordBatch, first: int, most: int) -> tuple[pa.Table, pa.Table]:
+    """Uses and holders of the chunks of some documents, which are numbered from ``first``."""
+    data, offsets = next(text_slices(batch.column("text"), 1 << 62))
+    chunks, counts = runs(data, word_bytes(data), offsets)
+    coded = chunks.dictionary_encode()
+    size = max(1, len(coded.dictionary))
+    # A document's use of a chunk is one row from here on.
+    pair, n = np.unique(np.repeat(np.arange(len(counts)), counts) * size + coded.indices.to_numpy(), return_counts=True)
+    document, chunk = np.divmod(pair, size)
+
+    def strings(column, rows, key):
+        return batch.column(column).take(pa.array(rows)), coded.dictionary.take(pa.array(key))
+
+    lang, group = (_codes(*(pa.chunked_array([batch.column(c)]) for c in names)) for names in (["lang"], ["lang", "source"]))
+    totals = pa.table({"place": group[document] * size + chunk, "row": document, "n": n}).group_by("place", use_threads=False).aggregate(
+        [("row", "min"), ("n", "sum")])
+    row, key = totals["row_min"].to_numpy(), totals["place"].to_numpy() % size
+    langs, keys = strings("lang", row, key)
+    uses = pa.table({"lang": langs, "source": batch.column("source").take(pa.array(row)), "key": keys, "n": totals["n_sum"]})
+    early = _first(lang[document] * size + chunk, document, most)
+    langs, keys = strings("lang", document[early], chunk[early])
+    return uses, pa.table({"lang": langs, "key": keys, "document": document[early] + first})
 
 
 def terms_of(chunks: pa.LargeBinaryArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
@@ -161,26 +171,20 @@ def _term_tally(tally: Tally) -> Tally:
 
 def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """lang, source, term and n: occurrences of the terms that at least ``least_documents`` of a language's documents hold."""
-    buckets = shuffle_partitions(docs.sparkSession)
+    buckets = blocks_for(docs, BUCKET_BYTES)
 
     def count(batches):
         from pyspark import TaskContext
 
-        tally, size, number = Tally(least_documents), 0, TaskContext.get().partitionId() << 40
-        for batch in batches:
-            _chunk_tally(batch, number, tally)
+        number = TaskContext.get().partitionId() << 40
+        for batch in text_batches(batches, BLOCK_BYTES):
+            yield from _sent(*_chunk_uses(batch, number, least_documents), buckets)
             number += batch.num_rows
-            size += batch.column("text").nbytes
-            if size > BLOCK_BYTES:
-                yield from _sent(tally, buckets)
-                tally, size = Tally(least_documents), 0
-        if tally.uses:
-            yield from _sent(tally, buckets)
 
     def split(batches):
         tally = _received(batches, least_documents)
         if tally:
-            yield from _sent(_term_tally(tally), buckets)
+            yield from _sent(*_term_tally(tally).merged(), buckets)
 
     def keep(batches):
         tally = _received(batches, least_documents)
