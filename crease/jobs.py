@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import (
+    adjusted_rates,
     approximate,
+    chases,
     deliveries,
     innings_progress,
     par_scores,
@@ -19,6 +21,7 @@ from crease.operators import (
     quality,
     ratings,
     team_records,
+    timelines,
     totals,
 )
 from crease.plans import refresh
@@ -332,6 +335,22 @@ def innings_run_resources(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.innings_run_resources(read_table(spark, folder, "odi_deliveries"))
 
 
+def opposition_adjusted_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs per ball of every batter and bowler, adjusted for the opponents they faced."""
+    return adjusted_rates.opposition_adjusted_rates(read_table(spark, folder, "odi_deliveries"))
+
+
+def team_tours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's tours of foreign countries, with their results."""
+    return timelines.team_tours(_models(spark, folder).int_team_innings_performance)
+
+
+def player_team_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    """Which team each player belonged to, from when to when, with the awards won there."""
+    m = _models(spark, folder)
+    return timelines.player_team_tenure(m.stg_odi_batting_card, m.stg_odi_bowling_card, m.stg_odi_matches_data)
+
+
 def performance_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Totals by team, year and host country, with every subtotal."""
     return totals.performance_cube(_models(spark, folder).fact_odi_performance)
@@ -397,6 +416,11 @@ def match_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
     return prediction.match_outcome_model(_models(spark, folder).int_match_summary)
 
 
+def chase_win_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely the side batting second is to win after each over of later chases."""
+    return chases.chase_win_probability(read_table(spark, folder, "odi_deliveries"), _models(spark, folder).int_match_summary)
+
+
 def innings_total_forecast(spark: SparkSession, folder: str) -> DataFrame:
     m = _models(spark, folder)
     return prediction.innings_total_forecast(m.stg_odi_fow_card, m.int_match_summary)
