@@ -107,6 +107,33 @@ def runs(data: np.ndarray, solid: np.ndarray, offsets: np.ndarray) -> tuple[pa.L
         pa.large_binary(), len(starts), [None, pa.py_buffer(ends_in_row), pa.py_buffer(data[solid])]), counts
 
 
+def string_hashes(strings: pa.LargeBinaryArray) -> np.ndarray:
+    """Hash of each string, as ``word_hashes`` gives it for a word."""
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[strings.offset:strings.offset + len(strings) + 1]
+    data = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
+    out, at = np.empty(len(strings), np.uint64), 0
+    while at < len(strings):
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
+        some = offsets[at:end + 1] - offsets[at]
+        out[at:end] = _range_hashes(_BYTES[data[offsets[at]:offsets[end]]], some[:-1], some[1:], _BYTE_STEP)
+        at = end
+    return out
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of each word, and the number of words of each document."""
+    return spans(word_bytes(data), offsets)
+
+
+def runs(data: np.ndarray, solid: np.ndarray, offsets: np.ndarray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+    """The runs of ``solid`` bytes as strings, and their number per document."""
+    starts, ends, counts = spans(solid, offsets)
+    ends_in_row = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(starts), [None, pa.py_buffer(ends_in_row), pa.py_buffer(data[solid])]), counts
+
+
 def string_hashes(strings: pa.LargeBinaryArray) -> np.ndarray:
     """Hash of each string, as ``word_hashes`` gives it for a word."""
     _, offsets, data = strings.buffers()

@@ -28,10 +28,10 @@ LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 
 # Text bytes that a task counts at once, and rows that it merges at a time.
-BLOCK_BYTES = 12 << 20
-MERGED_ROWS = 1_500_000
+BLOCK_BYTES = 8 << 20
+MERGED_ROWS = 1_000_000
 # Text bytes whose strings meet in one task.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 12 << 20
 # Probabilities of one block of terms and all sources.
 TABLE_CELLS = 2_000_000
 
