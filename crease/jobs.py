@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import (
     adjusted_rates,
+    aliases,
     approximate,
     chases,
     deliveries,
@@ -227,6 +228,11 @@ def player_profile_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return player_records.player_profile_enriched(m.dim_player, m.stg_players_info)
 
 
+def player_alias_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Players who may be registered under two IDs, by nearly equal names."""
+    return aliases.player_alias_pairs(_models(spark, folder).stg_players_info)
+
+
 def player_age_at_debut(spark: SparkSession, folder: str) -> DataFrame:
     m = _models(spark, folder)
     return player_records.player_age_at_debut(m.stg_odi_batting_card, m.stg_odi_bowling_card,
