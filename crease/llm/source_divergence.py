@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from crease.llm.hashing import runs, string_hashes, text_slices, word_bytes
 from crease.llm.recurrence import blocks_for
-from crease.llm.storage import shuffle_partitions, stored
+from crease.llm.storage import stored
 from crease.llm.tokens import text_batches
 
 # A term counts for a language when at least so many of its documents hold it.
@@ -32,7 +32,8 @@ BLOCK_BYTES = 8 << 20
 MERGED_ROWS = 1_000_000
 # Text bytes whose strings meet in one task.
 BUCKET_BYTES = 12 << 20
-# Probabilities of one block of terms and all sources.
+# Terms of a language that one task compares, and shares that it holds at once.
+TASK_TERMS = 20_000
 TABLE_CELLS = 2_000_000
 
 _MESSAGE = "bucket int, uses binary, holders binary"
@@ -275,7 +276,8 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
                             F.call_function("div", (p - q) * (p - q), p + q).alias("value"))
                     .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top))
 
-    parts = shuffle_partitions(docs.sparkSession)
+    # Each part gives a row for every two sources, so there are no more parts than terms need.
+    parts = 1 + (sizes.agg(F.max("terms")).first()[0] or 0) // TASK_TERMS
     dealt = by_term.select("lang", F.pmod(F.xxhash64("term"), F.lit(parts)).cast("int").alias("deal"), "uses")
     sources = sizes.where("terms > 0").select(
         "lang", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("deal"), "source",

@@ -42,9 +42,9 @@ def plain_divergence(rows, least, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("block, merged, cells", [(32 << 20, 4_000_000, 2_000_000), (100, 50, 7)])
-def test_divergence_equals_a_plain_count(spark, monkeypatch, block, merged, cells):
-    for name, value in {"BLOCK_BYTES": block, "MERGED_ROWS": merged, "TABLE_CELLS": cells}.items():
+@pytest.mark.parametrize("block, merged, terms, cells", [(8 << 20, 1_000_000, 20_000, 2_000_000), (100, 50, 4, 7)])
+def test_divergence_equals_a_plain_count(spark, monkeypatch, block, merged, terms, cells):
+    for name, value in {"BLOCK_BYTES": block, "MERGED_ROWS": merged, "TASK_TERMS": terms, "TABLE_CELLS": cells}.items():
         monkeypatch.setattr(source_divergence, name, value)
     rng = random.Random(7)
     words = ["Sun", "sun,", "(moon)", "l'eau", "É", "é", "x1y", "--", "漢字", "a b", "tree-tree", "12"] + [f"w{chr(97 + i)}" for i in range(12)]
