@@ -25,7 +25,7 @@ def pair_totals(deliveries: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("balls"), F.sum("runs").alias("runs")))
 
 
-def opposition_adjusted_rates(deliveries: DataFrame, penalty: float = 60.0, tolerance: float = 1e-11,
+def opposition_adjusted_rates(deliveries: DataFrame, penalty: float = 60.0, tolerance: float = 1e-9,
                               max_steps: int = 1000) -> DataFrame:
     """role, player_id, balls, runs_per_ball and adjusted_runs_per_ball of every batter and bowler.
 
