@@ -29,7 +29,7 @@ TOP_TERMS = 10
 
 # Text bytes that a task counts at once, and rows that it merges at a time.
 BLOCK_BYTES = 8 << 20
-MERGED_ROWS = 1_000_000
+MERGED_ROWS = 600_000
 # Text bytes whose strings meet in one task.
 BUCKET_BYTES = 12 << 20
 # Terms of a language that one task compares, and shares that it holds at once.
@@ -108,6 +108,9 @@ def _sent(uses: pa.Table, holders: pa.Table, buckets: int):
             [pa.array([k], pa.int32()), pa.array([packed(uses.slice(cuts[k], cuts[k + 1] - cuts[k]))], pa.binary()),
              pa.array([packed(holders.slice(other_cuts[k], other_cuts[k + 1] - other_cuts[k]))], pa.binary())],
             ["bucket", "uses", "holders"])
+    # A worker lives on with the next task beside it, so it gives back what this block took.
+    del uses, holders
+    pa.default_memory_pool().release_unused()
 
 
 def _received(batches, most: int) -> Tally | None:
