@@ -5,9 +5,9 @@ levels, each level a random sixteenth of the one below, and keeps the links as
 flat arrays in one row. A search enters at the top, follows the links towards
 the query level by level with a growing beam, and the shards' best are merged.
 
-Nearness is the inner product. For the links, every vector gets one more
-component that makes all lengths in the shard equal; the distances then order
-the vectors as the inner products with a query do.
+Nearness is the inner product, so both direction and length matter. Each vector
+is linked to those near it in direction, which lead a search around, and to those
+with the largest inner products with it, which lead from short vectors to long ones.
 """
 
 from __future__ import annotations
@@ -42,18 +42,39 @@ def usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(x, lambda v: v != 0), F.lit(False))
 
 
+def directions(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row at length 1, and the lengths; very large and very small components are kept apart."""
+    largest = np.abs(points).max(axis=1, keepdims=True)
+    points = points / largest
+    lengths = np.linalg.norm(points, axis=1, keepdims=True)
+    return points / lengths, lengths * largest
+
+
+def scaled(points: np.ndarray) -> np.ndarray:
+    """In single precision, with the longest at length 1 and none so short that its square is lost."""
+    units, lengths = directions(points)
+    return (units * np.maximum(lengths / lengths.max(), 1e-12)).astype(np.float32)
+
+
 def _levels(n: int, seed: int) -> np.ndarray:
     """Highest level of each vector."""
     return (-np.log(1 - np.random.default_rng(seed).random(n)) / np.log(16)).astype(np.int64)
 
 
 def _links(points: np.ndarray, shape: Shape) -> np.ndarray:
-    """Neighbours of each point, padded with -1: near ones in different directions, and those that chose it."""
+    """Neighbours of each point, padded with -1.
+
+    First those near it in direction, spread to all sides, and those that chose
+    it so; then those with the largest inner products.
+    """
     n = len(points)
     if n < 2:
         return np.full((n, 1), -1, np.int32)
     k = min(shape.candidates, n - 1)
+    lengths = np.linalg.norm(points, axis=1)
+    points = points / lengths[:, None]
     near, closeness = np.empty((n, k), np.int64), np.empty((n, k), np.float32)
+    strong = np.empty((n, min(shape.links, n - 1)), np.int32)
     for start in range(0, n, 512):
         dots = points[start:start + 512] @ points.T
         rows = np.arange(len(dots))
@@ -63,6 +84,7 @@ def _links(points: np.ndarray, shape: Shape) -> np.ndarray:
         order = np.argsort(-values, axis=1)
         near[start:start + 512] = np.take_along_axis(best, order, 1)
         closeness[start:start + 512] = np.take_along_axis(values, order, 1)
+        strong[start:start + 512] = np.argpartition(dots * lengths, n - strong.shape[1], axis=1)[:, n - strong.shape[1]:]
     # A candidate is linked unless a chosen one is nearer to it than the point itself is.
     taken = np.zeros((n, k), bool)
     for start in range(0, n, 512):
@@ -84,7 +106,7 @@ def _links(points: np.ndarray, shape: Shape) -> np.ndarray:
     fits = place < 2 * shape.links
     out = np.full((n, 2 * shape.links), -1, np.int32)
     out[source[fits], place[fits]] = target[fits]
-    return out
+    return np.hstack([out, strong])
 
 
 def _search(points: np.ndarray, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int):
@@ -135,9 +157,7 @@ def build_index(vectors: DataFrame, id_column: str = "vec_id", vector: str = "em
         ids, values = ids[order], values[order]
         points, whose = np.unique(values, axis=0, return_inverse=True)
         members = np.argsort(whose.ravel(), kind="stable")
-        scaled = points / np.linalg.norm(points, axis=1).max()
-        rest = np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1)))
-        graph = np.hstack([scaled, rest[:, None]]).astype(np.float32)
+        graph = scaled(points)
         top, levels, kept = _levels(len(points), shape.seed), [], []
         for level in range(int(top.max()) + 1):
             some = np.flatnonzero(top >= level)
@@ -158,7 +178,7 @@ class Shard:
     def __init__(self, row: dict, shape: Shape):
         self.shape = shape
         self.points = np.frombuffer(row["points"]).reshape(-1, row["width"])
-        self.single = self.points.astype(np.float32)
+        self.single = scaled(self.points)
         self.vec_ids, self.counts = np.frombuffer(row["vec_ids"], np.int64), np.frombuffer(row["counts"], np.int64)
         self.firsts = np.cumsum(self.counts) - self.counts
         self.levels = [np.frombuffer(x, np.int32) for x in row["levels"]]
@@ -167,10 +187,11 @@ class Shard:
     def nearest(self, queries: np.ndarray) -> np.ndarray:
         """Points near each query, -1 for none."""
         entry = np.zeros((len(queries), 1), np.int64)
+        queries = directions(queries)[0].astype(np.float32)
         for level in range(len(self.levels) - 1, -1, -1):
             some = self.levels[level]
             beam = self.shape.upper_beam if level else self.shape.beam
-            found, scores = _search(self.single[some], self.links[level], queries.astype(np.float32), entry, beam)
+            found, scores = _search(self.single[some], self.links[level], queries, entry, beam)
             found = np.where(np.isfinite(scores), some[np.minimum(found, len(some) - 1)], -1)
             entry = np.searchsorted(self.levels[level - 1], found) if level else found
             if level:

@@ -239,6 +239,23 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 35 * 20 and set(found) == set(range(0, 700, 20))
 
 
+@pytest.mark.parametrize("lengths, shard", [("equal", 8192), ("near", 8192), ("near", 1500), ("far", 1500)])
+def test_vectors_of_any_length_are_found(spark, monkeypatch, lengths, shard):
+    monkeypatch.setattr(vector_search, "SHARD_VECTORS", shard)
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(4000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors *= {"equal": np.ones((4000, 1)), "near": rng.uniform(0.5, 1.5, (4000, 1)), "far": np.exp(rng.normal(size=(4000, 1)))}[lengths]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(table.where("vec_id % 20 = 0"), table).toPandas().groupby("query_id")["vec_id"]
+    hits = 0
+    for query, ids in found:
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(ids) & set(np.argsort(-scores)[:20].tolist()))
+    assert len(found) == 200 and hits >= 0.95 * 200 * 20
+
+
 def test_conversations_from_events(spark):
     # Made-up logs: streamed deltas, an edit that abandons an answer, a regenerated answer, control strings.
     log = [(1, 0, 1, "message", "user", "hel"), (1, 0, 2, "delta", "user", "lo"), (1, 1, 3, "delta", "assistant", "old answer"),
