@@ -42,7 +42,7 @@ def _power(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
-def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, step: int) -> np.ndarray:
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, step: int) -> np.ndarray:
     """Polynomial hash of values[start:end] for each range."""
     n = len(values)
     sums = np.zeros(n + 1, dtype=np.uint64)
@@ -116,7 +116,7 @@ def string_hashes(strings: pa.LargeBinaryArray) -> np.ndarray:
     while at < len(strings):
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, "right")) - 1)
         some = offsets[at:end + 1] - offsets[at]
-        out[at:end] = _range_hashes(_BYTES[data[offsets[at]:offsets[end]]], some[:-1], some[1:], _BYTE_STEP)
+        out[at:end] = range_hashes(_BYTES[data[offsets[at]:offsets[end]]], some[:-1], some[1:], _BYTE_STEP)
         at = end
     return out
 
@@ -139,7 +139,7 @@ def string_hashes(strings: pa.LargeBinaryArray) -> np.ndarray:
     _, offsets, data = strings.buffers()
     offsets = np.frombuffer(offsets, np.int64)[strings.offset:strings.offset + len(strings) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
-    return _range_hashes(_BYTES[data[offsets[0]:offsets[-1]]], offsets[:-1] - offsets[0], offsets[1:] - offsets[0], _BYTE_STEP)
+    return range_hashes(_BYTES[data[offsets[0]:offsets[-1]]], offsets[:-1] - offsets[0], offsets[1:] - offsets[0], _BYTE_STEP)
 
 
 def word_hashes(texts: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -151,7 +151,7 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> t
     hashes, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for data, offsets in text_slices(texts):
         starts, ends, n = word_spans(data, offsets)
-        hashes.append(_range_hashes(table[data], starts, ends, _BYTE_STEP))
+        hashes.append(range_hashes(table[data], starts, ends, _BYTE_STEP))
         counts.append(n)
     return np.concatenate(hashes), np.concatenate(counts)
 
@@ -160,10 +160,10 @@ def window_hashes(words: np.ndarray, counts: np.ndarray, length: int) -> tuple[n
     """First word and hash of each run of ``length`` words within one document."""
     ends = np.repeat(np.cumsum(counts), counts)
     starts = np.flatnonzero(np.arange(len(words)) + length <= ends)
-    return starts, _range_hashes(words, starts, starts + length, _WORD_STEP)
+    return starts, range_hashes(words, starts, starts + length, _WORD_STEP)
 
 
 def sequence_hashes(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """One hash of each document's whole word sequence."""
     ends = np.cumsum(counts)
-    return _range_hashes(words, ends - counts, ends, _WORD_STEP)
+    return range_hashes(words, ends - counts, ends, _WORD_STEP)

@@ -7,11 +7,14 @@ document that holds it, however many do. Every line thus gives at most two
 pairs, and the work grows with the lines, not with the pairs of a group of
 copies.
 
-Each pair is aligned by patience diff: lines that are unique on both sides and
-in the same order on both are fixed first, then the equal lines next to them.
-Aligned blocks with enough words go from the later document, and so do those
-that it repeats or has in another order, which no alignment holds. Documents
-are ordered by doc_id. Long documents are aligned section by section.
+The blocks of each pair are aligned by patience diff: those that are unique on
+both sides and in the same order on both. What is left is aligned again, which
+finds blocks that were moved or repeated, until nothing aligns. Aligned blocks go
+from the later document. Documents are ordered by doc_id.
+
+Blank lines are not compared; those inside a removed block go with it. Long
+documents are aligned section by section, and a section also holds the next few
+lines, so that no block is cut at its end.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from crease.llm.hashing import range_hashes
 from crease.llm.storage import stored
 
 # Shorter common blocks stay.
@@ -29,25 +33,22 @@ BLOCK_WORDS = 10
 SECTION_LINES = 512
 
 _WORDS = r"[\x20\x09-\x0D]+"
-# Powers of an odd number and of its inverse, modulo 2**64: hashes of runs of lines come from one running sum.
-_ODD = 0x9E3779B97F4A7C15
-_POWERS, _INVERSES = (np.array([pow(x, k, 2**64) for k in range(SECTION_LINES)], np.uint64) for x in (_ODD, pow(_ODD, -1, 2**64)))
+_LINE_STEP = 0x9E3779B97F4A7C15
 
 
 def shortest_blocks(lines: np.ndarray, words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first and last line of the shortest runs with ``least`` words that start or end with each line of a section.
+    """Hash, first and last line of the shortest runs with ``least`` words that start or end with each line, in order.
 
-    Together they cover every longer run. No run starts or ends with a blank line.
+    Together they cover every longer run. Every line has a word.
     """
-    least, after = max(least, 1), np.cumsum(words, dtype=np.int64)
-    before, filled = after - words, np.flatnonzero(words)
-    ends = np.searchsorted(after, before[filled] + least)
-    last = filled[after[filled] >= least]
+    after = np.cumsum(words, dtype=np.int64)
+    before = after - words
+    ends, last = np.searchsorted(after, before + least), np.flatnonzero(after >= least)
     starts = np.searchsorted(before, after[last] - least, "right") - 1
-    fits = ends < len(lines)
-    first, last = np.r_[filled[fits], starts], np.r_[ends[fits], last]
-    sums = np.r_[np.zeros(1, np.uint64), np.cumsum(lines.astype(np.uint64) * _POWERS[:len(lines)])]
-    return ((sums[last + 1] - sums[first]) * _INVERSES[first]).astype(np.int64), first, last
+    fits = np.flatnonzero(ends < len(lines))
+    runs = np.unique(np.r_[fits * len(lines) + ends[fits], starts * len(lines) + last])
+    first, last = runs // max(len(lines), 1), runs % max(len(lines), 1)
+    return range_hashes(lines.astype(np.uint64), first, last + 1, _LINE_STEP).astype(np.int64), first, last
 
 
 def _keyed(batches, block_words: int):
@@ -74,83 +75,68 @@ def _longest_rising(values: np.ndarray) -> np.ndarray:
 
 
 def patience_matches(later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-    """For each line of ``later`` the aligned line of ``earlier``, or -1.
+    """For each value of ``later`` the aligned place in ``earlier``, or -1.
 
-    Equal lines at both sides of a fixed pair join it; a blank line, hash 0,
-    matches only another.
+    Values that are unique on both sides are aligned; without any, the first
+    of each repeated value stands for it.
     """
     match = np.full(len(later), -1, np.int64)
-    lines, first, counts = np.unique(later, return_index=True, return_counts=True)
+    values, first, counts = np.unique(later, return_index=True, return_counts=True)
     others, other_first, other_counts = np.unique(earlier, return_index=True, return_counts=True)
-    _, i, j = np.intersect1d(lines[counts == 1], others[other_counts == 1], assume_unique=True, return_indices=True)
-    here, there = first[counts == 1][i], other_first[other_counts == 1][j]
+    _, i, j = np.intersect1d(values, others, assume_unique=True, return_indices=True)
+    unique = (counts[i] == 1) & (other_counts[j] == 1)
+    if unique.any():
+        i, j = i[unique], j[unique]
+    here, there = first[i], other_first[j]
     order = np.argsort(here)
     here, there = here[order], there[order]
     fixed = _longest_rising(there)
     match[here[fixed]] = there[fixed]
-    for step in (1, -1):
-        lines_in_turn = range(len(later)) if step > 0 else range(len(later) - 1, -1, -1)
-        last, limit = None, -1 if step > 0 else len(earlier)
-        taken = np.sort(match[match >= 0])
-        for k in lines_in_turn:
-            if match[k] >= 0:
-                last = match[k]
-                continue
-            if last is None:
-                continue
-            last += step
-            spot = np.searchsorted(taken, last)
-            free = 0 <= last < len(earlier) and not (spot < len(taken) and taken[spot] == last)
-            if free and later[k] == earlier[last]:
-                match[k] = last
-            else:
-                last = None
     return match
 
 
-def _common_blocks(match: np.ndarray, words: np.ndarray, least: int) -> np.ndarray:
-    """Lines in runs that are aligned line by line and hold at least ``least`` words."""
-    aligned = match >= 0
-    follows = np.zeros(len(match), bool)
-    follows[1:] = aligned[1:] & aligned[:-1] & (match[1:] == match[:-1] + 1)
-    run = np.cumsum(~follows)
-    total = np.bincount(run, weights=np.where(aligned, words, 0))
-    return np.flatnonzero(aligned & (total[run] >= least))
-
-
-def _held_blocks(lines: np.ndarray, words: np.ndarray, others: np.ndarray, other_words: np.ndarray, least: int) -> np.ndarray:
-    """Lines in runs of at least ``least`` words that ``others`` holds anywhere."""
-    keys, first, last = shortest_blocks(lines, words, least)
-    held = np.isin(keys, shortest_blocks(others, other_words, least)[0])
-    size = len(lines) + 1
-    return np.flatnonzero(np.cumsum(np.bincount(first[held], minlength=size) - np.bincount(last[held] + 1, minlength=size)))
+def aligned_blocks(later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """Places of the blocks of ``later`` that align with ``earlier``, at once or among what is left."""
+    left, found = np.arange(len(later)), []
+    while len(left):
+        aligned = patience_matches(later[left], earlier) >= 0
+        if not aligned.any():
+            break
+        found.append(left[aligned])
+        left = left[~aligned]
+    return np.concatenate(found) if found else left[:0]
 
 
 def _align(batches, block_words: int):
     for batch in batches:
         gone = []
-        columns = [batch.column(c) for c in ("lines", "words", "other_lines", "other_words")]
-        for section, *row in zip(batch.column("section").to_pylist(), *columns):
-            lines, words, others, other_words = (x.values.to_numpy(zero_copy_only=False) for x in row)
-            found = np.union1d(_common_blocks(patience_matches(lines, others), words, block_words),
-                               _held_blocks(lines, words, others, other_words, block_words))
-            gone.append((found + section * SECTION_LINES).tolist())
+        columns = [batch.column(c) for c in ("lines", "words", "places", "other_lines", "other_words")]
+        for row in zip(*columns):
+            lines, words, places, others, other_words = (x.values.to_numpy(zero_copy_only=False) for x in row)
+            keys, first, last = shortest_blocks(lines, words, block_words)
+            common = aligned_blocks(keys, shortest_blocks(others, other_words, block_words)[0])
+            start, size = places[0], places[-1] - places[0] + 2
+            opened = np.bincount(places[first[common]] - start, minlength=size)
+            closed = np.bincount(places[last[common]] - start + 1, minlength=size)
+            gone.append(np.flatnonzero(np.cumsum(opened - closed)) + start)
         yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "gone": pa.array(gone, pa.list_(pa.int64()))})
 
 
 def repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """doc_id and the sorted places, from 0, of the lines that an earlier document holds in common blocks."""
+    block_words = max(block_words, 1)
     text = docs.where("doc_id is not null and text is not null").select("doc_id", F.split("text", "\n").alias("line"))
-    lines = text.select(
-        "doc_id",
-        F.transform("line", lambda x: F.xxhash64(F.trim(x))).alias("hash"),
-        F.transform("line", lambda x: F.size(F.array_remove(F.split(x, _WORDS), ""))).alias("words"))
-    starts = F.sequence(F.lit(0), (F.size("hash") - 1).cast("int"), F.lit(SECTION_LINES))
+    lines = text.select("doc_id", F.filter(F.transform("line", lambda x, i: F.struct(
+        F.xxhash64(F.trim(x)).alias("hash"), F.size(F.array_remove(F.split(x, _WORDS), "")).alias("words"), i.alias("place"))),
+        lambda x: x["words"] > 0).alias("line")).where(F.size("line") > 0)
+    starts = F.sequence(F.lit(0), F.size("line") - 1, F.lit(SECTION_LINES))
+    # Every line has a word, so a shortest block reaches at most block_words - 1 lines into the next section.
     sections = stored(
-        lines.select("doc_id", "hash", "words", F.explode(starts).alias("start"))
+        lines.select("doc_id", "line", F.explode(starts).alias("start"))
         .select("doc_id", (F.col("start") / SECTION_LINES).cast("int").alias("section"),
-                F.slice("hash", F.col("start") + 1, SECTION_LINES).alias("lines"),
-                F.slice("words", F.col("start") + 1, SECTION_LINES).alias("words")), "sections")
+                F.slice("line", F.col("start") + 1, SECTION_LINES + block_words - 1).alias("line"))
+        .select("doc_id", "section", F.col("line.hash").alias("lines"), F.col("line.words").alias("words"),
+                F.col("line.place").alias("places")), "sections")
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = (sections.select("doc_id", "section", "lines", "words")
              .mapInArrow(lambda batches: _keyed(batches, block_words), f"doc_id {kind}, section int, keys array<long>")
@@ -164,7 +150,7 @@ def repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
     others = sections.select(F.col("doc_id").alias("other"), F.col("section").alias("other_section"),
                              F.col("lines").alias("other_lines"), F.col("words").alias("other_words"))
     both = pairs.join(others, ["other", "other_section"]).join(sections, ["doc_id", "section"])
-    found = (both.select("doc_id", "section", "lines", "words", "other_lines", "other_words")
+    found = (both.select("doc_id", "lines", "words", "places", "other_lines", "other_words")
              .mapInArrow(lambda batches: _align(batches, block_words), f"doc_id {kind}, gone array<long>"))
     return (found.select("doc_id", F.explode("gone").alias("line")).groupBy("doc_id")
             .agg(F.sort_array(F.collect_set("line")).alias("gone")))
@@ -173,7 +159,7 @@ def repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
 def remove_common_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` with the common blocks gone from ``text``, and n_lines and n_removed added.
 
-    Lines are split at line feeds and compared without outer blanks. A text
+    Lines are split at line feeds and compared without outer blanks; blank ones are not compared. A text
     without a common block stays as it was, a null text stays null with no
     lines, and an exact copy of an earlier text loses every block of at least
     ``block_words`` words. Rows that share a doc_id are not compared with each

@@ -120,6 +120,54 @@ def test_common_lines_go_however_many_documents_hold_them(spark):
     assert left == want | {210 + i: f"before {i}\nafter {i}" for i in range(1, 40)} | {300: "own words between"}
 
 
+def shared_lines(texts, least):
+    """Brute force: lines of every run with at least ``least`` words that an earlier text holds, blank lines aside."""
+    gone = {}
+    runs_before = set()
+    for i, text in sorted(texts.items()):
+        filled = [(k, line.strip(" ")) for k, line in enumerate(text.split("\n")) if words(line)]
+        own = {}
+        for a in range(len(filled)):
+            total = 0
+            for b in range(a, len(filled)):
+                total += len(words(filled[b][1]))
+                if total >= least:  # longer runs hold this one and those that start later
+                    own.setdefault(tuple(line for _, line in filled[a:b + 1]), []).append((filled[a][0], filled[b][0]))
+                    break
+        for b in range(len(filled)):
+            total = 0
+            for a in range(b, -1, -1):
+                total += len(words(filled[a][1]))
+                if total >= least:
+                    own.setdefault(tuple(line for _, line in filled[a:b + 1]), []).append((filled[a][0], filled[b][0]))
+                    break
+        gone[i] = {k for run in own.keys() & runs_before for a, b in own[run] for k in range(a, b + 1)}
+        runs_before |= own.keys()
+    return gone
+
+
+def test_common_blocks_at_every_place_of_long_documents(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SECTION_LINES", 16)
+    rng = random.Random(8)
+    block = ["one two three", "", "four five", " six seven eight ", "nine ten eleven"]
+    texts = {0: "\n".join(["before", *block, "after"])}
+    for i in range(1, 40):  # the block starts at line i
+        lines = [f"own {i} {k}" for k in range(60)]
+        texts[i] = "\n".join(lines[:i] + [x for x in block if x or i % 2] + lines[i:])
+    for i in range(40, 80):  # few different short lines, so that blocks are moved, repeated and cut
+        texts[i] = "\n".join(rng.choice(["a b c", "d e", "", "f g h i", "j k l", "m"]) for _ in range(rng.randint(0, 60)))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: set(r.gone) for r in line_dedup.repeated_lines(docs).collect()}
+    want = shared_lines(texts, line_dedup.BLOCK_WORDS)
+    assert all(len(want[i]) == 4 + i % 2 for i in range(1, 40))
+    assert {i: found.get(i, set()) for i in texts} == want
+
+
+def test_only_aligned_blocks_are_common():
+    assert sorted(line_dedup.aligned_blocks(np.array([7, 1, 2, 2, 3, 1]), np.array([3, 1, 2, 9]))) == [1, 2, 3, 4, 5]
+    assert line_dedup.patience_matches(np.array([1, 2, 3]), np.array([3, 1, 2])).tolist() == [1, 2, -1]
+
+
 def test_quality_measures_and_verdict(spark, docs, rows):
     want = {}
     for r in rows:
