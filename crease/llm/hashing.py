@@ -126,22 +126,6 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return spans(word_bytes(data), offsets)
 
 
-def runs(data: np.ndarray, solid: np.ndarray, offsets: np.ndarray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
-    """The runs of ``solid`` bytes as strings, and their number per document."""
-    starts, ends, counts = spans(solid, offsets)
-    ends_in_row = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
-    return pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(starts), [None, pa.py_buffer(ends_in_row), pa.py_buffer(data[solid])]), counts
-
-
-def string_hashes(strings: pa.LargeBinaryArray) -> np.ndarray:
-    """Hash of each string, as ``word_hashes`` gives it for a word."""
-    _, offsets, data = strings.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[strings.offset:strings.offset + len(strings) + 1]
-    data = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
-    return range_hashes(_BYTES[data[offsets[0]:offsets[-1]]], offsets[:-1] - offsets[0], offsets[1:] - offsets[0], _BYTE_STEP)
-
-
 def word_hashes(texts: pa.Array | pa.ChunkedArray, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of the column in order, and the number of words per document.
 

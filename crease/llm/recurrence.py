@@ -35,7 +35,7 @@ def in_blocks(docs: DataFrame, blocks: int, *more: Column) -> DataFrame:
     """doc_id, text, ``more`` and the block of each document; documents without an id spread by text."""
     return docs.select(
         "doc_id", "text", *more,
-        F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))), F.lit(blocks))
+        F.pmod(F.when(F.col("doc_id").isNull(), F.xxhash64(F.xxhash64("text"))).otherwise(F.xxhash64("doc_id")), F.lit(blocks))
         .cast("int").alias("block"))
 
 

@@ -53,7 +53,7 @@ def _covered(n: int, starts: np.ndarray, window: int) -> np.ndarray:
 
 
 def _rest(table: pa.Table, counts: np.ndarray, gone: np.ndarray, layout: bool) -> pa.Table:
-    """Each document's kept words joined by one blank; with ``layout``, a text that keeps all stays as it is."""
+    """Each document's kept words joined by one blank, or with ``layout`` by the white space before each."""
     totals = np.concatenate([[0], np.cumsum(gone)])
     lasts = np.cumsum(counts)
     removed = totals[lasts] - totals[lasts - counts]
@@ -67,8 +67,15 @@ def _rest(table: pa.Table, counts: np.ndarray, gone: np.ndarray, layout: bool) -
         for i, k in enumerate(n.tolist()):
             if layout and not removed[len(kept_texts)]:
                 kept_texts.append(raw[offsets[i]:offsets[i + 1]])
+                first += k
+                continue
+            keep = np.flatnonzero(~lost[first:first + k]) + first
+            if layout:
+                breaks = np.flatnonzero(np.diff(keep) > 1)
+                heads, tails = keep[np.r_[0, breaks + 1][:len(keep)]], keep[np.r_[breaks, len(keep) - 1][:len(keep)]]
+                pieces = [raw[ends[a - 1] if a > first else offsets[i]:ends[b]] for a, b in zip(heads.tolist(), tails.tolist())]
+                kept_texts.append(b"".join(pieces).strip(b" \t\n\v\f\r"))
             else:
-                keep = np.flatnonzero(~lost[first:first + k]) + first
                 kept_texts.append(b" ".join([raw[a:b] for a, b in zip(starts[keep].tolist(), ends[keep].tolist())]))
             first += k
     columns = {"doc_id": table["doc_id"], "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
@@ -89,7 +96,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
 
 def _without(docs: DataFrame, window: int, row: Column | None = None) -> DataFrame:
-    """The result of ``remove_repeats``; a ``row`` given rides along, and unchanged texts keep their layout."""
+    """The result of ``remove_repeats``; a ``row`` given rides along, and texts keep their layout."""
     anchor, layout = (window + 1) // 2, row is not None
     blocks = recurrence.blocks_for(docs)
     texts = recurrence.in_blocks(docs, blocks, *[] if row is None else [row.alias("row")])
@@ -126,8 +133,9 @@ def _without(docs: DataFrame, window: int, row: Column | None = None) -> DataFra
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` with repeated passages gone from ``text``.
 
-    A text that loses nothing stays as it is; another becomes its kept words,
-    joined by one blank. The other columns pass through as they are.
+    A text that loses nothing stays as it is. Another keeps its line breaks and
+    other white space between the words left, and none at its ends. The other
+    columns pass through as they are.
     """
     others = [F.col(c) for c in docs.columns if c != "text"]
     row = F.struct(F.col("text").isNull().alias("no_text"), F.struct(*others).alias("others"))

@@ -61,6 +61,19 @@ def test_removed_passages(docs, rows):
     assert texts[0] is None and texts[2] == " \n\t " and texts[7] == ""
 
 
+def test_texts_keep_their_line_breaks_and_may_have_text_ids(spark):
+    passage = " ".join(f"w{i}" for i in range(40))
+    texts = {"a": f"\n  def f():\n\tx = 1\n\n{passage}\nlast  line\n", "b": f"{passage}\r\nown", "c": f"own é\n\n{passage}", "d": passage,
+             "e": f"one\n{passage}\ntwo\n\n{passage} three", "f": " as it\nwas ", "g": None}
+    docs = spark.createDataFrame(list(texts.items()) + [(None, "no id")], "doc_id string, text string")
+    left = {r.doc_id: r.text for r in substring_dedup.without_repeats(docs).collect()}
+    assert left == {"a": "def f():\n\tx = 1\nlast  line", "b": "own", "c": "own é", "d": "", "e": "one\ntwo three",
+                    "f": " as it\nwas ", "g": None, None: "no id"}
+    copies = spark.createDataFrame([("x", passage), ("m", passage + " more"), ("z", "other words"), ("q", None)], "doc_id string, text string")
+    groups = {r.doc_id: r.component_id for r in ngram_join.near_duplicate_groups(copies).collect()}
+    assert groups == {"x": "m", "m": "m", "z": "z", "q": "q"}
+
+
 def test_near_duplicate_groups(docs, rows):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = []
