@@ -13,19 +13,22 @@ from crease.operators import (
     adjusted_rates,
     aliases,
     approximate,
+    career_intervals,
     chases,
     deliveries,
+    duels,
     innings_progress,
     par_scores,
     player_records,
     prediction,
+    prematch,
     quality,
     ratings,
     team_records,
     timelines,
     totals,
 )
-from crease.plans import refresh
+from crease.plans import cards, refresh
 from crease.plans.models import ScorecardModels
 from crease.sources import landing
 from crease.streaming import scorecards
@@ -346,6 +349,27 @@ def opposition_adjusted_rates(spark: SparkSession, folder: str) -> DataFrame:
     return adjusted_rates.opposition_adjusted_rates(read_table(spark, folder, "odi_deliveries"))
 
 
+def player_duel_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Batters and bowlers ranked by whom they got the better of."""
+    return duels.player_duel_rank(read_table(spark, folder, "odi_deliveries"))
+
+
+def career_average_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each batter's career average with a bootstrap interval."""
+    return career_intervals.career_average_intervals(_models(spark, folder).stg_odi_batting_card)
+
+
+def prematch_features(spark: SparkSession, folder: str) -> DataFrame:
+    """What each side and its eleven had achieved before the day of a match."""
+    m = _models(spark, folder)
+    return prematch.prematch_features(m.stg_odi_matches_data, m.int_team_innings_performance, m.stg_odi_batting_card, m.stg_odi_bowling_card)
+
+
+def scorecards_from_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the three cards of every match with a ball-by-ball record."""
+    return cards.publish_scorecards(read_table(spark, folder, "odi_deliveries"), refresh.warehouse_root(spark))
+
+
 def team_tours(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's tours of foreign countries, with their results."""
     return timelines.team_tours(_models(spark, folder).int_team_innings_performance)

@@ -23,7 +23,7 @@ from crease.operators.staging import (
 _M = (STG_ODI_MATCHES_DATA_CTE,)
 
 
-def _items(x: str) -> str:
+def text_items(x: str) -> str:
     """A text list such as '[1, 2]' as a DuckDB list of trimmed, non-empty items."""
     return (f"list_filter(list_transform(string_split(regexp_replace(coalesce({x}, ''), "
             f"'[\\[\\]]', '', 'g'), ','), lambda s: trim(s, ' ')), lambda s: s <> '')")
@@ -232,7 +232,7 @@ FROM stg_odi_batting_card WHERE is_out AND batsman IS NOT NULL AND bowler IS NOT
 GROUP BY bowler, batsman""")
 
 FIELDING_DISMISSALS_SQL = q.with_ctes(STG_ODI_BATTING_CARD_CTE, f"""f AS (
-  SELECT unnest(list_distinct({_items('fielders')})) AS fielder_id, wicket_type
+  SELECT unnest(list_distinct({text_items('fielders')})) AS fielder_id, wicket_type
   FROM stg_odi_batting_card WHERE is_out
 )""", """a AS (
   SELECT fielder_id,
@@ -370,8 +370,8 @@ FROM stg_odi_matches_data WHERE player_of_match IS NOT NULL GROUP BY player_of_m
 
 DEBUT_COUNTS_SQL = q.with_ctes(*_M, f"""d AS (
   SELECT match_id, year(match_date) AS match_year, team1_name, team2_name,
-    {_items('team1_playing_11')} AS xi1, {_items('team2_playing_11')} AS xi2,
-    unnest({_items('debut_players')}) AS player_id
+    {text_items('team1_playing_11')} AS xi1, {text_items('team2_playing_11')} AS xi2,
+    unnest({text_items('debut_players')}) AS player_id
   FROM stg_odi_matches_data
 )""", final="""SELECT CASE WHEN list_contains(xi1, player_id) THEN team1_name
                      WHEN list_contains(xi2, player_id) THEN team2_name END AS team_name,
@@ -381,9 +381,9 @@ FROM d GROUP BY 1, 2""")
 
 PLAYING_XI_APPEARANCES_SQL = q.with_ctes(*_M, f"""x AS (
   SELECT match_id, match_date, team1_name AS team_name,
-    unnest({_items('team1_playing_11')}) AS player_id FROM stg_odi_matches_data
+    unnest({text_items('team1_playing_11')}) AS player_id FROM stg_odi_matches_data
   UNION ALL
-  SELECT match_id, match_date, team2_name, unnest({_items('team2_playing_11')})
+  SELECT match_id, match_date, team2_name, unnest({text_items('team2_playing_11')})
   FROM stg_odi_matches_data
 )""", final="""SELECT player_id, team_name, cast(count(DISTINCT match_id) as bigint) AS appearances,
   min(match_date) AS first_date, max(match_date) AS last_date

@@ -17,7 +17,7 @@ EFFECTFUL = {"load_csv_folder", "upsert_landed_matches", "refresh_star_schema",
              "resume_interrupted_refresh", "stream_batting_ingest", "stream_match_summary",
              "stream_team_innings_totals", "stream_team_standings", "team_strength_fit",
              "match_outcome_model", "innings_total_forecast", "opposition_adjusted_rates",
-             "chase_win_probability"}
+             "chase_win_probability", "player_duel_rank", "scorecards_from_deliveries"}
 LAZY = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
               if f.__module__ == "crease.jobs" and not n.startswith("_") and n not in EFFECTFUL)
 
