@@ -25,8 +25,12 @@ _STEP = 2048  # windows read side by side
 
 @dataclass(frozen=True)
 class Training:
-    """Size of the network and of the sample it is fitted to."""
+    """Size of the network and of the sample it is fitted to.
 
+    ``documents`` bounds the sample over all languages, each of which has one document at least.
+    """
+
+    documents: int = 30_000
     documents_per_language: int = 300
     characters_per_document: int = 1500
     states: int = 8
@@ -184,18 +188,34 @@ def fit(texts: list[str], labels: list[str], training: Training = Training()) ->
     return network
 
 
+def _hash_cuts(counts: dict[str, int], each: int) -> dict[str, int]:
+    """For each language with many documents, the hash below which several times ``each`` are expected."""
+    enough = 4 * each + 50
+    return {lang: -2 ** 63 + 2 ** 64 * enough // n for lang, n in counts.items() if n > enough}
+
+
 def training_sample(docs: DataFrame, training: Training = Training()) -> tuple[list[str], list[str]]:
     """Texts and labels: per language a bounded number of documents, chosen by a hash, and a part of each.
 
-    The part starts at a place that depends on the document, not always at its beginning.
+    Documents are counted first, so that only those with the lowest hashes are
+    ranked: a few times the sample, however large the corpus. The part starts at
+    a place that depends on the document, not always at its beginning.
     """
+    labelled = docs.where("lang is not null and trim(text) <> ''")
+    counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    if not counts:
+        return [], []
+    each = max(1, min(training.documents_per_language, training.documents // len(counts)))
+    cuts = _hash_cuts(counts, each)
+    if cuts:
+        cut = F.try_element_at(F.create_map(*[F.lit(x) for pair in cuts.items() for x in pair]), F.col("lang"))
+        # Missing ids share one hash, which says nothing about how many there are.
+        labelled = labelled.where(F.col("doc_id").isNull() | cut.isNull() | (F.xxhash64("doc_id") <= cut))
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     size = training.characters_per_document
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - size, F.lit(0)) + 1) + 1
-    rows = (docs.where("lang is not null and trim(text) <> ''")
-            .select("lang", "doc_id", F.col("text").substr(start.cast("int"), F.lit(size)).alias("text"))
-            .withColumn("place", F.row_number().over(by_hash))
-            .where(F.col("place") <= training.documents_per_language)
+    rows = (labelled.select("lang", "doc_id", F.col("text").substr(start.cast("int"), F.lit(size)).alias("text"))
+            .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= each)
             .orderBy("lang", "place").select("lang", "text").collect())
     return [r.text for r in rows], [r.lang for r in rows]
 
