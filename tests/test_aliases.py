@@ -36,3 +36,10 @@ def test_every_near_pair_is_found(spark):
             dates = players[a][1], players[b][1]
             want[a, b] = (distance, bool(dates[0] & dates[1]) if all(dates) else None)
     assert {(r[0], r[1]): tuple(r)[2:] for r in found.collect()} == want
+
+
+def test_no_side_of_the_pairs_is_gathered_in_the_driver(spark):
+    players = spark.createDataFrame([("1", "ab c", None), ("2", "abc", None)], "player_id string, player_name string, dob date")
+    found = player_alias_pairs(players)
+    assert found.count() == 1
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
