@@ -3,7 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
-from crease.operators.changes import table_changes
+from crease.operators.changes import rows_with_keys, table_changes
 
 COLUMNS = ["key", "name", "size", "share"]
 SCHEMA = "key string, name string, size long, share double"
@@ -45,3 +45,13 @@ def test_changes_equal_plain_collections(spark):
     back = {r[0]: tuple(r)[1:] for r in table_changes(new, old, "key").collect()}
     turned = {"inserted": "deleted", "deleted": "inserted", "changed": "changed"}
     assert back == {k: (turned[c], b, a, columns) for k, (c, a, b, columns) in found.items()}
+
+
+def test_only_rows_of_changed_keys_are_moved_whole(spark):
+    # Long made-up texts that no compression makes small.
+    old = spark.range(3000).selectExpr("cast(id AS string) AS key", "concat_ws('', transform(sequence(1, 20), i -> md5(concat(id, '-', i)))) AS text")
+    new = old.selectExpr("key", "if(key = '7', 'other', text) AS text")
+    rows = rows_with_keys(old, new.where("text = 'other'"), "key")
+    assert [r[0] for r in rows.collect()] == ["7"]
+    assert "Exchange hashpartitioning(key" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in table_changes(old, new, "key").collect()] == [("7", "changed", 1, 1, ["text"])]
