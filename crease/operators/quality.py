@@ -89,19 +89,18 @@ def duplicate_match_report(stg_matches: DataFrame) -> DataFrame:
 
 
 def orphan_card_rows(cards: dict[str, DataFrame], stg_matches: DataFrame) -> DataFrame:
-    """Card rows per card and match ID whose match ID is NULL or has no match."""
-    known = stg_matches.where(F.col("match_id").isNotNull()).select("match_id").distinct()
-    parts = []
+    """Card rows per card and match ID whose match ID is NULL or has no match.
+
+    All cards and the matches are counted in one aggregation, so a task holds one
+    row for each match ID and nothing is joined or sorted.
+    """
+    ids = stg_matches.where(F.col("match_id").isNotNull()).select("match_id", F.lit(None).cast("string").alias("card"))
     for card, df in cards.items():
-        # Count first, so only one row per match ID reaches the anti join.
-        per_id = df.groupBy("match_id").agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(per_id.join(known, "match_id", "left_anti")
-                     .select(F.lit(card).alias("card"), "match_id",
-                             F.col("rows").cast("bigint").alias("rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        ids = ids.unionByName(df.select("match_id", F.lit(card).alias("card")))
+    counts = [F.count_if(F.col("card") == card).cast("bigint").alias(f"n_{card}") for card in cards]
+    orphans = ids.groupBy("match_id").agg(F.count_if(F.col("card").isNull()).alias("matches"), *counts).where("matches = 0")
+    per_card = F.array(*[F.struct(F.lit(card).alias("card"), F.col(f"n_{card}").alias("rows")) for card in cards])
+    return orphans.select("match_id", F.inline(per_card)).where("rows > 0").select("card", "match_id", "rows")
 
 
 def player_identity_conflicts(stg_players: DataFrame) -> DataFrame:
