@@ -89,3 +89,12 @@ def test_dataset_folders_and_a_half_written_batch(spark, arrivals):
     standings = jobs.stream_team_standings(spark, arrivals)
     teams = expected.int_team_innings_performance.where("team_name is not null and match_id is not null")
     assert standings.count() == teams.select("team_name").distinct().count()
+
+
+@pytest.mark.parametrize("name, table", [("stream_team_innings_totals", "odi_batting_card")])
+def test_many_small_files_are_one_batch(spark, arrivals, name, table):
+    os.makedirs(arrivals)
+    land(arrivals, table, 6, 6)
+    assert getattr(jobs, name)(spark, arrivals).count() > 0
+    checkpoint, _ = jobs._stream_paths(spark, name, arrivals)
+    assert [f for f in os.listdir(os.path.join(checkpoint.removeprefix("file:"), "commits")) if f.isdigit()] == ["0"]
