@@ -91,7 +91,7 @@ def test_dataset_folders_and_a_half_written_batch(spark, arrivals):
     assert standings.count() == teams.select("team_name").distinct().count()
 
 
-@pytest.mark.parametrize("name, table", [("stream_team_innings_totals", "odi_batting_card")])
+@pytest.mark.parametrize("name, table", [("stream_team_innings_totals", "odi_batting_card"), ("stream_team_standings", "odi_matches_data")])
 def test_many_small_files_are_one_batch(spark, arrivals, name, table):
     os.makedirs(arrivals)
     land(arrivals, table, 6, 6)
