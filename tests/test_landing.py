@@ -158,3 +158,29 @@ def test_upsert_keeps_latest_version_and_is_idempotent(spark, scratch_dir):
     only_a = df.where(F.col("folder") == "a")
     after = sorted(tuple(r) for r in landing.upsert_landed_matches(spark, only_a, root).collect())
     assert after == first
+
+
+def test_stored_files_are_read_in_blocks_by_the_same_rules(spark, scratch_dir):
+    # Made-up files: quoted line breaks, also across blocks, blank lines first and encodings.
+    files = {
+        "breaks.csv": b'\r\n\na,b\r\n"one\r\ntwo",1\r\n\r\n"",2\r\n' + b'"x\n\n""y"", z",3\n4,5\n' * 40,
+        "bom.csv": "\ufeffa,b\n1,é\n".encode(), "cp.csv": b"name\n\xe9 \x96\nplain\n", "latin.csv": b"name\nplain\n\xe9 \x81\n",
+        "empty.csv": b"", "two words+.csv": b"a,b\n", "wide.csv": b"a,b\n1,2,3", "notes.txt": b"hello\n",
+    }
+    for name, content in files.items():
+        with open(os.path.join(scratch_dir, name), "wb") as f:
+            f.write(content)
+    t = datetime.datetime(2026, 1, 1)
+    whole = landing.landing_records(make_landing(spark, [("in", name, content, t) for name, content in files.items()]))
+    size = "spark.sql.files.maxPartitionBytes"
+    was = spark.conf.get(size)
+    spark.conf.set(size, "50b")
+    try:
+        read = landing.stored_records(spark, f"{scratch_dir}/*", "in")
+        assert read.select("file_name", "n_cols", "pos", "record").where("pos = 0 OR record IS NULL").count() == 7
+        found = sorted((r.file_name, r.pos, r.n_cols, r.record) for r in read.where("record IS NOT NULL").collect())
+    finally:
+        spark.conf.set(size, was)
+    want = sorted((r.file_name, r.pos, r.n_cols, r.record) for r in whole.where("record <> ''").collect())
+    # Places keep their order; only blank lines may count differently.
+    assert [(f[0], *f[2:]) for f in found] == [(w[0], *w[2:]) for w in want]
