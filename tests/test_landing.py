@@ -184,3 +184,20 @@ def test_stored_files_are_read_in_blocks_by_the_same_rules(spark, scratch_dir):
     want = sorted((r.file_name, r.pos, r.n_cols, r.record) for r in whole.where("record <> ''").collect())
     # Places keep their order; only blank lines may count differently.
     assert [(f[0], *f[2:]) for f in found] == [(w[0], *w[2:]) for w in want]
+
+
+def test_replaced_versions_are_written_together(spark, scratch_dir, monkeypatch):
+    publish, published, t = landing.publish_table, [], datetime.datetime(2026, 1, 1)
+
+    def counted(spark, df, root, database, name, run_id):
+        published.append(name)
+        return publish(spark, df, root, database, name, run_id)
+
+    monkeypatch.setattr(landing, "publish_table", counted)
+    root = os.path.join(scratch_dir, "tables")
+    df = make_landing(spark, [(f"in{i}", "often.csv", b"a\n%d\n" % i, t) for i in range(5)])
+    assert {r["status"] for r in landing.load_csv_folders(spark, df, root).collect()} == {"loaded"}
+    assert published == ["OFTEN"]
+    assert [r.A for r in spark.table("staging.OFTEN").collect()] == [4]
+    versions = spark.read.parquet(f"{root}/_manifest/*").orderBy("published_at").collect()
+    assert [spark.read.parquet(v["path"]).first()["A"] for v in versions] == [0, 1, 2, 3, 4]
