@@ -49,3 +49,9 @@ def test_one_outcome_only(spark):
     summary = spark.createDataFrame([("1", "2001-01-01", "A"), ("2", "2021-01-01", None)], "match_id string, d string, winning_team string") \
         .withColumn("match_date", F.to_date("d"))
     assert {tuple(r) for r in chases.chase_win_probability(table, summary).collect()} == {("2", 1, 0.75), ("2", 2, 0.75)}
+
+
+def test_deliveries_are_shuffled_once(spark):
+    schema = "match_id long, innings long, team string, over long, ball long, runs long, extras long, wickettype string"
+    plan = chases.chase_states(spark.createDataFrame([], schema))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
