@@ -37,7 +37,11 @@ def player_team_tenure(stg_batting: DataFrame, stg_bowling: DataFrame, stg_match
     dates = stg_matches.where("match_id IS NOT NULL").groupBy("match_id").agg(F.min("match_date").alias("day")).where("day IS NOT NULL")
     played = stg_batting.select(F.col("batsman").alias("player_id"), "team", "match_id").unionByName(
         stg_bowling.select(F.col("bowler_id").alias("player_id"), "team", "match_id"))
-    played = played.where("player_id IS NOT NULL AND team IS NOT NULL").distinct().join(dates, "match_id")
+    # Dealt out by match first, so that no task gathers the distinct rows of all it has read.
+    # A fixed number of parts is not joined into larger ones.
+    parts = int(stg_batting.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    played = (played.where("player_id IS NOT NULL AND team IS NOT NULL AND match_id IS NOT NULL")
+              .repartition(parts, "match_id").distinct().join(dates, "match_id"))
     # A match has one date, so matches of different dates are different ones.
     days = played.groupBy("player_id", "day", "team").agg(F.count("*").alias("matches")).groupBy("player_id", "day").agg(
         F.min(F.struct("team", "matches")).alias("side")).select("player_id", "day", "side.*", F.lit(0).cast("long").alias("awards"))

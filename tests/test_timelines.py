@@ -2,6 +2,7 @@
 
 import datetime
 import random
+import re
 from collections import defaultdict
 
 from crease.operators import timelines
@@ -61,3 +62,11 @@ def test_tenure(spark):
             won = {m for m, date, best in matches if best == player and date and day(start) <= date and (end is None or date <= day(end))}
             want.add((player, team, day(start), day(end), len(held), len(won)))
     assert {tuple(r) for r in timelines.player_team_tenure(*tables).collect()} == want
+
+
+def test_card_rows_are_dealt_out_before_they_are_made_distinct(spark):
+    cards = [spark.range(9).selectExpr("string(id) AS match_id", f"string(id) AS {player}", "'A' AS team") for player in ("batsman", "bowler_id")]
+    matches = spark.range(9).selectExpr("string(id) AS match_id", "DATE'2020-01-01' AS match_date", "string(id) AS player_of_match")
+    plan = timelines.player_team_tenure(*cards, matches)._jdf.queryExecution().executedPlan().toString()
+    # The plan names each step above the one it reads from.
+    assert re.search(r"Exchange hashpartitioning\(match_id[^\n]*\n[^\n]*Union", plan)
