@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -98,3 +99,19 @@ def test_many_small_files_are_one_batch(spark, arrivals, name, table):
     assert getattr(jobs, name)(spark, arrivals).count() > 0
     checkpoint, _ = jobs._stream_paths(spark, name, arrivals)
     assert [f for f in os.listdir(os.path.join(checkpoint.removeprefix("file:"), "commits")) if f.isdigit()] == ["0"]
+
+
+def test_standings_hold_no_state_in_memory(spark, arrivals):
+    """A match that comes again with its winner adds a win only; no batch keeps matches in a state store."""
+    os.makedirs(arrivals)
+    # Made-up matches: the second file repeats both and adds who won the first.
+    for i, winner in enumerate((None, "A")):
+        rows = pq.read_table(os.path.join(data_dir(), "sf0.001", "odi_matches_data.parquet")).slice(0, 2).to_pylist()
+        for k, row in enumerate(rows):
+            row.update(match_id=k + 1, team1_name="A", team2_name="B", match_winner=winner if k == 0 else "B")
+        schema = pq.read_schema(os.path.join(data_dir(), "sf0.001", "odi_matches_data.parquet"))
+        pq.write_table(pa.Table.from_pylist(rows, schema), os.path.join(arrivals, f"odi_matches_data{'-1' * i}.parquet"))
+        found = {tuple(r) for r in jobs.stream_team_standings(spark, arrivals).collect()}
+        assert found == {("A", 2, i), ("B", 2, 1)}
+    checkpoint, _ = jobs._stream_paths(spark, "stream_team_standings", arrivals)
+    assert not os.path.exists(os.path.join(checkpoint.removeprefix("file:"), "state"))
