@@ -1,90 +1,50 @@
 """Live standings from results that may be corrected later.
 
-Each match keeps, in the stream's state, the one arrival that counts. When a
-better one arrives, the stream gives what changes in the standings: minus what the
-old arrival had counted, plus what the new one counts. Each micro-batch adds its
-changes to the standings published before it, so an update costs as much as what
-arrived. A batch that runs again starts from the standings before it once more.
+Of each match one arrival counts, the greatest so far. When a better one arrives,
+the standings change by minus what the old arrival had counted, plus what the new
+one counts. Each micro-batch adds its changes to the standings published before it.
 """
 
 from __future__ import annotations
 
-import uuid
-
-import pandas as pd
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from crease.plans.publish import MANIFEST, MANIFEST_SCHEMA, publish_table
+from crease.streaming import running
 
 ARRIVAL = ["version", "match_result_text", "match_winner", "team1_name", "team2_name"]
 COUNTS = ["matches", "wins", "losses", "undecided"]
-STANDINGS = "team_name string, " + ", ".join(f"{c} bigint" for c in COUNTS)
-
-
-def _order(arrival: tuple) -> tuple:
-    """Later versions first, then texts in byte order with NULL lowest."""
-    return tuple((x is not None, x.encode() if isinstance(x, str) else x or 0) for x in arrival)
-
+STANDINGS = StructType([StructField("team_name", StringType()), *[StructField(c, LongType()) for c in COUNTS]])
 
-def counted(arrival: tuple) -> dict[str, tuple[int, int, int, int]]:
-    """What one arrival adds to matches, wins, losses and undecided of its teams."""
-    _, _, winner, *teams = arrival
-    return {team: (1, int(winner == team), int(winner not in (None, team)), int(winner is None)) for team in teams if team is not None}
 
+def _counted(arrival: Column, sign: int) -> Column:
+    """What one arrival adds to the counts of its teams, or takes from them with sign -1."""
+    winner = arrival["match_winner"]
+    teams = F.array_compact(F.array_distinct(F.array(arrival["team1_name"], arrival["team2_name"])))
+    return F.transform(teams, lambda team: F.struct(team.alias("team_name"), *[
+        F.when(met, sign).otherwise(0).cast("bigint").alias(c)
+        for c, met in zip(COUNTS, (F.lit(True), winner == team, winner != team, winner.isNull()))]))
 
-def _replace(key: tuple, batches, state: GroupState):
-    old = state.get if state.exists else None
-    best = old
-    for rows in batches:
-        for row in rows[ARRIVAL].itertuples(index=False, name=None):
-            # With a NULL among them, pandas hands the versions over as floats.
-            arrival = tuple(None if pd.isna(x) else x if isinstance(x, str) else int(x) for x in row)
-            if best is None or _order(arrival) > _order(best):
-                best = arrival
-    if best != old:
-        state.update(best)
-        taken_back, added = counted(old) if old else {}, counted(best)
-        changes = [(team, *(new - gone for new, gone in zip(added.get(team, (0,) * 4), taken_back.get(team, (0,) * 4))))
-                   for team in {*taken_back, *added}]
-        yield pd.DataFrame([c for c in changes if any(c[1:])], columns=["team_name", *COUNTS])
 
-
-def standings_changes(arrivals: DataFrame) -> DataFrame:
-    """Changes of the standings from a stream of results: match_id and the ``ARRIVAL`` columns."""
-    typed = arrivals.where("match_id IS NOT NULL").select("match_id", F.col("version").cast("bigint").alias("version"), *ARRIVAL[1:])
-    kept = "version bigint, " + ", ".join(f"{c} string" for c in ARRIVAL[1:])
-    return typed.groupBy("match_id").applyInPandasWithState(_replace, STANDINGS, kept, "update", GroupStateTimeout.NoTimeout)
+def standings_changes(improved: DataFrame) -> DataFrame:
+    """Changes of the standings from matches whose ``arrival`` is better than the ``old`` one, NULL for new matches."""
+    changes = F.concat(_counted(F.col("arrival"), 1), _counted(F.col("old"), -1))
+    return improved.select(F.explode(changes).alias("x")).select("x.*")
 
 
 def standings_before(spark: SparkSession, root: str, database: str, name: str, run_id: str | None = None) -> DataFrame:
     """The standings last published, or those before the run ``run_id``; empty before the first."""
-    empty = spark.createDataFrame([], STANDINGS)
-    try:
-        entries = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/{MANIFEST}/*")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return empty
-    entries = entries.where((F.col("database_name") == database) & (F.col("object_name") == name))
-    if run_id is not None:
-        entries = entries.where(F.col("run_id") < run_id)
-    newest = entries.agg(F.max(F.struct("run_id", "path"))["path"]).first()[0]
-    return spark.read.schema(empty.schema).parquet(newest) if newest else empty
+    return running.counts_before(spark, root, database, name, STANDINGS, run_id)
 
 
 def publish_standings(arrivals: DataFrame, root: str, database: str, name: str, checkpoint: str) -> StreamingQuery:
-    """Keep the standings up to date from a stream of results, resuming from the checkpoint after a stop."""
-    spark = arrivals.sparkSession
-
-    def publish(changes: DataFrame, batch_id: int) -> None:
-        batch = f"batch-{batch_id:09d}"
-        rows = standings_before(spark, root, database, name, batch).unionByName(changes)
-        standings = rows.groupBy("team_name").agg(*[F.sum(c).alias(c) for c in COUNTS]).where("matches > 0")
-        publish_table(spark, standings, root, database, name, f"{batch}-{uuid.uuid4().hex[:8]}")
-
-    return (standings_changes(arrivals).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(publish).trigger(availableNow=True).start())
+    """Keep the standings up to date from a stream of results: match_id and the ``ARRIVAL`` columns.
+
+    Resumes from the checkpoint after a stop. Structs compare as arrivals do: by
+    their columns in order, texts by their bytes, NULL lowest.
+    """
+    typed = arrivals.where("match_id IS NOT NULL").select("match_id", F.struct(
+        F.col("version").cast("bigint").alias("version"), *ARRIVAL[1:]).alias("arrival"))
+    return running.publish_counts(typed, ["match_id"], "arrival", standings_changes, STANDINGS, root, database, name, checkpoint)

@@ -38,6 +38,8 @@ def test_standings_follow_corrections(spark, scratch_dir):
         found = corrections.standings_before(spark, root, "streams", "standings_test")
         arrived = rows[:start + 60] if not start else rows[:90] if start < 90 else rows
         assert {tuple(r) for r in found.collect()} == plain_standings(arrived)
+    # The matches are kept in files, not in the memory of a state store.
+    assert not os.path.exists(os.path.join(scratch_dir, "state", "state"))
     # An attempt that is repeated builds on the standings before it.
     first = corrections.standings_before(spark, root, "streams", "standings_test", "batch-000000001")
     assert {tuple(r) for r in first.collect()} == plain_standings(rows[:60])
