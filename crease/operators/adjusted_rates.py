@@ -4,15 +4,18 @@ Each batter and each bowler gets one effect, so that the mean plus both effects
 comes as near as possible to the runs of every delivery, while all effects stay
 small (ridge regression). Deliveries are first summed to one row for each pair of
 players. The effects then solve a sparse linear system over the graph of these
-pairs, which conjugate gradients do in a few steps: each step is one join and one
-aggregation over the pairs, and ends when the residual is small enough.
+pairs by conjugate gradients: each step is one join and one aggregation over the
+pairs, and they end when the residual is small enough.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.operators.player_graph import numbered_players, passed_along, player_links
 from crease.plans.publish import new_run_id
 from crease.sources.landing import ensure_checkpoint_dir
 
@@ -42,41 +45,39 @@ def opposition_adjusted_rates(deliveries: DataFrame, penalty: float = 60.0, tole
 
     pairs = kept(pair_totals(deliveries), "pairs")
     total = pairs.agg(F.sum("runs") / F.sum("balls")).first()[0]
-    batting, bowling = (F.struct(F.lit(role).alias("role"), F.col(c).alias("player_id"))
-                        for role, c in (("batting", "batter"), ("bowling", "bowler")))
-    sides = pairs.select("balls", "runs", F.explode(F.array(
-        F.struct(batting.alias("node"), bowling.alias("other")), F.struct(bowling.alias("node"), batting.alias("other")))).alias("x"))
-    sides = sides.select("x.*", "balls", "runs")
-    players = sides.groupBy("node").agg(F.sum("balls").alias("balls"), F.sum("runs").alias("runs"))
+    totals = [F.sum("balls").alias("balls"), F.sum("runs").alias("runs")]
     # Scaled by its own weight, every player has 1 on the diagonal of the system.
-    scale = F.sqrt(F.col("balls") + F.lit(penalty))
-    gap = (F.col("runs") - F.coalesce(F.lit(total), F.lit(0.0)) * F.col("balls")) / scale
-    state = kept(players.select("node", "balls", "runs", scale.alias("scale"), F.lit(0.0).alias("effect"),
-                                gap.alias("rest"), gap.alias("way")), "start")
-    scales = state.select("node", "scale")
-    links = kept(sides.join(scales, "node").join(scales.select(F.col("node").alias("other"), F.col("scale").alias("other_scale")), "other")
-                 .select("node", "other", (F.col("balls") / F.col("scale") / F.col("other_scale")).alias("weight")), "links")
+    players = kept(numbered_players(pairs, totals, totals).withColumn("scale", F.sqrt(F.col("balls") + F.lit(penalty))), "players")
+    gap = (F.col("runs") - F.coalesce(F.lit(total), F.lit(0.0)) * F.col("balls")) / F.col("scale")
+    state = players.select("node", F.lit(0.0).alias("effect"), gap.alias("rest"), gap.alias("way"))
+    weight = F.col("balls") / F.col("a")["scale"] / F.col("b")["scale"]
+    links = player_links(pairs, players, weight, weight)
+    try:
+        state = _solved(links, state, kept, tolerance, max_steps)
+    finally:
+        links.unpersist()
+    return players.join(state.hint("merge"), "node").select(
+        "role", "player_id", "balls", (F.col("runs") / F.col("balls")).alias("runs_per_ball"),
+        (F.lit(total) + F.col("effect") / F.col("scale")).alias("adjusted_runs_per_ball"))
+
 
+def _solved(links: DataFrame, state: DataFrame, kept: Callable[[DataFrame, str], DataFrame], tolerance: float, max_steps: int) -> DataFrame:
+    """The effect of each node, by conjugate gradients from ``state``: node, effect, rest and way."""
     first = None
     for step in range(max_steps):
-        pulls = (links.join(state.select(F.col("node").alias("other"), "way"), "other")
-                 .groupBy("node").agg(F.sum(F.col("weight") * F.col("way")).alias("pull")))
-        state = kept(state.join(pulls, "node").withColumn("image", F.col("way") + F.col("pull")).drop("pull"), f"step-{step:04d}")
+        pulls = passed_along(links, state.select("node", F.col("way").alias("value")))
+        state = kept(state.join(pulls.hint("merge"), "node").select("*", (F.col("way") + F.col("taken")).alias("image")).drop("taken"), f"step-{step:04d}")
         rest, image = F.col("rest"), F.col("image")
         size, along, across, length = state.agg(
             F.sum(rest * rest), F.sum(F.col("way") * image), F.sum(rest * image), F.sum(image * image)).first()
         first = first or size
         if not size or not along:
-            break
+            return state
         stride = size / along
         left = max(0.0, size - 2 * stride * across + stride * stride * length)
         new_rest = rest - F.lit(stride) * image
-        state = state.select("node", "balls", "runs", "scale", (F.col("effect") + F.lit(stride) * F.col("way")).alias("effect"),
+        state = state.select("node", (F.col("effect") + F.lit(stride) * F.col("way")).alias("effect"),
                              new_rest.alias("rest"), (new_rest + F.lit(left / size) * F.col("way")).alias("way"))
         if left <= tolerance ** 2 * first:
-            break
-    else:
-        raise RuntimeError(f"adjusted rates still change after {max_steps} steps")
-    return state.select(
-        F.col("node.role").alias("role"), F.col("node.player_id").alias("player_id"), "balls",
-        (F.col("runs") / F.col("balls")).alias("runs_per_ball"), (F.lit(total) + F.col("effect") / F.col("scale")).alias("adjusted_runs_per_ball"))
+            return state
+    raise RuntimeError(f"adjusted rates still change after {max_steps} steps")
