@@ -12,11 +12,14 @@ which needs their inner products only and gets there in a fraction of the steps.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.operators.deliveries import batter_bowler_matchups
+from crease.operators.player_graph import numbered_players, passed_along, player_links
 from crease.plans.publish import new_run_id
 from crease.sources.landing import ensure_checkpoint_dir
 
@@ -45,14 +48,21 @@ def player_duel_rank(deliveries: DataFrame, passed_on: float = 0.85, tolerance:
         df.write.parquet(f"{scratch}/{name}")
         return spark.read.schema(df.schema).parquet(f"{scratch}/{name}")
 
-    batter, bowler = (F.struct(F.lit(role).alias("role"), F.col(c).alias("player_id"))
-                      for role, c in (("batting", "batsman"), ("bowling", "bowler_id")))
-    gifts = kept(batter_bowler_matchups(deliveries).select(F.explode(F.array(
-        F.struct(batter.alias("giver"), bowler.alias("taker"), F.col("dismissals").alias("amount")),
-        F.struct(bowler.alias("giver"), batter.alias("taker"), F.greatest("runs", F.lit(0)).alias("amount")))).alias("x")).select("x.*"), "gifts")
-    givers = gifts.groupBy("giver").agg(F.sum("amount").alias("whole"))
-    links = kept(gifts.where("amount > 0").join(givers, "giver").select("giver", "taker", (F.col("amount") / F.col("whole")).alias("share")), "links")
-    nodes = kept(givers.select(F.col("giver").alias("node")), "nodes")
+    pairs = kept(batter_bowler_matchups(deliveries).select(
+        F.col("batsman").alias("batter"), F.col("bowler_id").alias("bowler"), "dismissals", F.greatest("runs", F.lit(0)).alias("runs")), "pairs")
+    players = kept(numbered_players(pairs, [F.sum("dismissals").alias("whole")], [F.sum("runs").alias("whole")]), "players")
+    links = player_links(pairs, players, *[F.when(F.col(amount) > 0, F.col(amount) / F.col(giver)["whole"])
+                                           for amount, giver in (("dismissals", "a"), ("runs", "b"))])
+    try:
+        scores = _settled(links, players.select("node"), kept, passed_on, tolerance, max_steps)
+    finally:
+        links.unpersist()
+    return players.join(scores.hint("merge"), "node").select("role", "player_id", "score")
+
+
+def _settled(links: DataFrame, nodes: DataFrame, kept: Callable[[DataFrame, str], DataFrame], passed_on: float, tolerance: float,
+             max_steps: int) -> DataFrame:
+    """The score of each node once another step changes next to nothing."""
     state = nodes.select("node", F.array(F.struct(F.lit(1.0).alias("score"), F.lit(1.0).alias("error"))).alias("past"))
     held = 1
     for step in range(max_steps):
@@ -62,17 +72,16 @@ def player_duel_rank(deliveries: DataFrame, passed_on: float = 0.85, tolerance:
                                       *[F.sum(error[i] * error[j]) for i, j in pairs]).first()
         # Each step shrinks the distance to the solution by passed_on at least.
         if total is None or off * passed_on <= tolerance * (1 - passed_on) * total:
-            return state.select("node.role", "node.player_id", (F.col("past")[held - 1]["score"] / F.lit(total)).alias("score"))
+            return state.select("node", (F.col("past")[held - 1]["score"] / F.lit(total)).alias("score"))
         products = np.zeros((held, held))
         for (i, j), value in zip(pairs, sums):
             products[i, j] = products[j, i] = value
         mixed = sum(float(weight) * F.col("past")[k]["score"] for k, weight in enumerate(best_mix(products)))
         state = state.select("node", "past", mixed.alias("mixed"))
-        taken = (links.join(state.select(F.col("node").alias("giver"), "mixed"), "giver")
-                 .groupBy(F.col("taker").alias("node")).agg(F.sum(F.col("share") * F.col("mixed")).alias("taken")))
+        taken = passed_along(links, state.select("node", F.col("mixed").alias("value")))
         score = 1 + passed_on * F.coalesce("taken", F.lit(0.0))
         newest = F.array(F.struct(score.alias("score"), (score - F.col("mixed")).alias("error")))
-        state = kept(state.join(taken, "node", "left").select(
+        state = kept(state.join(taken.hint("merge"), "node", "left").select(
             "node", F.slice(F.concat("past", newest), max(1, held + 2 - MEMORY), MEMORY).alias("past")), f"step-{step:04d}")
         held = min(held + 1, MEMORY)
     raise RuntimeError(f"duel scores still change after {max_steps} steps")
